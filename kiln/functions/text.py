@@ -65,6 +65,6 @@ def parse_label(c, allowed=(0, 1, 2)) -> Column:
 
     '2.0', ' 2 ' and '2' give 2; 'n/a', '2.5' and NULL give NULL.
     """
-    value = F.try_cast(strip(c), "double")
+    value = strip(c).try_cast("double")
     ok = value.isin([float(a) for a in allowed]) & ~F.isnan(value)
     return F.when(ok, value.cast("long"))

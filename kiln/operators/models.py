@@ -99,3 +99,63 @@ def batch_predict(
 def argmax(vec) -> "F.Column":
     """0-based index of the largest entry, first on ties."""
     return (F.array_position(vec, F.array_max(vec)) - 1).cast("long")
+
+
+def predict_sequences(
+    df: DataFrame,
+    keep: list[str],
+    ids: str,
+    make_predictor: Callable[[], Callable[[list[np.ndarray]], np.ndarray]],
+    n_classes: int,
+    out_col: str = "logits",
+) -> DataFrame:
+    """Run a caller's predictor over variable-length id sequences, one Arrow batch at a time.
+
+    The predictor receives a list of int64 arrays and returns an (n, n_classes) matrix.
+    """
+    in_schema = df.select(*keep).schema
+    schema = T.StructType([*in_schema.fields, T.StructField(out_col, T.ArrayType(T.DoubleType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        predict = make_predictor()
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            col = batch.column(batch.schema.get_field_index(ids))
+            offsets = col.offsets.to_numpy()
+            values = col.values.to_numpy(zero_copy_only=False).astype(np.int64)
+            seqs = [values[offsets[i] : offsets[i + 1]] for i in range(batch.num_rows)]
+            y = np.asarray(predict(seqs), dtype=np.float64).reshape(batch.num_rows, n_classes)
+            offs = pa.array(np.arange(0, (batch.num_rows + 1) * n_classes, n_classes, dtype=np.int32))
+            logits = pa.ListArray.from_arrays(offs, pa.array(y.reshape(-1)))
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [logits]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, out_col])
+
+    return df.select(*keep, ids).mapInArrow(run, schema)
+
+
+def sinusoid_text_model():
+    """A fixed three-class text model: logit k is the mean over positions of sin((k+1) * id / 1000);
+    an empty sequence scores 0 for every class."""
+
+    def predict(seqs: list[np.ndarray]) -> np.ndarray:
+        k = np.arange(1, 4, dtype=np.float64)
+        out = np.zeros((len(seqs), 3))
+        for i, s in enumerate(seqs):
+            if len(s):
+                out[i] = np.sin(np.outer(s.astype(np.float64) / 1000.0, k)).mean(axis=0)
+        return out
+
+    return predict
+
+
+def linear_digit_model():
+    """A fixed ten-class linear model over 784 inputs: weight (k, i) = sin(k + i/100) / 784."""
+    k = np.arange(10, dtype=np.float64)[:, None]
+    i = np.arange(784, dtype=np.float64)[None, :]
+    w = np.sin(k + i / 100.0) / 784.0
+
+    def predict(x: np.ndarray) -> np.ndarray:
+        return x @ w.T
+
+    return predict
