@@ -159,3 +159,77 @@ def linear_digit_model():
         return x @ w.T
 
     return predict
+
+
+def greedy_generate(
+    df: DataFrame,
+    keep: list[str],
+    src: str,
+    make_model: Callable[[], Callable[[list[np.ndarray], list[list[int]]], np.ndarray]],
+    sos: int,
+    eos: int,
+    max_steps: int = 70,
+    out_col: str = "generated",
+) -> DataFrame:
+    """Translate each source id sequence with a caller's next-token model, greedily.
+
+    Every output starts with ``sos``; at each step the model scores the next token for all unfinished
+    rows of an Arrow batch at once and the likeliest is appended, until ``eos`` or ``max_steps``
+    generated tokens. The model factory runs once per task (load weights there, e.g. from storage).
+    """
+    in_schema = df.select(*keep).schema
+    schema = T.StructType([*in_schema.fields, T.StructField(out_col, T.ArrayType(T.LongType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = make_model()
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            col = batch.column(batch.schema.get_field_index(src))
+            offsets = col.offsets.to_numpy()
+            values = col.values.to_numpy(zero_copy_only=False).astype(np.int64)
+            sources = [values[offsets[i] : offsets[i + 1]] for i in range(batch.num_rows)]
+            outs = [[sos] for _ in range(batch.num_rows)]
+            live = list(range(batch.num_rows))
+            for _ in range(max_steps):
+                if not live:
+                    break
+                scores = np.asarray(model([sources[i] for i in live], [outs[i] for i in live]))
+                nxt = scores.argmax(axis=1)
+                still = []
+                for row, tok in zip(live, nxt):
+                    outs[row].append(int(tok))
+                    if int(tok) != eos:
+                        still.append(row)
+                live = still
+            gen = pa.array(outs, type=pa.list_(pa.int64()))
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [gen]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, out_col])
+
+    return df.select(*keep, src).mapInArrow(run, schema)
+
+
+def aligned_dictionary_model(path: str, vocab_size: int, unk: int, eos: int):
+    """Factory of a position-aligned next-token model stored as Parquet (src_id, tgt_id): the token
+    after a prefix of length t is the dictionary translation of source token t, and the end marker
+    once the source is used up. The table is read on the executor, once per task."""
+
+    def factory():
+        import pyarrow.parquet as pq
+
+        table = pq.read_table(path, columns=["src_id", "tgt_id"])
+        src_ids = table.column("src_id").to_numpy()
+        tgt_ids = table.column("tgt_id").to_numpy()
+        lookup = dict(zip(src_ids.tolist(), tgt_ids.tolist()))
+
+        def model(sources: list[np.ndarray], prefixes: list[list[int]]) -> np.ndarray:
+            scores = np.zeros((len(sources), vocab_size))
+            for r, (s, p) in enumerate(zip(sources, prefixes)):
+                t = len(p) - 1
+                tok = lookup.get(int(s[t]), unk) if t < len(s) else eos
+                scores[r, tok] = 1.0
+            return scores
+
+        return model
+
+    return factory
