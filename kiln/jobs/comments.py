@@ -265,3 +265,19 @@ COMMENT_SUBSET_BY_KEYS_SQL = (
     + """), keys AS (SELECT DISTINCT example_id FROM model_scores WHERE task = 'sentiment' AND split = 'test')
 SELECT comment_id, label, comment_id IN (SELECT example_id FROM keys) AS member FROM k"""
 )
+
+
+_TOKENS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (comment_id) comment_id, comment FROM comments WHERE comment IS NOT NULL),
+t AS (SELECT comment_id, unnest(regexp_extract_all(comment, '[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]')) AS token FROM d),
+c AS (SELECT token, CAST(count(*) AS BIGINT) AS freq, CAST(count(DISTINCT comment_id) AS BIGINT) AS docs FROM t GROUP BY token)
+"""
+
+TOKEN_FREQUENCY_SQL = _TOKENS_SQL + "SELECT token, freq, docs FROM c WHERE freq >= 2"
+
+VOCAB_BY_FREQUENCY_SQL = (
+    _TOKENS_SQL
+    + """SELECT '<unk>' AS token, CAST(0 AS BIGINT) AS token_id, CAST(NULL AS BIGINT) AS freq
+UNION ALL SELECT '<pad>', 1, NULL
+UNION ALL SELECT token, CAST(row_number() OVER (ORDER BY freq DESC, token COLLATE C) + 1 AS BIGINT), freq FROM c"""
+)

@@ -515,3 +515,186 @@ def _clamp_sql() -> str:
 
 
 CLAMP_TO_BOUNDS_SQL = _clamp_sql()
+
+
+# ---------------------------------------------------------------- reports and fitted state on storage
+
+REPORT_SCHEMA = "column string, treat int, real double, fake double"
+
+
+def report_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The mean and deviation comparison reports written as space-separated text files with a header
+    and read back; the rows read back, tagged with their report."""
+    from kiln.sources.files import read_report, write_report
+
+    real, fake = real_and_fake(spark, base)
+    out = run_folder(spark, "report_sink")
+    means = compare_means(real, fake).withColumnRenamed("real_mean", "real").withColumnRenamed("fake_mean", "fake")
+    stds = compare_stds(real, fake).withColumnRenamed("real_std", "real").withColumnRenamed("fake_std", "fake")
+    write_report(means.select("column", "treat", "real", "fake"), f"{out}/means")
+    write_report(stds.select("column", "treat", "real", "fake"), f"{out}/stds")
+    back_m = read_report(spark, f"{out}/means", REPORT_SCHEMA).withColumn("report", F.lit("mean"))
+    back_s = read_report(spark, f"{out}/stds", REPORT_SCHEMA).withColumn("report", F.lit("std"))
+    return back_m.unionByName(back_s).select("report", "column", "treat", "real", "fake")
+
+
+def fitted_state_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Scaler statistics of the training set and the comment vocabulary saved as Parquet and read back.
+    Fails unless the loaded state equals the saved one and scaling with it reproduces the features."""
+    from kiln.jobs.comments import vocab_by_frequency
+
+    out = run_folder(spark, "fitted_state_roundtrip")
+    split = _prepared_split(spark, base, out)
+    stats = materialize(feat.fit_scaler(split.filter(F.col("split") == "train"), FEATURES, ddof=0), f"{out}/scaler_fitted")
+    vocab = vocab_by_frequency(spark, base)
+    state = stats.select(F.lit("scaler").alias("kind"), "name", F.col("mean").alias("value_a"), F.col("std").alias("value_b")).unionByName(
+        vocab.select(F.lit("vocab").alias("kind"), F.col("token").alias("name"), F.col("token_id").cast("double").alias("value_a"), F.col("freq").cast("double").alias("value_b"))
+    )
+    state.write.mode("overwrite").parquet(f"{out}/state")
+    loaded = spark.read.parquet(f"{out}/state")
+    diff = state.exceptAll(loaded).count() + loaded.exceptAll(state).count()
+    loaded_stats = loaded.filter(F.col("kind") == "scaler").select("name", F.col("value_a").alias("mean"), F.col("value_b").alias("std"))
+    vec = F.array(*[feat.scaled_value(c, i) for i, c in enumerate(FEATURES)])
+    before = feat.with_stats(split, stats, FEATURES).select("person_id", vec.alias("f"))
+    after = feat.with_stats(split, loaded_stats, FEATURES).select("person_id", vec.alias("f"))
+    changed = before.exceptAll(after).count()
+    if diff or changed:
+        raise RuntimeError(f"fitted state changed on the round trip: {diff} state rows, {changed} transformed rows")
+    return loaded
+
+
+def _prepared_split(spark: SparkSession, base: str, out: str) -> DataFrame:
+    e = earnings(spark, base).drop("u74", "u75").dropDuplicates(["person_id"])
+    bad = None
+    for c in MODEL_COLUMNS:
+        m = profile.missing(e, c)
+        bad = m if bad is None else bad | m
+    labelled = e.filter(~bad).withColumn("label", (F.col("re78") > 0).cast("int"))
+    return materialize(stratified_split(labelled, ["person_id"], "treat", 0.3, SPLIT_SEED), f"{out}/split")
+
+
+# ---------------------------------------------------------------- synthetic tables: generator, critic, audit
+
+
+def linear_critic():
+    """A fixed critic: score = sum of x_j * cos(j) / size(x) plus 0.1 * context."""
+    import numpy as np
+
+    def factory():
+        def score(x):
+            w = np.cos(np.arange(x.shape[1] - 1)) / (x.shape[1] - 1)
+            return (x[:, :-1] @ w + 0.1 * x[:, -1])[:, None]
+
+        return score
+
+    return factory
+
+
+def critic_score(spark: SparkSession, base: str) -> DataFrame:
+    """Each complete earnings row scored by a supplied critic on its encoded values; the score is the
+    first column, named critic, replacing any column of that name."""
+    from kiln.operators.models import batch_predict
+
+    rows = _encode_input(spark, base).drop("critic")
+    stats, levels = feat.fit_tabular(rows, ROLES)
+    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
+    keyed = materialize(keyed, f"{run_folder(spark, 'critic_score')}/rows")
+    enc = feat.tabular_encode(keyed, ROLES, stats, levels, ["_row"]).withColumn("input", F.concat("x", "context"))
+    width = len(CONTINUOUS) + sum(len(levels[c]) for c in CATEGORICAL) + 1
+    scored = batch_predict(enc, "input", linear_critic(), ["_row"], width, out_col="_score")
+    joined = keyed.join(scored.select("_row", F.col("_score")[0].alias("critic")), "_row")
+    return joined.select("critic", *[c for c in rows.columns])
+
+
+def fit_table_generator(train: DataFrame, context: str, cols: list[str], categorical: list[str]) -> tuple[dict, dict]:
+    """Per context value: mean vector and Cholesky factor of the covariance of ``cols`` and the level
+    shares of each categorical column. One aggregate; its result has a row per context value and a
+    handful of numbers each, so it is brought to the driver to factor the small matrices."""
+    import numpy as np
+
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
+    rows = train.groupBy(context).agg(*aggs).collect()
+    gaussians = {}
+    for r in rows:
+        d = len(cols)
+        cov = np.zeros((d, d))
+        for i, a in enumerate(cols):
+            for j in range(i, d):
+                v = r[f"c_{a}_{cols[j]}"] or 0.0
+                cov[i, j] = cov[j, i] = v
+        chol = np.linalg.cholesky(cov + np.eye(d) * 1e-9 * max(1.0, float(np.trace(cov))))
+        gaussians[r[context]] = ([r[f"m_{c}"] for c in cols], chol.tolist())
+    shares = {}
+    for c in categorical:
+        counts = train.groupBy(context, c).count().collect()
+        for r in counts:
+            shares.setdefault((r[context], c), {})[r[c]] = r["count"]
+    return gaussians, shares
+
+
+def synthesize_rows(df: DataFrame, key: str, context: str, cols: list[str], categorical: list[str], gaussians: dict, shares: dict, seed: int) -> DataFrame:
+    """Replace ``cols`` and ``categorical`` of every row with draws from the generator of its context:
+    continuous = mean + L z with seeded normal z, clipped to the column bounds; categories drawn by
+    their shares. Everything else, the key and the context stay."""
+    z = [F.coalesce(_seeded_normal(seed, f"z{j}", key), F.lit(0.0)) for j in range(len(cols))]
+    out = df
+    for j, c in enumerate(cols):
+        expr = None
+        for ctx, (mean, chol) in gaussians.items():
+            val = F.lit(mean[j]) + sum((F.lit(chol[j][k]) * z[k] for k in range(j + 1)), F.lit(0.0))
+            lo, hi = ROLES.lower.get(c, -1e8), ROLES.upper.get(c, 1e8)
+            val = F.least(F.greatest(val, F.lit(lo)), F.lit(hi))
+            expr = F.when(F.col(context) == ctx, val) if expr is None else expr.when(F.col(context) == ctx, val)
+        out = out.withColumn(c, expr)
+    for c in categorical:
+        u = seeded_uniform_col(seed, f"cat:{c}", key)
+        expr = None
+        for (ctx, col), counts in shares.items():
+            if col != c:
+                continue
+            levels = sorted(k for k in counts if k is not None)
+            total = float(sum(counts[k] for k in levels))
+            cum, acc = [], 0.0
+            for lv in levels:
+                acc += counts[lv] / total
+                cum.append((lv, acc))
+            pick = None
+            for lv, edge in reversed(cum):
+                pick = F.lit(lv) if pick is None else F.when(u < edge, F.lit(lv)).otherwise(pick)
+            expr = F.when(F.col(context) == ctx, pick) if expr is None else expr.when(F.col(context) == ctx, pick)
+        out = out.withColumn(c, expr.cast(df.schema[c].dataType))
+    return out
+
+
+def _seeded_normal(seed: int, purpose: str, key: str):
+    from kiln.functions.random import seeded_normal
+
+    return seeded_normal(seed, purpose, key)
+
+
+def seeded_uniform_col(seed: int, purpose: str, key: str):
+    from kiln.functions.random import seeded_uniform
+
+    return seeded_uniform(seed, purpose, key)
+
+
+def earnings_synthetic_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rebalance earnings by treatment, fit a conditional generator (per-treatment Gaussian of the
+    continuous columns and category shares), replace every row's covariates and outcomes with
+    generated values, and compare real and synthetic means and deviations per treatment group."""
+    out = run_folder(spark, "earnings_synthetic_audit")
+    rows = _encode_input(spark, base)
+    drawn = _balanced(rows, ["person_id"], "treat", 2 * rows.count(), 3)
+    drawn = materialize(drawn, f"{out}/rebalanced")
+    gaussians, shares = fit_table_generator(drawn, "treat", CONTINUOUS, CATEGORICAL)
+    synthetic = synthesize_rows(drawn, "draw_no", "treat", CONTINUOUS, CATEGORICAL, gaussians, shares, seed=17)
+    synthetic = materialize(synthetic, f"{out}/synthetic")
+    cols = CONTINUOUS + CATEGORICAL
+    real = drawn.select("treat", *cols)
+    fake = synthetic.select("treat", *cols)
+    means = compare_means(real, fake).select(F.lit("mean").alias("statistic"), "column", "treat", F.col("real_mean").alias("real"), F.col("fake_mean").alias("synthetic"))
+    stds = compare_stds(real, fake).select(F.lit("std").alias("statistic"), "column", "treat", F.col("real_std").alias("real"), F.col("fake_std").alias("synthetic"))
+    return means.unionByName(stds)
