@@ -16,7 +16,7 @@ from kiln.functions.random import seeded_bits
 from kiln.plans.ranking import rank_by_hash, rank_by_order
 
 
-def test_size(n: int, fraction: float) -> int:
+def holdout_size(n: int, fraction: float) -> int:
     """Rows in the held-out part: the ceiling of ``fraction * n`` in double arithmetic."""
     return int(math.ceil(float(fraction) * n))
 
@@ -62,7 +62,7 @@ def stratified_split(
     spark = df.sparkSession
     counts = [(r[0], r[1]) for r in df.groupBy(strata).count().collect()]
     n = sum(c for _, c in counts)
-    n_train = n - test_size(n, test_fraction)
+    n_train = n - holdout_size(n, test_fraction)
     quotas = stratum_quotas(counts, n_train)
     qdf = spark.createDataFrame(
         [(s, int(q)) for s, q in quotas.items()],
@@ -78,7 +78,7 @@ def random_split(df: DataFrame, key: list[str], parts: list[tuple[str, float]],
     """Disjoint random parts of exact sizes. Every part but the first gets ceil(fraction * n) rows,
     the first part takes the rest. Membership depends only on the seed and the keys."""
     n = df.count()
-    sizes = [test_size(n, f) for _, f in parts[1:]]
+    sizes = [holdout_size(n, f) for _, f in parts[1:]]
     first = n - sum(sizes)
     bounds = []
     acc = 0
