@@ -177,36 +177,27 @@ def comment_sentiment_dataset(spark: SparkSession, base: str) -> DataFrame:
     return data
 
 
-def _test_rows(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+def test_sequences(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Test rows of the sentiment dataset (with padded_ids) and the vocabulary they were encoded with."""
     out = run_folder(spark, "sentiment_test_rows")
     data, vocab = sentiment_dataset(spark, base, out)
     return data.filter(F.col("split") == "test"), vocab
 
 
-def embedding_table(vocab: DataFrame) -> DataFrame:
-    """A fixed 4-dimensional embedding per vocabulary id: sin(k+1), cos(k+1), sin(2k+2), cos(2k+2)."""
-    k = F.col("token_id").cast("double")
-    return vocab.select(
-        "token_id", F.array(F.sin(k + 1), F.cos(k + 1), F.sin(2 * k + 2), F.cos(2 * k + 2)).alias("vector")
-    )
-
-
-def embedding_lookup(spark: SparkSession, base: str) -> DataFrame:
-    """Padded test sequences with every id replaced by its embedding vector; the '<pad>' id is a zero
-    vector and an id outside the vocabulary fails the job."""
-    rows, vocab = _test_rows(spark, base)
-    return seq.embedding_lookup(rows, ["comment_id"], "padded_ids", embedding_table(vocab), PAD_ID, 4, "vectors")
+def embed(rows: DataFrame, table: DataFrame, dim: int) -> DataFrame:
+    """Every id of ``padded_ids`` replaced by its vector from ``table`` (token_id, vector); the pad id
+    is a zero vector and an id missing from the table fails the job."""
+    return seq.embedding_lookup(rows, ["comment_id"], "padded_ids", table, PAD_ID, dim, "vectors")
 
 
-def position_features(spark: SparkSession, base: str) -> DataFrame:
-    """Embedded test sequences plus sinusoidal position values (d = 4)."""
-    emb = embedding_lookup(spark, base)
-    return emb.select("comment_id", seq.add_positions(F.col("vectors"), 4).alias("vectors"))
+def with_positions(embedded: DataFrame, dim: int) -> DataFrame:
+    """Embedded sequences plus sinusoidal position values, so order is visible to order-free models."""
+    return embedded.select("comment_id", seq.add_positions(F.col("vectors"), dim).alias("vectors"))
 
 
 def pack_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Test batches packed time-major without padding, longest sequence first, with live counts."""
-    rows, _ = _test_rows(spark, base)
+    rows, _ = test_sequences(spark, base)
     return seq.pack(rows, "batch_id", "comment_id", "token_ids")
 
 

@@ -39,12 +39,6 @@ def earnings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "earnings")
 
 
-def real_and_fake(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Stand-in real and synthetic tables: rows with even and odd person_id."""
-    e = earnings(spark, base)
-    return e.filter(F.col("person_id") % 2 == 0), e.filter(F.col("person_id") % 2 != 0)
-
-
 # ---------------------------------------------------------------- preparation for models
 
 
@@ -246,68 +240,30 @@ def _write_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", " ").option("nullValue", "").csv(path)
 
 
-def compare_means_report(spark: SparkSession, base: str) -> DataFrame:
-    """Means of every shared numeric column per treatment group for a real and a synthetic table,
-    rounded to 2 decimals half to even; written as a space-separated report."""
-    real, fake = real_and_fake(spark, base)
-    report = compare_means(real, fake)
-    out = run_folder(spark, "compare_means_report")
+def means_report(real: DataFrame, fake: DataFrame, out: str, by: str = "treat") -> DataFrame:
+    """Means of every shared numeric column per ``by`` group of a real and a synthetic table, rounded
+    to 2 decimals half to even; also written as a space-separated report under ``out``."""
+    report = compare_means(real, fake, by)
     _write_report(report, f"{out}/means")
     return report
 
 
-def compare_stds_report(spark: SparkSession, base: str) -> DataFrame:
-    """Sample standard deviations per treatment group for a real and a synthetic table, rounded to 2
-    decimals half to even; written as a space-separated report."""
-    real, fake = real_and_fake(spark, base)
-    report = compare_stds(real, fake)
-    out = run_folder(spark, "compare_stds_report")
+def stds_report(real: DataFrame, fake: DataFrame, out: str, by: str = "treat") -> DataFrame:
+    """Sample standard deviations per ``by`` group of a real and a synthetic table, rounded to 2
+    decimals half to even; also written as a space-separated report under ``out``."""
+    report = compare_stds(real, fake, by)
     _write_report(report, f"{out}/stds")
     return report
 
 
-def _round2_sql(x: str) -> str:
-    """DuckDB form of the exact half-even 2-decimal rounding used by the jobs."""
-    p = f"(({x}) * 100.0)"
-    c = f"(({x}) * 134217729.0)"
-    hi = f"({c} - ({c} - ({x})))"
-    lo = f"(({x}) - {hi})"
-    err = f"(({hi} * 100.0 - {p}) + {lo} * 100.0)"
-    fl = f"floor({p})"
-    return (
-        f"(CASE WHEN ({x}) IS NULL OR isnan({x}) THEN ({x}) "
-        f"WHEN {p} - {fl} = 0.5 AND {err} > 0 THEN ({fl} + 1) / 100.0 "
-        f"WHEN {p} - {fl} = 0.5 AND {err} < 0 THEN {fl} / 100.0 "
-        f"ELSE round_even({p}, 0) / 100.0 END)"
-    )
-
-
-def _compare_sql(agg: str, a: str, b: str) -> str:
-    return f"""
-WITH t AS (SELECT CASE WHEN person_id % 2 = 0 THEN 'real' ELSE 'fake' END AS src, * FROM earnings),
-v AS (SELECT src, treat, c AS "column", CAST(val AS DOUBLE) AS value
-      FROM (UNPIVOT t ON age, educ, black, hisp, married, nodegr, re74, re75, re78, u74, u75 INTO NAME c VALUE val)),
-g AS (SELECT "column", treat,
-        {agg}(value) FILTER (WHERE src = 'real' AND NOT isnan(value)) AS r,
-        {agg}(value) FILTER (WHERE src = 'fake' AND NOT isnan(value)) AS f
-      FROM v GROUP BY ALL)
-SELECT "column", treat, {_round2_sql('r')} AS {a}, {_round2_sql('f')} AS {b} FROM g
-"""
-
-
-COMPARE_MEANS_REPORT_SQL = _compare_sql("avg", "real_mean", "fake_mean")
-COMPARE_STDS_REPORT_SQL = _compare_sql("stddev_samp", "real_std", "fake_std")
-
-
-def compare_correlations(spark: SparkSession, base: str) -> DataFrame:
-    """Pearson correlation of every ordered pair of continuous earnings columns, per source (real =
-    even person_id, fake = odd), over rows where both values are present; NULL for a constant column."""
-    real, fake = real_and_fake(spark, base)
-    both = real.select(F.lit("real").alias("source"), *CONTINUOUS).unionByName(fake.select(F.lit("fake").alias("source"), *CONTINUOUS))
+def correlations(real: DataFrame, fake: DataFrame, cols: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``cols``, per source (real or fake), over rows
+    where both values are present; NULL when a column is constant. One aggregate pass per source."""
+    both = real.select(F.lit("real").alias("source"), *cols).unionByName(fake.select(F.lit("fake").alias("source"), *cols))
     aggs, pairs = [], []
     k = 0
-    for a in CONTINUOUS:
-        for b in CONTINUOUS:
+    for a in cols:
+        for b in cols:
             ok = profile.present(both, a) & profile.present(both, b)
             x, y = F.when(ok, F.col(a)), F.when(ok, F.col(b))
             aggs += [
@@ -326,25 +282,6 @@ def compare_correlations(spark: SparkSession, base: str) -> DataFrame:
     return agg.select("source", F.explode(F.array(*pairs)).alias("_p")).select("source", "_p.col_a", "_p.col_b", "_p.corr")
 
 
-COMPARE_CORRELATIONS_SQL = """
-WITH t AS (SELECT CASE WHEN person_id % 2 = 0 THEN 'real' ELSE 'fake' END AS source, * FROM earnings),
-c(col_a) AS (VALUES ('age'),('educ'),('re74'),('re75'),('re78')),
-p AS (SELECT a.col_a, b.col_a AS col_b FROM c a, c b),
-v AS (
-  SELECT t.source, p.col_a, p.col_b,
-    CASE p.col_a WHEN 'age' THEN age WHEN 'educ' THEN educ WHEN 're74' THEN re74 WHEN 're75' THEN re75 ELSE re78 END AS x,
-    CASE p.col_b WHEN 'age' THEN age WHEN 'educ' THEN educ WHEN 're74' THEN re74 WHEN 're75' THEN re75 ELSE re78 END AS y
-  FROM t, p),
-f AS (SELECT * FROM v WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y))
-SELECT p2.source, p2.col_a, p2.col_b,
-  CASE WHEN count(f.x) >= 2 AND stddev_samp(f.x) > 0 AND stddev_samp(f.y) > 0
-       THEN covar_samp(f.x, f.y) / (stddev_samp(f.x) * stddev_samp(f.y)) END AS corr
-FROM (SELECT s.source, p.* FROM (VALUES ('real'), ('fake')) s(source), p) p2
-LEFT JOIN f USING (source, col_a, col_b)
-GROUP BY ALL
-"""
-
-
 def union_tagged_frames(real: DataFrame, fake: DataFrame, tag: str = "source") -> DataFrame:
     """Stack two tables on their shared columns (in the first table's order) after a ``tag`` column;
     any existing column of that name is dropped first; duplicates stay."""
@@ -354,22 +291,6 @@ def union_tagged_frames(real: DataFrame, fake: DataFrame, tag: str = "source") -
     return real.select(F.lit("real").alias(tag), *shared).unionByName(fake.select(F.lit("fake").alias(tag), *shared))
 
 
-def union_tagged(spark: SparkSession, base: str) -> DataFrame:
-    """A real table (even person_id) and a narrower synthetic one (odd person_id, without the u74 and
-    u75 indicators) stacked on their shared columns with a source tag."""
-    real, fake = real_and_fake(spark, base)
-    real = real.select("person_id", "treat", "age", "re78", "u74", "u75")
-    fake = fake.select("person_id", "treat", "age", "re78")
-    return union_tagged_frames(real, fake)
-
-
-UNION_TAGGED_SQL = """
-SELECT 'real' AS source, person_id, treat, age, re78 FROM earnings WHERE person_id % 2 = 0
-UNION ALL
-SELECT 'fake', person_id, treat, age, re78 FROM earnings WHERE person_id % 2 <> 0
-"""
-
-
 # ---------------------------------------------------------------- encoders for the table generator
 
 
@@ -402,7 +323,8 @@ def clamp_to_bounds(spark: SparkSession, base: str) -> DataFrame:
     return data.select(*out)
 
 
-def _encode_input(spark: SparkSession, base: str) -> DataFrame:
+def complete_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Earnings rows with every generator column present (no NULL, no NaN)."""
     e = earnings(spark, base)
     used = CONTINUOUS + CATEGORICAL + ["treat"]
     ok = None
@@ -415,7 +337,7 @@ def _encode_input(spark: SparkSession, base: str) -> DataFrame:
 def tabular_encode(spark: SparkSession, base: str) -> DataFrame:
     """Generator input per earnings row: x = scaled continuous values then one-hot blocks of the
     categorical columns; context = scaled treatment. Fitted means, deviations and levels are written."""
-    rows = _encode_input(spark, base)
+    rows = complete_rows(spark, base)
     stats, levels = feat.fit_tabular(rows, ROLES)
     out = run_folder(spark, "tabular_encode")
     stats.write.mode("overwrite").parquet(f"{out}/scaler")
@@ -425,19 +347,11 @@ def tabular_encode(spark: SparkSession, base: str) -> DataFrame:
     return feat.tabular_encode(rows, ROLES, stats, levels, ["person_id"])
 
 
-def tabular_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Encoded rows whose one-hot blocks are replaced by (0.7, 0.3), mapped back to named columns:
-    continuous values unscaled, categorical levels drawn from the block probabilities (seeded)."""
-    rows = _encode_input(spark, base)
-    stats, levels = feat.fit_tabular(rows, ROLES)
-    enc = feat.tabular_encode(rows, ROLES, stats, levels, ["person_id"])
-    n_cont = len(CONTINUOUS)
-    blocks = [F.slice(F.col("x"), 1, n_cont)]
-    for c in CATEGORICAL:
-        k = len(levels[c])
-        blocks.append(F.array(*[F.lit(0.7 if i == 0 else 0.3 / max(1, k - 1)) for i in range(k)]))
-    soft = enc.withColumn("x", F.concat(*blocks))
-    dec = feat.tabular_decode(soft, ROLES, stats, levels, ["person_id"], seed=5, key=["person_id"])
+def decode_generated(encoded: DataFrame, stats: DataFrame, levels: dict, seed: int = 5) -> DataFrame:
+    """Generator output (person_id, x) mapped back to named earnings columns: continuous values
+    unscaled with the fitted statistics, each categorical level drawn from its block of x read as
+    probabilities (seeded by person_id), in the column's integer type."""
+    dec = feat.tabular_decode(encoded, ROLES, stats, levels, ["person_id"], seed=seed, key=["person_id"])
     return dec.select("person_id", *CONTINUOUS, *[F.col(c).cast("int").alias(c) for c in CATEGORICAL])
 
 
@@ -522,19 +436,17 @@ CLAMP_TO_BOUNDS_SQL = _clamp_sql()
 REPORT_SCHEMA = "column string, treat int, real double, fake double"
 
 
-def report_sink(spark: SparkSession, base: str) -> DataFrame:
+def report_round_trip(real: DataFrame, fake: DataFrame, out: str) -> DataFrame:
     """The mean and deviation comparison reports written as space-separated text files with a header
-    and read back; the rows read back, tagged with their report."""
+    under ``out`` and read back; the rows read back, tagged with their report."""
     from kiln.sources.files import read_report, write_report
 
-    real, fake = real_and_fake(spark, base)
-    out = run_folder(spark, "report_sink")
     means = compare_means(real, fake).withColumnRenamed("real_mean", "real").withColumnRenamed("fake_mean", "fake")
     stds = compare_stds(real, fake).withColumnRenamed("real_std", "real").withColumnRenamed("fake_std", "fake")
     write_report(means.select("column", "treat", "real", "fake"), f"{out}/means")
     write_report(stds.select("column", "treat", "real", "fake"), f"{out}/stds")
-    back_m = read_report(spark, f"{out}/means", REPORT_SCHEMA).withColumn("report", F.lit("mean"))
-    back_s = read_report(spark, f"{out}/stds", REPORT_SCHEMA).withColumn("report", F.lit("std"))
+    back_m = read_report(real.sparkSession, f"{out}/means", REPORT_SCHEMA).withColumn("report", F.lit("mean"))
+    back_s = read_report(real.sparkSession, f"{out}/stds", REPORT_SCHEMA).withColumn("report", F.lit("std"))
     return back_m.unionByName(back_s).select("report", "column", "treat", "real", "fake")
 
 
@@ -595,7 +507,7 @@ def critic_score(spark: SparkSession, base: str) -> DataFrame:
     first column, named critic, replacing any column of that name."""
     from kiln.operators.models import batch_predict
 
-    rows = _encode_input(spark, base).drop("critic")
+    rows = complete_rows(spark, base).drop("critic")
     stats, levels = feat.fit_tabular(rows, ROLES)
     keyed = rows.withColumn("_row", F.monotonically_increasing_id())
     keyed = materialize(keyed, f"{run_folder(spark, 'critic_score')}/rows")
@@ -686,7 +598,7 @@ def earnings_synthetic_audit(spark: SparkSession, base: str) -> DataFrame:
     continuous columns and category shares), replace every row's covariates and outcomes with
     generated values, and compare real and synthetic means and deviations per treatment group."""
     out = run_folder(spark, "earnings_synthetic_audit")
-    rows = _encode_input(spark, base)
+    rows = complete_rows(spark, base)
     drawn = _balanced(rows, ["person_id"], "treat", 2 * rows.count(), 3)
     drawn = materialize(drawn, f"{out}/rebalanced")
     gaussians, shares = fit_table_generator(drawn, "treat", CONTINUOUS, CATEGORICAL)

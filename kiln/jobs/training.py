@@ -103,34 +103,3 @@ BEST_EPOCH_SQL = (
 i AS (SELECT *, coalesce(val_loss < min(val_loss) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS improved FROM c)
 SELECT run_id, epoch, val_loss, improved, epoch = max(CASE WHEN improved THEN epoch END) OVER (PARTITION BY run_id) AS best FROM i"""
 )
-
-
-def sequence_standard_scale(spark: SparkSession, base: str) -> DataFrame:
-    """Frame sequences (one per run and metric, frames [value, epoch] in (epoch, step) order),
-    standardized per feature with the mean and population variance over all frames of the training
-    runs (the lower half of run ids). Writes the fitted statistics."""
-    steps = kept_steps(train_log(spark, base).dropDuplicates(["entry_id"]))
-    runs = steps.select("run_id").distinct()
-    n_runs = runs.count()
-    n_train = (n_runs + 1) // 2
-    from kiln.plans.ranking import rank_by_order
-
-    train_runs = rank_by_order(runs, ["run_id"], name="_r").filter(F.col("_r") < n_train).select("run_id")
-    frames = steps.select("run_id", "metric", "epoch", "step", "value")
-    tr = frames.join(F.broadcast(train_runs), "run_id", "left_semi")
-    stats = tr.agg(
-        F.avg("value").alias("m0"), F.var_pop("value").alias("v0"), F.avg(F.col("epoch").cast("double")).alias("m1"), F.var_pop(F.col("epoch").cast("double")).alias("v1")
-    )
-    out = run_folder(spark, "sequence_standard_scale")
-    stats.write.mode("overwrite").parquet(f"{out}/scaler")
-    st = spark.read.parquet(f"{out}/scaler")
-
-    def scale(x, m, v):
-        return F.when(F.col(v) == 0, x - F.col(m)).otherwise((x - F.col(m)) / F.sqrt(F.col(v)))
-
-    scaled = frames.crossJoin(F.broadcast(st)).select(
-        "run_id", "metric", "epoch", "step",
-        F.array(scale(F.col("value"), "m0", "v0"), scale(F.col("epoch").cast("double"), "m1", "v1")).alias("frame"),
-    )
-    grouped = scaled.groupBy("run_id", "metric").agg(F.sort_array(F.collect_list(F.struct("epoch", "step", "frame"))).alias("_s"))
-    return grouped.select("run_id", "metric", F.transform("_s", lambda s: s["frame"]).alias("frames"))

@@ -106,3 +106,29 @@ def unpack(packed: DataFrame, batch: str, key: str, pad_id: int) -> DataFrame:
     longest = F.max("length").over(Window.partitionBy(batch))
     return grouped.select(batch, key, "length", pad_to(tokens, longest, pad_id).alias("padded"))
 
+
+
+def fit_frame_scaler(train: DataFrame, frames: str) -> DataFrame:
+    """Per feature position: mean and population variance over every frame of every training row.
+
+    Frames are exploded and aggregated by feature index, so a long sequence is spread over tasks and
+    the result has one row per feature.
+    """
+    flat = train.select(F.explode(F.col(frames)).alias("_f")).select(F.posexplode(F.col("_f")).alias("feature", "_v"))
+    return flat.groupBy("feature").agg(F.avg("_v").alias("mean"), F.var_pop("_v").alias("var"))
+
+
+def apply_frame_scaler(df: DataFrame, frames: str, stats: DataFrame) -> DataFrame:
+    """Scale every frame of ``frames`` feature-wise: (x - mean) / sqrt(var), or x - mean when the
+    variance is 0. The statistics become two arrays in a one-row broadcast table."""
+    row = stats.agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("feature", "mean"))), lambda s: s["mean"]).alias("_means"),
+        F.transform(F.sort_array(F.collect_list(F.struct("feature", "var"))), lambda s: s["var"]).alias("_vars"),
+    )
+
+    def scale(frame):
+        centred = F.zip_with(frame, F.col("_means"), lambda x, m: x - m)
+        return F.zip_with(centred, F.col("_vars"), lambda c, v: F.when(v == 0, c).otherwise(c / F.sqrt(v)))
+
+    scaled = df.crossJoin(F.broadcast(row)).withColumn(frames, F.transform(F.col(frames), scale))
+    return scaled.drop("_means", "_vars")
