@@ -45,6 +45,20 @@ def kept_comments(spark: SparkSession, base: str) -> DataFrame:
     return clean_and_rejected(spark, base)[0]
 
 
+def comment_missing_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Raw comment rows (repeats kept) missing the text or the sentiment label: the rows that cleaning
+    will drop for a hole, listed before they are dropped."""
+    from kiln.operators.rows import missing_rows
+
+    raw = comments(spark, base).select("comment_id", "video_id", "comment", "sentiment", "scraped_at")
+    return missing_rows(raw, ["comment", "sentiment"])
+
+
+COMMENT_MISSING_ROWS_SQL = """
+SELECT comment_id, video_id, comment, sentiment, scraped_at FROM comments WHERE comment IS NULL OR sentiment IS NULL
+"""
+
+
 def comment_csv_clean(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned comment file: rows with a comment and a valid 0/1/2 sentiment label, one per comment id,
     text kept exactly. Writes missing-value counts of the raw input, rejected rows with reasons, the
