@@ -91,3 +91,15 @@ def test_audio_feature_job_pads_frames(spark):
     assert frames.shape == (12, 10)
     assert np.allclose(frames[: len(direct)], direct)
     assert np.allclose(frames[len(direct) :], 0.0)
+
+
+def test_denormalize_inverts_normalization(spark):
+    from kiln.operators.media import denormalize_images
+
+    mean, std = (0.5, 0.4, 0.3), (0.2, 0.25, 0.5)
+    img = np.arange(2 * 3 * 3, dtype=np.float64).reshape(2, 3, 3) / 20.0  # h, w, c in 0..1
+    norm = ((img - mean) / std).transpose(2, 0, 1).reshape(-1).tolist()
+    df = spark.createDataFrame([("a", norm), ("b", [100.0] * 18)], "k string, f array<double>")
+    got = {r["k"]: r["p"] for r in denormalize_images(df, ["k"], "f", 2, 3, mean, std, "p").collect()}
+    assert np.allclose(got["a"], img.reshape(-1))
+    assert got["b"] == [1.0] * 18
