@@ -1,32 +1,31 @@
 """Streaming ingestion of scraped comments into a clean table keyed by comment id.
 
-Files of scraped rows arrive in a landing folder; each micro-batch is cleaned with the same rules as
-the batch cleaning job, rejected rows are written under the batch id, and kept rows are merged into
-the stored table: a comment id already present is replaced by its latest scrape, never added twice.
+Files of scraped rows arrive in a landing folder. Each micro-batch is cleaned with the same rules as
+the batch cleaning job, its rejected rows are written under the batch id, and its kept rows are
+appended as a delta of the merged-on-read table (see ``kiln.streaming.snapshots``). A comment id
+seen again is replaced by its latest scrape, never counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.text import parse_label
-from kiln.streaming.snapshots import latest_version, read_latest, read_version, version_path
+from kiln.streaming.snapshots import append_delta, current_table, maybe_compact
 
 CLEAN_SCHEMA = "comment_id long, video_id string, comment string, label long, published_at timestamp, scraped_at timestamp"
 RAW_SCHEMA = (
     "comment_id long, video_id string, comment string, likes long, sentiment string, published_at timestamp, scraped_at timestamp"
 )
+KEY = ["comment_id"]
+def latest_first() -> list:
+    """The latest scrape first."""
+    return [F.col("scraped_at").desc_nulls_last()]
 
 
-def _latest_per_key(df: DataFrame) -> DataFrame:
-    """One row per comment id: the latest scrape; equal scrape times are identical copies."""
-    w = Window.partitionBy("comment_id").orderBy(F.col("scraped_at").desc(), F.col("_order").desc())
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_order")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str, rejected_root: str) -> None:
-    """Clean one micro-batch and write version ``batch_id`` of the table (idempotent per batch id)."""
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str, rejected_root: str, compact_every: int) -> None:
+    """Clean one micro-batch, write its rejected rows and append its kept rows (idempotent per batch id)."""
     labelled = batch.withColumn("label", parse_label("sentiment"))
     reason = F.when(F.col("comment").isNull(), F.lit("missing_comment")).when(F.col("label").isNull(), F.lit("bad_label"))
     labelled = labelled.withColumn("reason", reason)
@@ -34,23 +33,25 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root
         "overwrite"
     ).parquet(f"{rejected_root}/batch={batch_id:012d}")
     kept = labelled.filter(F.col("reason").isNull()).select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
-    previous = read_version(spark, table_root, latest_version(spark, table_root, before=batch_id), CLEAN_SCHEMA)
-    merged = _latest_per_key(previous.withColumn("_order", F.lit(0)).unionByName(kept.withColumn("_order", F.lit(1))))
-    merged.write.mode("overwrite").parquet(version_path(table_root, batch_id))
+    append_delta(kept, table_root, batch_id)
+    maybe_compact(spark, table_root, CLEAN_SCHEMA, KEY, latest_first(), batch_id, compact_every)
+
 
+def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The upserted table as of the last finished batch."""
+    return current_table(spark, table_root, CLEAN_SCHEMA, KEY, latest_first())
 
-def run_upsert_stream(spark: SparkSession, landing: str, table_root: str, rejected_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+
+def run_upsert_stream(
+    spark: SparkSession, landing: str, table_root: str, rejected_root: str, checkpoint: str, files_per_batch: int = 1, compact_every: int = 8
+) -> DataFrame:
     """Process everything in ``landing`` (resuming from ``checkpoint``) and return the stored table."""
-    stream = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+    stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table_root, rejected_root))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, table_root, rejected_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_latest(spark, table_root, CLEAN_SCHEMA)
+    return clean_table(spark, table_root)

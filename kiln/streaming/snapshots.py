@@ -1,14 +1,21 @@
-"""A keyed table maintained by a Structured Streaming query, one immutable version per micro-batch.
+"""Keyed tables maintained by Structured Streaming queries, merged on read.
 
-``foreachBatch`` merges each micro-batch into the previous version and writes the result as version
-``batch_id``. A restarted query replays its last unfinished batch with the same id, which rewrites
-the same version from the same predecessor, so a stop at any point neither loses nor doubles rows.
-Folders are listed through Hadoop's FileSystem, so the table can live on any shared store.
+A micro-batch appends its rows as one immutable delta, ``deltas/v=<batch id>``, so its cost grows with
+the batch and not with the table. Every ``compact_every`` batches the latest base and the newer deltas
+are merged into a new base, ``base/v=<batch id>``. The current table is the latest complete base
+plus every later complete delta, reduced to one row per key by the caller's order. Readers skip a
+version without its ``_SUCCESS`` marker, so a half-written delta or base is never seen.
+
+A restarted query replays its last unfinished batch with the same id. That rewrites the same delta,
+and the same base from the same inputs, so a stop at any point neither loses nor doubles rows. Small
+derived tables that are cheap to rewrite use whole versions (``version_path``). Folders are listed
+through Hadoop's FileSystem, so tables can live on any shared store.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,19 +33,23 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath.suffix("/_SUCCESS")))
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The highest completed version (below ``before`` when given), or None."""
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose writes finished, ascending."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
-        return None
+        return []
     versions = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if name.startswith("v="):
-            v = int(name[2:])
-            if (before is None or v < before) and is_complete(spark, version_path(root, v)):
-                versions.append(v)
-    return max(versions) if versions else None
+        if name.startswith("v=") and is_complete(spark, version_path(root, int(name[2:]))):
+            versions.append(int(name[2:]))
+    return sorted(versions)
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest completed version (below ``before`` when given), or None."""
+    versions = [v for v in complete_versions(spark, root) if before is None or v < before]
+    return versions[-1] if versions else None
 
 
 def read_version(spark: SparkSession, root: str, version: int | None, schema: str) -> DataFrame:
@@ -49,3 +60,43 @@ def read_version(spark: SparkSession, root: str, version: int | None, schema: st
 
 def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return read_version(spark, root, latest_version(spark, root), schema)
+
+
+def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+    """One row per key: the first in ``order``. A shuffle keyed by ``key``; no key holds many rows."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def append_delta(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows as delta ``batch_id`` (rewritten whole when the batch is replayed)."""
+    df.write.mode("overwrite").parquet(version_path(f"{root}/deltas", batch_id))
+
+
+def stored_rows(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
+    """Every stored row version: the latest complete base at or below ``upto`` and the complete deltas
+    after it, each tagged with ``_version`` (later batches have larger versions)."""
+    bases = [v for v in complete_versions(spark, f"{root}/base") if upto is None or v <= upto]
+    base = bases[-1] if bases else None
+    deltas = [v for v in complete_versions(spark, f"{root}/deltas") if (base is None or v > base) and (upto is None or v <= upto)]
+    parts = [] if base is None else [(base, version_path(f"{root}/base", base))]
+    parts += [(v, version_path(f"{root}/deltas", v)) for v in deltas]
+    out = spark.createDataFrame([], schema).withColumn("_version", F.lit(None).cast("long"))
+    for v, path in parts:
+        out = out.unionByName(spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(v).cast("long")))
+    return out
+
+
+def current_table(spark: SparkSession, root: str, schema: str, key: list[str], order: list[Column], upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto``: one row per key, the first by ``order`` then latest batch."""
+    rows = stored_rows(spark, root, schema, upto)
+    return latest_per_key(rows, key, [*order, F.col("_version").desc()]).drop("_version")
+
+
+def maybe_compact(
+    spark: SparkSession, root: str, schema: str, key: list[str], order: list[Column], batch_id: int, compact_every: int
+) -> None:
+    """Every ``compact_every`` batches, fold the base and newer deltas into base ``batch_id``."""
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        merged = current_table(spark, root, schema, key, order, upto=batch_id)
+        merged.write.mode("overwrite").parquet(version_path(f"{root}/base", batch_id))

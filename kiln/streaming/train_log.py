@@ -1,17 +1,27 @@
 """Incremental learning curves from training-log rows that arrive late and out of order.
 
-Each micro-batch is merged into two stored tables: the latest logging of every step (by logged_at,
-ties to the larger entry id) and the per-epoch curves. Only the (run, epoch, metric) groups touched
-by the batch are recomputed from the step table; the other curve rows are carried over. The result
-after the whole log has arrived equals the batch roll-up of the same log.
+Each micro-batch appends its rows to a merged-on-read step table (the latest logging of every step
+wins, by logged_at, ties to the larger entry id) and rewrites the curve table, which has one small row
+per (run, epoch, metric). Only the groups the batch touches are recomputed, from the step versions of
+those groups alone; the other curve rows are carried over. After the whole log has arrived the curves
+equal the batch roll-up of the same log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.streaming.snapshots import latest_version, read_latest, read_version, version_path
+from kiln.streaming.snapshots import (
+    append_delta,
+    latest_per_key,
+    latest_version,
+    maybe_compact,
+    read_latest,
+    read_version,
+    stored_rows,
+    version_path,
+)
 
 LOG_SCHEMA = (
     "entry_id long, run_id string, epoch int, step long, metric string, value double, logged_at timestamp, received_at timestamp"
@@ -20,33 +30,36 @@ STEP_SCHEMA = "run_id string, epoch int, step long, metric string, value double,
 CURVE_SCHEMA = "run_id string, epoch int, metric string, mean_value double, steps long, last_logged timestamp"
 STEP_KEY = ["run_id", "epoch", "step", "metric"]
 GROUP = ["run_id", "epoch", "metric"]
+def latest_first() -> list:
+    """The latest logging first; the larger entry id on equal times."""
+    return [F.col("logged_at").desc_nulls_last(), F.col("entry_id").desc_nulls_last()]
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, steps_root: str, curves_root: str) -> None:
-    """Merge one micro-batch of log rows; writes version ``batch_id`` of both tables."""
-    prev_steps = read_version(spark, steps_root, latest_version(spark, steps_root, before=batch_id), STEP_SCHEMA)
-    prev_curves = read_version(spark, curves_root, latest_version(spark, curves_root, before=batch_id), CURVE_SCHEMA)
+def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, steps_root: str, curves_root: str, compact_every: int) -> None:
+    """Merge one micro-batch of log rows; idempotent per batch id."""
     new = batch.select(*[c.split()[0] for c in STEP_SCHEMA.split(", ")])
-    w = Window.partitionBy(*STEP_KEY).orderBy(F.col("logged_at").desc(), F.col("entry_id").desc())
-    steps = prev_steps.unionByName(new).withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    steps.write.mode("overwrite").parquet(version_path(steps_root, batch_id))
-    steps = spark.read.parquet(version_path(steps_root, batch_id))
+    append_delta(new, steps_root, batch_id)
     touched = new.select(*GROUP).distinct()
+    versions = stored_rows(spark, steps_root, STEP_SCHEMA, upto=batch_id).join(touched, GROUP, "left_semi")
+    steps = latest_per_key(versions, STEP_KEY, latest_first())
     fresh = (
-        steps.join(touched, GROUP, "left_semi")
-        .filter(F.col("value").isNotNull() & ~F.isnan("value"))
+        steps.filter(F.col("value").isNotNull() & ~F.isnan("value"))
         .groupBy(*GROUP)
         .agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).cast("long").alias("steps"), F.max("logged_at").alias("last_logged"))
     )
+    prev_curves = read_version(spark, curves_root, latest_version(spark, curves_root, before=batch_id), CURVE_SCHEMA)
     curves = prev_curves.join(touched, GROUP, "left_anti").unionByName(fresh)
     curves.write.mode("overwrite").parquet(version_path(curves_root, batch_id))
+    maybe_compact(spark, steps_root, STEP_SCHEMA, STEP_KEY, latest_first(), batch_id, compact_every)
 
 
-def run_curve_stream(spark: SparkSession, landing: str, steps_root: str, curves_root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_curve_stream(
+    spark: SparkSession, landing: str, steps_root: str, curves_root: str, checkpoint: str, files_per_batch: int = 1, compact_every: int = 8
+) -> DataFrame:
     """Process everything in ``landing`` (resuming from ``checkpoint``) and return the curve table."""
     stream = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, steps_root, curves_root))
+        stream.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, df, bid, steps_root, curves_root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
