@@ -170,12 +170,15 @@ def greedy_generate(
     eos: int,
     max_steps: int = 70,
     out_col: str = "generated",
+    chunk_rows: int = 256,
 ) -> DataFrame:
     """Translate each source id sequence with a caller's next-token model, greedily.
 
     Every output starts with ``sos``; at each step the model scores the next token for all unfinished
-    rows of an Arrow batch at once and the likeliest is appended, until ``eos`` or ``max_steps``
-    generated tokens. The model factory runs once per task (load weights there, e.g. from storage).
+    rows of a chunk at once and the likeliest is appended, until ``eos`` or ``max_steps`` generated
+    tokens. The model returns either scores of shape (rows, vocabulary) or the chosen token ids of
+    shape (rows,). Rows go to the model in chunks of ``chunk_rows``, which bounds the score matrix a
+    task holds. The model factory runs once per task (load weights there, e.g. from storage).
     """
     in_schema = df.select(*keep).schema
     schema = T.StructType([*in_schema.fields, T.StructField(out_col, T.ArrayType(T.LongType()))])
@@ -190,18 +193,19 @@ def greedy_generate(
             values = col.values.to_numpy(zero_copy_only=False).astype(np.int64)
             sources = [values[offsets[i] : offsets[i + 1]] for i in range(batch.num_rows)]
             outs = [[sos] for _ in range(batch.num_rows)]
-            live = list(range(batch.num_rows))
-            for _ in range(max_steps):
-                if not live:
-                    break
-                scores = np.asarray(model([sources[i] for i in live], [outs[i] for i in live]))
-                nxt = scores.argmax(axis=1)
-                still = []
-                for row, tok in zip(live, nxt):
-                    outs[row].append(int(tok))
-                    if int(tok) != eos:
-                        still.append(row)
-                live = still
+            for start in range(0, batch.num_rows, chunk_rows):
+                live = list(range(start, min(start + chunk_rows, batch.num_rows)))
+                for _ in range(max_steps):
+                    if not live:
+                        break
+                    scores = np.asarray(model([sources[i] for i in live], [outs[i] for i in live]))
+                    nxt = scores if scores.ndim == 1 else scores.argmax(axis=1)
+                    still = []
+                    for row, tok in zip(live, nxt.tolist()):
+                        outs[row].append(int(tok))
+                        if int(tok) != eos:
+                            still.append(row)
+                    live = still
             gen = pa.array(outs, type=pa.list_(pa.int64()))
             cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [gen]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, out_col])
@@ -220,15 +224,18 @@ def aligned_dictionary_model(path: str, vocab_size: int, unk: int, eos: int):
         table = pq.read_table(path, columns=["src_id", "tgt_id"])
         src_ids = table.column("src_id").to_numpy()
         tgt_ids = table.column("tgt_id").to_numpy()
-        lookup = dict(zip(src_ids.tolist(), tgt_ids.tolist()))
+        dense = np.full(int(src_ids.max()) + 1 if len(src_ids) else 1, unk, dtype=np.int64)
+        dense[src_ids] = tgt_ids
 
         def model(sources: list[np.ndarray], prefixes: list[list[int]]) -> np.ndarray:
-            scores = np.zeros((len(sources), vocab_size))
+            """The chosen next token of every row (ids below ``vocab_size``)."""
+            out = np.full(len(sources), eos, dtype=np.int64)
             for r, (s, p) in enumerate(zip(sources, prefixes)):
                 t = len(p) - 1
-                tok = lookup.get(int(s[t]), unk) if t < len(s) else eos
-                scores[r, tok] = 1.0
-            return scores
+                if t < len(s):
+                    src = int(s[t])
+                    out[r] = dense[src] if 0 <= src < len(dense) else unk
+            return np.minimum(out, vocab_size - 1)
 
         return model
 
