@@ -68,3 +68,22 @@ def parse_label(c, allowed=(0, 1, 2)) -> Column:
     value = strip(c).try_cast("double")
     ok = value.isin([float(a) for a in allowed]) & ~F.isnan(value)
     return F.when(ok, value.cast("long"))
+
+
+def file_name(path) -> Column:
+    """The last segment of a slash-separated path."""
+    return F.substring_index(_col(path), "/", -1)
+
+
+def dashed_fields(path, fields: list[str], suffix: str = ".wav") -> Column:
+    """A struct of the two-digit dash-separated fields of a file name, as ints, named by ``fields``.
+
+    '03-01-06-01-02-01-12.wav' with seven field names gives (3, 1, 6, 1, 2, 1, 12). Every field is
+    NULL when the name does not have exactly that shape.
+    """
+    pattern = "^" + "-".join(["(\\d{2})"] * len(fields)) + suffix.replace(".", "\\.") + "$"
+    name = file_name(path)
+    ok = name.rlike(pattern)
+    return F.struct(
+        *[F.when(ok, F.regexp_extract(name, pattern, i + 1).cast("int")).alias(f) for i, f in enumerate(fields)]
+    )

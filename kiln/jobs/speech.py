@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.text import dashed_fields
 from kiln.operators import media
 from kiln.plans.splits import stratified_split
 from kiln.session import materialize, read_table, run_folder
@@ -29,11 +30,10 @@ def clip_index(spark: SparkSession, base: str, out: str | None = None, with_cont
     emotions = read_table(spark, base, "class_names").filter(F.col("label_set") == "emotion").select(
         F.col("code").alias("_code"), F.col("label_id").alias("label"), F.col("name").alias("emotion")
     )
-    named = files
-    for i, f in enumerate(FIELDS):
-        named = named.withColumn(f, F.regexp_extract("name", NAME_PATTERN, i + 1))
-    # eight emotion names: a fixed, tiny lookup
-    named = named.join(F.broadcast(emotions), named["emotion_code"] == emotions["_code"], "left")
+    parsed = files.withColumn("_fields", dashed_fields("path", FIELDS))
+    named = parsed.select("*", *[F.col(f"_fields.{f}").alias(f) for f in FIELDS]).drop("_fields")
+    # eight emotion names: a fixed, tiny lookup keyed by the two-digit code as found in file names
+    named = named.join(F.broadcast(emotions), F.format_string("%02d", named["emotion_code"]) == emotions["_code"], "left")
     keep = [c for c in named.columns if c != "content"] + (["content"] if with_content else [])
     all_rows = media.wav_header(named, keep)
     wav = F.col("path").endswith(".wav")

@@ -79,19 +79,20 @@ def embedding_lookup(df: DataFrame, key: list[str], ids: str, table: DataFrame,
     return grouped.select(*key, F.transform(F.col("_s"), lambda s: s["_v"]).alias(out))
 
 
-def pack(df: DataFrame, batch: str, key: str, ids: str) -> DataFrame:
+def pack(df: DataFrame, batch: str, key: str, ids: str, value: str = "token_id") -> DataFrame:
     """Time-major packing: one row per (batch, t, seq) for t < length; seq orders the batch's
-    sequences by length descending then key; live = sequences of the batch longer than t."""
+    sequences by length descending then key; live = sequences of the batch longer than t. The
+    elements (ids or whole frames) keep their type in ``value``."""
     w = Window.partitionBy(batch).orderBy(F.size(F.col(ids)).desc(), F.col(key))
     lengths = F.collect_list(F.size(F.col(ids))).over(Window.partitionBy(batch))
     ordered = df.select(batch, key, ids, (F.row_number().over(w) - 1).cast("int").alias("seq"), lengths.alias("_lens"))
-    exploded = ordered.select(batch, key, "seq", "_lens", F.posexplode(F.col(ids)).alias("t", "token_id"))
+    exploded = ordered.select(batch, key, "seq", "_lens", F.posexplode(F.col(ids)).alias("t", "_value"))
     return exploded.select(
         batch,
         F.col("t").cast("int").alias("t"),
         "seq",
         key,
-        F.col("token_id").cast("long").alias("token_id"),
+        F.col("_value").alias(value),
         F.size(F.filter(F.col("_lens"), lambda n: n > F.col("t"))).cast("int").alias("live"),
     )
 
