@@ -19,9 +19,8 @@ RAW_SCHEMA = (
     "comment_id long, video_id string, comment string, likes long, sentiment string, published_at timestamp, scraped_at timestamp"
 )
 KEY = ["comment_id"]
-def latest_first() -> list:
-    """The latest scrape first."""
-    return [F.col("scraped_at").desc_nulls_last()]
+# the latest scrape wins; a missing scrape time loses
+RANK = ["scraped_at"]
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root: str, rejected_root: str, compact_every: int) -> None:
@@ -34,12 +33,12 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_root
     ).parquet(f"{rejected_root}/batch={batch_id:012d}")
     kept = labelled.filter(F.col("reason").isNull()).select(*[c.split()[0] for c in CLEAN_SCHEMA.split(", ")])
     append_delta(kept, table_root, batch_id)
-    maybe_compact(spark, table_root, CLEAN_SCHEMA, KEY, latest_first(), batch_id, compact_every)
+    maybe_compact(spark, table_root, CLEAN_SCHEMA, KEY, RANK, batch_id, compact_every)
 
 
 def clean_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The upserted table as of the last finished batch."""
-    return current_table(spark, table_root, CLEAN_SCHEMA, KEY, latest_first())
+    return current_table(spark, table_root, CLEAN_SCHEMA, KEY, RANK)
 
 
 def run_upsert_stream(

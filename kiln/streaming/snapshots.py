@@ -14,7 +14,7 @@ through Hadoop's FileSystem, so tables can live on any shared store.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -62,10 +62,15 @@ def read_latest(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return read_version(spark, root, latest_version(spark, root), schema)
 
 
-def latest_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first in ``order``. A shuffle keyed by ``key``; no key holds many rows."""
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def latest_per_key(df: DataFrame, key: list[str], rank: list[str]) -> DataFrame:
+    """One row per key: the row with the largest ``rank`` columns, compared in order (NULL loses).
+
+    ``max_by`` is an ordinary aggregate, so it combines map-side: a key with a huge number of row
+    versions is reduced in every task before the shuffle, never gathered into one task.
+    """
+    values = [c for c in df.columns if c not in key]
+    best = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*rank)).alias("_w"))
+    return best.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
 def append_delta(df: DataFrame, root: str, batch_id: int) -> None:
@@ -87,16 +92,14 @@ def stored_rows(spark: SparkSession, root: str, schema: str, upto: int | None =
     return out
 
 
-def current_table(spark: SparkSession, root: str, schema: str, key: list[str], order: list[Column], upto: int | None = None) -> DataFrame:
-    """The table as of batch ``upto``: one row per key, the first by ``order`` then latest batch."""
+def current_table(spark: SparkSession, root: str, schema: str, key: list[str], rank: list[str], upto: int | None = None) -> DataFrame:
+    """The table as of batch ``upto``: one row per key, the largest by ``rank``, then the latest batch."""
     rows = stored_rows(spark, root, schema, upto)
-    return latest_per_key(rows, key, [*order, F.col("_version").desc()]).drop("_version")
+    return latest_per_key(rows, key, [*rank, "_version"]).drop("_version")
 
 
-def maybe_compact(
-    spark: SparkSession, root: str, schema: str, key: list[str], order: list[Column], batch_id: int, compact_every: int
-) -> None:
+def maybe_compact(spark: SparkSession, root: str, schema: str, key: list[str], rank: list[str], batch_id: int, compact_every: int) -> None:
     """Every ``compact_every`` batches, fold the base and newer deltas into base ``batch_id``."""
     if compact_every > 0 and (batch_id + 1) % compact_every == 0:
-        merged = current_table(spark, root, schema, key, order, upto=batch_id)
+        merged = current_table(spark, root, schema, key, rank, upto=batch_id)
         merged.write.mode("overwrite").parquet(version_path(f"{root}/base", batch_id))

@@ -30,9 +30,8 @@ STEP_SCHEMA = "run_id string, epoch int, step long, metric string, value double,
 CURVE_SCHEMA = "run_id string, epoch int, metric string, mean_value double, steps long, last_logged timestamp"
 STEP_KEY = ["run_id", "epoch", "step", "metric"]
 GROUP = ["run_id", "epoch", "metric"]
-def latest_first() -> list:
-    """The latest logging first; the larger entry id on equal times."""
-    return [F.col("logged_at").desc_nulls_last(), F.col("entry_id").desc_nulls_last()]
+# the latest logging wins, the larger entry id on equal times
+RANK = ["logged_at", "entry_id"]
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, steps_root: str, curves_root: str, compact_every: int) -> None:
@@ -41,7 +40,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, steps_root
     append_delta(new, steps_root, batch_id)
     touched = new.select(*GROUP).distinct()
     versions = stored_rows(spark, steps_root, STEP_SCHEMA, upto=batch_id).join(touched, GROUP, "left_semi")
-    steps = latest_per_key(versions, STEP_KEY, latest_first())
+    steps = latest_per_key(versions, STEP_KEY, RANK)
     fresh = (
         steps.filter(F.col("value").isNotNull() & ~F.isnan("value"))
         .groupBy(*GROUP)
@@ -50,7 +49,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, steps_root
     prev_curves = read_version(spark, curves_root, latest_version(spark, curves_root, before=batch_id), CURVE_SCHEMA)
     curves = prev_curves.join(touched, GROUP, "left_anti").unionByName(fresh)
     curves.write.mode("overwrite").parquet(version_path(curves_root, batch_id))
-    maybe_compact(spark, steps_root, STEP_SCHEMA, STEP_KEY, latest_first(), batch_id, compact_every)
+    maybe_compact(spark, steps_root, STEP_SCHEMA, STEP_KEY, RANK, batch_id, compact_every)
 
 
 def run_curve_stream(
