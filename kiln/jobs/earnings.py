@@ -509,13 +509,11 @@ def critic_score(spark: SparkSession, base: str) -> DataFrame:
 
     rows = complete_rows(spark, base).drop("critic")
     stats, levels = feat.fit_tabular(rows, ROLES)
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    keyed = materialize(keyed, f"{run_folder(spark, 'critic_score')}/rows")
-    enc = feat.tabular_encode(keyed, ROLES, stats, levels, ["_row"]).withColumn("input", F.concat("x", "context"))
+    # the row's own columns ride through the encoder and the predictor, so no join back is needed
+    enc = feat.tabular_encode(rows, ROLES, stats, levels, rows.columns).withColumn("_input", F.concat("x", "context"))
     width = len(CONTINUOUS) + sum(len(levels[c]) for c in CATEGORICAL) + 1
-    scored = batch_predict(enc, "input", linear_critic(), ["_row"], width, out_col="_score")
-    joined = keyed.join(scored.select("_row", F.col("_score")[0].alias("critic")), "_row")
-    return joined.select("critic", *[c for c in rows.columns])
+    scored = batch_predict(enc, "_input", linear_critic(), rows.columns, width, out_col="_score")
+    return scored.select(F.col("_score")[0].alias("critic"), *rows.columns)
 
 
 def fit_table_generator(train: DataFrame, context: str, cols: list[str], categorical: list[str]) -> tuple[dict, dict]:
