@@ -74,14 +74,47 @@ def _lookup(exploded: DataFrame, vocab: DataFrame, token_col: str, id_col: str)
     return hits.unionByName(rest)
 
 
+def _encode_in_place(docs: DataFrame, key: list[str], tokens: str, vocab: DataFrame, unk_id: int, out: str, carry: list[str]) -> DataFrame:
+    """Token ids looked up inside each task with Arrow's vectorized hash lookup against a broadcast
+    copy of the (size-checked) vocabulary: no explode, no shuffle, rows stay where they are."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import types as T
+
+    table = vocab.select("token", "token_id").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast((table.column("token").combine_chunks(), table.column("token_id").combine_chunks()))
+    keep = [*key, *carry]
+    schema = T.StructType([*docs.select(*keep).schema.fields, T.StructField(out, T.ArrayType(T.LongType()))])
+
+    def run(batches):
+        words, ids = shared.value
+        for batch in batches:
+            col = batch.column(batch.schema.get_field_index(tokens))
+            lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
+            offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
+            np.cumsum(lengths, out=offsets[1:])
+            found = pc.index_in(pc.list_flatten(col), value_set=words)
+            coded = pc.fill_null(pc.take(ids, found), pa.scalar(unk_id, pa.int64())).cast(pa.int64())
+            encoded = pa.ListArray.from_arrays(pa.array(offsets), coded)
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [encoded]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, out])
+
+    return docs.select(*keep, tokens).mapInArrow(run, schema)
+
+
 def token_encode(
     docs: DataFrame, key: list[str], tokens: str, vocab: DataFrame, unk_id: int, out: str = "token_ids", carry: list[str] = ()
 ) -> DataFrame:
     """Replace each token by its id (``unk_id`` when unknown); documents without tokens get [].
 
-    ``carry`` columns ride along unchanged (one value per document).
+    ``carry`` columns ride along unchanged (one value per document). A vocabulary within the broadcast
+    bound is looked up inside each task; a larger one goes through the join plan, with its most
+    frequent tokens broadcast and the rest shuffled.
     """
     carry = list(carry)
+    if vocab.count() <= BROADCAST_VOCAB_ROWS:
+        return _encode_in_place(docs, key, tokens, vocab, unk_id, out, carry)
     exploded = docs.select(*key, *carry, F.posexplode_outer(F.col(tokens)).alias("_pos", "_tok"))
     ided = _lookup(exploded, vocab, "_tok", "_id").withColumn(
         "_id", F.when(F.col("_pos").isNotNull(), F.coalesce(F.col("_id"), F.lit(unk_id).cast("long")))

@@ -55,3 +55,14 @@ def test_encode_then_decode(spark, docs):
     assert got == {1: [2, 3, 2, 4], 2: [3, 2], 3: [], 4: [0, 0], 5: []}
     dec = {r["doc"]: r["text"] for r in token_decode(enc, ["doc"], "token_ids", vocab, drop_tokens=["<pad>"]).collect()}
     assert dec == {1: "b a b c", 2: "a b", 3: "", 4: "<unk> <unk>", 5: ""}
+
+
+def test_join_plan_for_large_vocabularies_agrees(spark, docs, monkeypatch):
+    import kiln.operators.text as text_ops
+
+    vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
+    in_place = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
+    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    monkeypatch.setattr(text_ops, "HOT_TOKENS", 1)
+    joined = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
+    assert joined == in_place == {1: [2, 3, 2, 4], 2: [3, 2], 3: [], 4: [5, 0], 5: []}
