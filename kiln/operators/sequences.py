@@ -55,18 +55,61 @@ def add_positions(vectors: Column, d_model: int) -> Column:
     return F.transform(vectors, per_position)
 
 
+EMBEDDING_BROADCAST_ROWS = 2_000_000
+
+
+def _embed_in_place(df: DataFrame, key: list[str], ids: str, table: DataFrame, pad_id: int | None, dim: int, out: str) -> DataFrame:
+    """Vectors gathered inside each task from a broadcast (size-checked) id-to-vector matrix."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import types as T
+
+    t = table.select("token_id", F.col("vector").cast("array<double>").alias("vector")).toArrow()
+    token_ids = t.column("token_id").combine_chunks()
+    matrix = np.asarray(pc.list_flatten(t.column("vector").combine_chunks()).to_numpy(zero_copy_only=False), dtype=np.float64).reshape(-1, dim)
+    shared = df.sparkSession.sparkContext.broadcast((token_ids, matrix))
+    schema = T.StructType([*df.select(*key).schema.fields, T.StructField(out, T.ArrayType(T.ArrayType(T.DoubleType())))])
+
+    def run(batches):
+        known, vectors = shared.value
+        for batch in batches:
+            col = batch.column(batch.schema.get_field_index(ids))
+            lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
+            flat = pc.list_flatten(col)
+            rows = pc.index_in(flat, value_set=known)
+            is_pad = pc.equal(flat, pad_id) if pad_id is not None else pa.array(np.zeros(len(flat), dtype=bool))
+            missing = pc.and_(pc.is_null(rows), pc.invert(pc.fill_null(is_pad, False)))
+            if pc.any(missing).as_py():
+                bad = pc.filter(flat, missing)[0].as_py()
+                raise ValueError(f"embedding_lookup: unknown id {bad}")
+            picked = vectors[pc.fill_null(rows, 0).to_numpy(zero_copy_only=False)]
+            picked[pc.fill_null(is_pad, False).to_numpy(zero_copy_only=False)] = 0.0
+            inner_offsets = pa.array(np.arange(0, (len(flat) + 1) * dim, dim, dtype=np.int32))
+            inner = pa.ListArray.from_arrays(inner_offsets, pa.array(picked.reshape(-1), type=pa.float64()))
+            offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
+            np.cumsum(lengths, out=offsets[1:])
+            outer = pa.ListArray.from_arrays(pa.array(offsets), inner)
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in key] + [outer]
+            yield pa.RecordBatch.from_arrays(cols, names=[*key, out])
+
+    return df.select(*key, ids).mapInArrow(run, schema)
+
+
 def embedding_lookup(df: DataFrame, key: list[str], ids: str, table: DataFrame, pad_id: int | None, dim: int, out: str) -> DataFrame:
     """Replace each id by its vector from ``table`` (token_id, vector); ``pad_id`` gives zeros and an
     id missing from the table fails the job.
 
-    The padding id, the hottest key by far, is resolved without the join. The table is broadcast
-    when its row count is under a fixed bound, and shuffled otherwise.
+    A table within the broadcast bound is gathered inside each task, so rows never move. A larger
+    one is joined: the padding id, the hottest key by far, is resolved without the join and the rest
+    is shuffled by id, then regrouped per row.
     """
+    if table.count() <= EMBEDDING_BROADCAST_ROWS:
+        return _embed_in_place(df, key, ids, table, pad_id, dim, out)
     exploded = df.select(*key, F.posexplode_outer(F.col(ids)).alias("_pos", "_id"))
     real = exploded.filter(F.col("_pos").isNotNull() & ~F.col("_id").eqNullSafe(F.lit(pad_id)))
     lookup = table.select(F.col("token_id").alias("_id"), F.col("vector").alias("_v"))
-    small = table.count() <= 2_000_000
-    found = real.join(F.broadcast(lookup) if small else lookup, "_id", "left").withColumn(
+    found = real.join(lookup, "_id", "left").withColumn(
         "_v", F.when(F.col("_v").isNull(), F.raise_error(F.concat(F.lit("embedding_lookup: unknown id "), F.col("_id").cast("string")))).otherwise(F.col("_v"))
     )
     zeros = F.array(*[F.lit(0.0) for _ in range(dim)])

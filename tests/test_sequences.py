@@ -79,3 +79,14 @@ def test_pack_then_unpack(spark, seqs):
     assert seq[5] == 0 and seq[3] == 1 and seq[1] == 0 and seq[2] == 1
     back = {r["k"]: (r["length"], r["padded"]) for r in unpack(packed, "batch", "k", 0).collect()}
     assert back == {1: (3, [5, 6, 7]), 2: (1, [8, 0, 0]), 3: (2, [9, 9, 0, 0]), 5: (4, [4, 3, 2, 1])}
+
+
+def test_embedding_join_plan_agrees(spark, monkeypatch):
+    import kiln.operators.sequences as seq_ops
+
+    table = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(1, 6)], "token_id long, vector array<double>")
+    df = spark.createDataFrame([(1, [2, 0, 5]), (2, []), (3, None)], "k long, ids array<long>")
+    in_place = {r["k"]: r["v"] for r in embedding_lookup(df, ["k"], "ids", table, 0, 2, "v").collect()}
+    monkeypatch.setattr(seq_ops, "EMBEDDING_BROADCAST_ROWS", 1)
+    joined = {r["k"]: r["v"] for r in embedding_lookup(df, ["k"], "ids", table, 0, 2, "v").collect()}
+    assert in_place == joined == {1: [[2.0, -2.0], [0.0, 0.0], [5.0, -5.0]], 2: [], 3: []}
