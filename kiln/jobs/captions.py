@@ -54,11 +54,12 @@ FROM (SELECT * FROM l WHERE lang = 'en') e FULL JOIN (SELECT * FROM l WHERE lang
 """
 
 
-def vocabularies(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First-seen source and target vocabularies fitted on the training pairs (min_freq 2)."""
+def vocabularies(pairs: DataFrame, min_freq: int = 1) -> tuple[DataFrame, DataFrame]:
+    """First-seen source and target vocabularies fitted on the training pairs; every token seen at
+    least ``min_freq`` times gets an id."""
     train = pairs.filter(F.col("split") == "train")
-    src = txt.vocab_first_seen(train.select("line_no", tokenize("src").alias("t")), "line_no", "t", SPECIALS)
-    tgt = txt.vocab_first_seen(train.select("line_no", tokenize("tgt").alias("t")), "line_no", "t", SPECIALS)
+    src = txt.vocab_first_seen(train.select("line_no", tokenize("src").alias("t")), "line_no", "t", SPECIALS, min_freq)
+    tgt = txt.vocab_first_seen(train.select("line_no", tokenize("tgt").alias("t")), "line_no", "t", SPECIALS, min_freq)
     return src, tgt
 
 
