@@ -25,7 +25,9 @@ def _vectorized(df: DataFrame, features: str) -> DataFrame:
     return df.withColumn("features_vec", array_to_vector(F.col(features)))
 
 
-def fit_classifier(train: DataFrame, features: str, label: str, kind: str = "logistic", layers: list[int] | None = None, max_iter: int = 100, seed: int = 7):
+def fit_classifier(
+    train: DataFrame, features: str, label: str, kind: str = "logistic", layers: list[int] | None = None, max_iter: int = 100, seed: int = 7, reg: float = 0.0
+):
     """Fit a classifier on an array<double> feature column; returns a PipelineModel."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -36,7 +38,7 @@ def fit_classifier(train: DataFrame, features: str, label: str, kind: str = "log
             featuresCol="features_vec", labelCol="_label", layers=layers, maxIter=max_iter, seed=seed, blockSize=256
         )
     else:
-        est = LogisticRegression(featuresCol="features_vec", labelCol="_label", maxIter=max_iter, regParam=0.0)
+        est = LogisticRegression(featuresCol="features_vec", labelCol="_label", maxIter=max_iter, regParam=reg)
     return Pipeline(stages=[est]).fit(data)
 
 

@@ -103,3 +103,21 @@ def test_denormalize_inverts_normalization(spark):
     got = {r["k"]: r["p"] for r in denormalize_images(df, ["k"], "f", 2, 3, mean, std, "p").collect()}
     assert np.allclose(got["a"], img.reshape(-1))
     assert got["b"] == [1.0] * 18
+
+
+def test_stroke_box_ignores_position_and_speckle():
+    from kiln.operators.media import stroke_box
+
+    def canvas(top, left, speckle):
+        img = np.zeros((28, 28))
+        img[top : top + 10, left : left + 2] = 1.0  # a vertical bar two pixels wide
+        img[top : top + 2, left : left + 8] = 1.0  # and a top bar
+        for y, x in speckle:
+            img[y, x] = 1.0
+        return img
+
+    a = stroke_box(canvas(3, 4, []), 8, 0.5)
+    b = stroke_box(canvas(15, 17, [(0, 0), (27, 5)]), 8, 0.5)
+    assert np.allclose(a, b)
+    assert not np.allclose(a[:64], 0.0)
+    assert np.allclose(stroke_box(np.zeros((28, 28)), 8, 0.5), 0.0)
