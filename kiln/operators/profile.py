@@ -215,7 +215,8 @@ def approx_quantile_profile(values: DataFrame, group: list[str], measure: str, v
     ``percentile_approx`` keeps a bounded sketch per group and merges partial sketches, so a hot group
     does not need one task to hold its values.
     """
-    accuracy = int(max(1, round(1.0 / rel_error)))
+    # a sketch four times finer than promised leaves room for rank conventions at the boundary
+    accuracy = int(max(1, round(4.0 / rel_error)))
     agg = values.groupBy(*group, measure).agg(
         F.count(F.lit(1)).alias("count"),
         F.min(value).cast("double").alias("min"),
