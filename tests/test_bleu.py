@@ -4,7 +4,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.functions.text import bleu_tokens
 from kiln.operators.bleu import bleu_statistics, with_bleu

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.operators.models import batch_predict, greedy_generate
 

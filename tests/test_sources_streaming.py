@@ -5,7 +5,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.sources.files import read_labeled_csv, read_report, text_lines, write_labeled_csv, write_report
 from kiln.streaming.comments import RAW_SCHEMA, run_upsert_stream

@@ -1,7 +1,6 @@
 """Stripping, tokens, label parsing, vocabularies and id encoding on small built rows."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from kiln.functions.text import parse_label, strip, tokenize
 from kiln.operators.text import token_counts, token_decode, token_encode, vocab_by_frequency, vocab_first_seen
