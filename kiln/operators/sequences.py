@@ -13,9 +13,17 @@ from kiln.operators.text import pad_to
 
 
 def pad_in_batch(df: DataFrame, ids: str, batch_cols: list[str], pad_id: int, out: str) -> DataFrame:
-    """Right-pad ``ids`` with ``pad_id`` to the longest sequence of the same batch."""
-    longest = F.max(F.size(F.col(ids))).over(Window.partitionBy(*batch_cols))
-    return df.withColumn(out, pad_to(F.col(ids), longest, pad_id))
+    """Right-pad ``ids`` with ``pad_id`` to the longest sequence of the same batch.
+
+    The batch maxima are an aggregate (one row per batch) joined back, rather than a window, so the
+    sequences themselves are not shuffled by batch when the maxima are small enough for adaptive
+    execution to broadcast them; beyond that size the join falls back to a shuffle.
+    """
+    longest = df.groupBy(*batch_cols).agg(F.max(F.size(F.col(ids))).alias("_longest"))
+    joined = df.join(longest, [df[c].eqNullSafe(longest[c]) for c in batch_cols])
+    for c in batch_cols:
+        joined = joined.drop(longest[c])
+    return joined.withColumn(out, pad_to(F.col(ids), F.col("_longest"), pad_id)).drop("_longest")
 
 
 def padding_mask(ids: Column, pad_id: int) -> Column:
