@@ -126,12 +126,50 @@ def token_encode(
     return grouped.select(*key, *carry, F.transform(F.col("_s"), lambda s: s["_id"]).alias(out))
 
 
+def _decode_in_place(df: DataFrame, key: list[str], ids: str, vocab: DataFrame, drop_tokens: list[str], unk: str, out: str) -> DataFrame:
+    """Texts assembled inside each task from a broadcast (size-checked) id-to-token table."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyspark.sql import types as T
+
+    table = vocab.select("token_id", "token").toArrow()
+    shared = df.sparkSession.sparkContext.broadcast((table.column("token_id").combine_chunks(), table.column("token").combine_chunks()))
+    dropped = pa.array(list(drop_tokens), type=pa.string())
+    schema = T.StructType([*df.select(*key).schema.fields, T.StructField(out, T.StringType())])
+
+    def run(batches):
+        known, words = shared.value
+        for batch in batches:
+            col = batch.column(batch.schema.get_field_index(ids))
+            lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+            flat = pc.list_flatten(col)
+            toks = pc.fill_null(pc.take(words, pc.index_in(flat, value_set=known)), unk)
+            keep = pc.invert(pc.is_in(toks, value_set=dropped)) if len(dropped) else pa.array(np.ones(len(toks), dtype=bool))
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            kept_owner = owner[keep.to_numpy(zero_copy_only=False)]
+            counts = np.bincount(kept_owner, minlength=len(lengths)).astype(np.int32)
+            offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
+            np.cumsum(counts, out=offsets[1:])
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pc.filter(toks, keep))
+            text = pc.binary_join(lists, " ")
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in key] + [text]
+            yield pa.RecordBatch.from_arrays(cols, names=[*key, out])
+
+    return df.select(*key, ids).mapInArrow(run, schema)
+
+
 def token_decode(df: DataFrame, key: list[str], ids: str, vocab: DataFrame, drop_tokens: list[str] = (), unk: str = "<unk>", out: str = "text") -> DataFrame:
     """Space-joined tokens of an id sequence; ``drop_tokens`` are removed wherever they occur; an id
-    missing from the vocabulary reads as ``unk``; an empty result is ''."""
+    missing from the vocabulary reads as ``unk``; an empty result is ''.
+
+    A vocabulary within the broadcast bound is applied inside each task; a larger one is joined.
+    """
+    if vocab.count() <= BROADCAST_VOCAB_ROWS:
+        return _decode_in_place(df, key, ids, vocab, list(drop_tokens), unk, out)
     exploded = df.select(*key, F.posexplode_outer(F.col(ids)).alias("_pos", "_id"))
     lookup = vocab.select(F.col("token_id").alias("_id"), F.col("token").alias("_tok"))
-    joined = exploded.join(F.broadcast(lookup) if vocab.count() <= BROADCAST_VOCAB_ROWS else lookup, "_id", "left")
+    joined = exploded.join(lookup, "_id", "left")
     joined = joined.withColumn("_tok", F.when(F.col("_pos").isNotNull(), F.coalesce(F.col("_tok"), F.lit(unk))))
     if drop_tokens:
         joined = joined.withColumn("_tok", F.when(~F.col("_tok").isin(list(drop_tokens)), F.col("_tok")))

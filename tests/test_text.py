@@ -65,3 +65,14 @@ def test_join_plan_for_large_vocabularies_agrees(spark, docs, monkeypatch):
     monkeypatch.setattr(text_ops, "HOT_TOKENS", 1)
     joined = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
     assert joined == in_place == {1: [2, 3, 2, 4], 2: [3, 2], 3: [], 4: [5, 0], 5: []}
+
+
+def test_decode_plans_agree(spark, docs, monkeypatch):
+    import kiln.operators.text as text_ops
+
+    vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
+    ids = spark.createDataFrame([(1, [2, 1, 3, 99]), (2, []), (3, None), (4, [1, 1])], "k long, ids array<long>")
+    in_place = {r["k"]: r["text"] for r in token_decode(ids, ["k"], "ids", vocab, drop_tokens=["<pad>"]).collect()}
+    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    joined = {r["k"]: r["text"] for r in token_decode(ids, ["k"], "ids", vocab, drop_tokens=["<pad>"]).collect()}
+    assert in_place == joined == {1: "b a <unk>", 2: "", 3: "", 4: ""}
