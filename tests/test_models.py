@@ -59,3 +59,33 @@ def test_batch_predict_matches_numpy(spark):
     got = {r["k"]: r["logits"] for r in batch_predict(df, "f", make, ["k"], 4).collect()}
     assert len(got) == 500
     assert np.allclose(np.array([got[i] for i in range(500)]), x @ w)
+
+
+def test_prediction_runs_on_a_stream(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kiln.operators.features import softmax
+
+    w = np.array([[1.0, -1.0], [0.5, 2.0]])
+
+    def make():
+        return lambda m: m @ w
+
+    rows = [(i, [float(i % 3), float(i % 5) - 2.0]) for i in range(60)]
+    schema = "k long, f array<double>"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    scored = batch_predict(stream, "f", make, ["k"], 2).select("k", softmax(F.col("logits")).alias("p"))
+    got = {}
+    query = (
+        scored.writeStream.foreachBatch(lambda df, _: got.update({r["k"]: r["p"] for r in df.collect()}))
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert len(got) == 60
+    for k, f in rows:
+        z = np.array(f) @ w
+        p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
+        assert np.allclose(got[k], p)
