@@ -56,6 +56,32 @@ def decode_fixed_bytes(df: DataFrame, keep: list[str], col: str, width: int, out
     return df.select(*keep, col).mapInArrow(run, schema)
 
 
+def bgr_to_rgb(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Swap the first and third channel of every pixel of images with 3 or 4 channels (the JVM image
+    reader stores BGR(A)); other images pass unchanged. One NumPy pass per image."""
+    in_schema = df.select(*keep).schema
+    schema = T.StructType([*in_schema.fields, T.StructField("pixels", T.BinaryType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            g = batch.schema.get_field_index
+            channels = batch.column(g("channels")).to_pylist()
+            out = []
+            for raw, c in zip(_binary_values(batch.column(g("pixels"))), channels):
+                if raw is None or c not in (3, 4):
+                    out.append(raw)
+                    continue
+                px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, c).copy()
+                px[:, [0, 2]] = px[:, [2, 0]]
+                out.append(px.tobytes())
+            cols = [batch.column(g(c)) for c in keep] + [pa.array(out, type=pa.binary())]
+            yield pa.RecordBatch.from_arrays(cols, names=[*keep, "pixels"])
+
+    return df.select(*keep, *([] if "pixels" in keep else ["pixels"])).mapInArrow(run, schema)
+
+
 def bilinear_resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
     """Half-pixel-centre bilinear resize of an (h, w, c) image, sampling clamped to the image."""
     h, w = img.shape[:2]

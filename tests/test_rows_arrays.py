@@ -89,3 +89,33 @@ def test_file_scans(spark):
         fh.write(b"RIFF0000")
     files = binary_files(spark, os.path.join(folder, "clips"), "*.wav").collect()
     assert [(os.path.basename(r["path"]), r["length"], bytes(r["content"])) for r in files] == [("a.wav", 8, b"RIFF0000")]
+
+
+def _png(width, height, rgb_rows):
+    """A minimal truecolour PNG written with zlib, for the image reader."""
+    import struct
+    import zlib
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    raw = b"".join(b"\x00" + bytes(row) for row in rgb_rows)
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+
+
+def test_image_folder_reads_rgb(spark):
+    from kiln.sources.files import image_folder
+
+    folder = tempfile.mkdtemp(prefix="kiln-images-")
+    os.makedirs(os.path.join(folder, "Train", "WithMask"))
+    # a made-up 2x1 picture: one red pixel and one blue pixel
+    with open(os.path.join(folder, "Train", "WithMask", "a.png"), "wb") as fh:
+        fh.write(_png(2, 1, [[255, 0, 0, 0, 0, 255]]))
+    with open(os.path.join(folder, "Train", "WithMask", "broken.png"), "wb") as fh:
+        fh.write(b"not an image")
+    rows = image_folder(spark, folder, "*.png").collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["split"], r["class_name"], r["height"], r["width"], r["channels"]) == ("Train", "WithMask", 1, 2, 3)
+    assert bytes(r["pixels"]) == bytes([255, 0, 0, 0, 0, 255])
