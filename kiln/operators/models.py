@@ -42,6 +42,19 @@ def fit_classifier(
     return Pipeline(stages=[est]).fit(data)
 
 
+def fit_text_classifier(train: DataFrame, tokens: str, label: str, min_df: int = 1, vocab_size: int = 1 << 18, smoothing: float = 1.0):
+    """A multinomial naive Bayes over token counts: ``CountVectorizer`` then ``NaiveBayes``; returns a
+    PipelineModel whose ``transform`` takes the same token column and adds ``prediction``."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import CountVectorizer
+
+    data = train.withColumn("_label", F.col(label).cast("double"))
+    counts = CountVectorizer(inputCol=tokens, outputCol="_counts", minDF=float(min_df), vocabSize=vocab_size)
+    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=smoothing, modelType="multinomial")
+    return Pipeline(stages=[counts, bayes]).fit(data)
+
+
 def fit_regressor(train: DataFrame, features: str, target: str, max_iter: int = 100):
     """Least-squares linear regression on an array<double> feature column; returns a PipelineModel."""
     from pyspark.ml import Pipeline
