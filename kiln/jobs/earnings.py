@@ -20,6 +20,7 @@ from kiln.plans.sampling import bootstrap_sample as _bootstrap
 from kiln.plans.splits import assign_batches as _assign
 from kiln.plans.splits import stratified_split
 from kiln.session import materialize, read_table, run_folder
+from kiln.sources.files import write_report
 
 MODEL_COLUMNS = ["treat", "age", "educ", "black", "hisp", "married", "nodegr", "re74", "re75", "re78"]
 FEATURES = ["treat", "age", "educ", "black", "hisp", "married", "nodegr", "re74", "re75"]
@@ -236,15 +237,11 @@ def compare_stds(real: DataFrame, fake: DataFrame, by: str = "treat") -> DataFra
     return _compare(real, fake, cols, by, F.stddev_samp).withColumnRenamed("real", "real_std").withColumnRenamed("fake", "fake_std")
 
 
-def _write_report(df: DataFrame, path: str) -> None:
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", " ").option("nullValue", "").csv(path)
-
-
 def means_report(real: DataFrame, fake: DataFrame, out: str, by: str = "treat") -> DataFrame:
     """Means of every shared numeric column per ``by`` group of a real and a synthetic table, rounded
     to 2 decimals half to even; also written as a space-separated report under ``out``."""
     report = compare_means(real, fake, by)
-    _write_report(report, f"{out}/means")
+    write_report(report, f"{out}/means")
     return report
 
 
@@ -252,7 +249,7 @@ def stds_report(real: DataFrame, fake: DataFrame, out: str, by: str = "treat") -
     """Sample standard deviations per ``by`` group of a real and a synthetic table, rounded to 2
     decimals half to even; also written as a space-separated report under ``out``."""
     report = compare_stds(real, fake, by)
-    _write_report(report, f"{out}/stds")
+    write_report(report, f"{out}/stds")
     return report
 
 
@@ -439,7 +436,7 @@ REPORT_SCHEMA = "column string, treat int, real double, fake double"
 def report_round_trip(real: DataFrame, fake: DataFrame, out: str) -> DataFrame:
     """The mean and deviation comparison reports written as space-separated text files with a header
     under ``out`` and read back; the rows read back, tagged with their report."""
-    from kiln.sources.files import read_report, write_report
+    from kiln.sources.files import read_report
 
     means = compare_means(real, fake).withColumnRenamed("real_mean", "real").withColumnRenamed("fake_mean", "fake")
     stds = compare_stds(real, fake).withColumnRenamed("real_std", "real").withColumnRenamed("fake_std", "fake")
