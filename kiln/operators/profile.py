@@ -115,8 +115,12 @@ def _join_ns(left: DataFrame, right: DataFrame, group: list[str], extra: list[st
     return out.drop(*[f"_j{i}" for i in range(len(group))], *[f"_je{i}" for i in range(len(extra))])
 
 
-def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: count, mean, sample std, min, interpolated quartiles and max over present values."""
+def describe(df: DataFrame, cols: list[str], exact: bool = True, rel_error: float = 0.001) -> DataFrame:
+    """Per column: count, mean, sample std, min, interpolated quartiles and max over present values.
+
+    Exact quartiles rank every value with a distributed range sort. With ``exact=False`` they come
+    from a mergeable sketch within ``rel_error`` of the rank instead: one aggregate pass, no sort.
+    """
     values = long_values(df, cols)
     stats = values.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"),
@@ -125,10 +129,14 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(values, ["column"], "value", [0.25, 0.5, 0.75])
-    wide = qs.groupBy("column").agg(
-        *[F.max(F.when(F.col("_q") == q, F.col("_val"))).alias(n) for q, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]]
-    )
+    if exact:
+        qs = exact_quantiles(values, ["column"], "value", [0.25, 0.5, 0.75])
+        wide = qs.groupBy("column").agg(
+            *[F.max(F.when(F.col("_q") == q, F.col("_val"))).alias(n) for q, n in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]]
+        )
+    else:
+        sketch = values.groupBy("column").agg(F.percentile_approx("value", [0.25, 0.5, 0.75], int(max(1, round(1.0 / rel_error)))).alias("_q"))
+        wide = sketch.select("column", *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
     spark = df.sparkSession
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column string, _ord int")
     out = F.broadcast(names).join(stats, "column", "left").join(wide, "column", "left")

@@ -93,3 +93,15 @@ def test_approx_quantiles_within_rank_error(spark):
     assert r["count"] == 20000 and r["min"] == 0 and r["max"] == 19999
     for q, name in [(0.25, "q25"), (0.5, "q50"), (0.75, "q75")]:
         assert abs(r[name] - q * 20000) <= 0.01 * 20000
+
+
+def test_describe_with_a_sketch_stays_close(spark, table):
+    exact = {r["column"]: r for r in describe(table, ["a", "b"]).collect()}
+    approx = {r["column"]: r for r in describe(table, ["a", "b"], exact=False, rel_error=0.001).collect()}
+    for col in ["a", "b"]:
+        assert approx[col]["count"] == exact[col]["count"] and approx[col]["mean"] == pytest.approx(exact[col]["mean"])
+        values = sorted(v for v in table.toPandas()[col].dropna().tolist())
+        for name in ["q25", "q50", "q75"]:
+            assert approx[col][name] in values
+            spread = abs(values.index(approx[col][name]) - {"q25": 0.25, "q50": 0.5, "q75": 0.75}[name] * (len(values) - 1))
+            assert spread <= 0.01 * len(values) + 1
