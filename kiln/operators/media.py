@@ -21,6 +21,18 @@ from pyspark.sql import types as T
 # --------------------------------------------------------------------------- images
 
 
+# Rows handed to NumPy at a time. Arrow batches can hold thousands of images or clips, and their
+# decoded arrays are tens to hundreds of times larger than the stored bytes; slicing (zero-copy)
+# bounds what one task holds at once.
+ROWS_PER_CHUNK = 32
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int = ROWS_PER_CHUNK) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _binary_values(col: pa.Array) -> list[bytes | None]:
     return col.to_pylist()
 
@@ -35,7 +47,7 @@ def decode_fixed_bytes(df: DataFrame, keep: list[str], col: str, width: int, out
     schema = T.StructType([*in_schema.fields, T.StructField(out, T.ArrayType(elem))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             n = batch.num_rows
             if n == 0:
                 continue
@@ -63,7 +75,7 @@ def bgr_to_rgb(df: DataFrame, keep: list[str]) -> DataFrame:
     schema = T.StructType([*in_schema.fields, T.StructField("pixels", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             if batch.num_rows == 0:
                 continue
             g = batch.schema.get_field_index
@@ -131,7 +143,7 @@ def resize_images(
     s = None if std is None else np.asarray(std, dtype=np.float64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             n = batch.num_rows
             if n == 0:
                 continue
@@ -166,7 +178,7 @@ def denormalize_images(df: DataFrame, keep: list[str], col: str, height: int, wi
     k = height * width * len(mean)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             n = batch.num_rows
             if n == 0:
                 continue
@@ -214,7 +226,7 @@ def stroke_box_features(df: DataFrame, keep: list[str], col: str, height: int, w
     k = side * side + 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             n = batch.num_rows
             if n == 0:
                 continue
@@ -258,7 +270,7 @@ def wav_header(df: DataFrame, keep: list[str]) -> DataFrame:
     schema = T.StructType([*in_schema.fields, T.StructField("rate", T.IntegerType()), T.StructField("samples", T.LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             if batch.num_rows == 0:
                 continue
             contents = _binary_values(batch.column(batch.schema.get_field_index("content")))
@@ -366,7 +378,7 @@ def audio_features(df: DataFrame, key: str, kind: str, long_form: bool = True, p
         schema = T.StructType([T.StructField(key, key_type), T.StructField("frames", T.ArrayType(T.ArrayType(T.DoubleType())))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _chunks(batches):
             keys = batch.column(batch.schema.get_field_index(key)).to_pylist()
             contents = _binary_values(batch.column(batch.schema.get_field_index("content")))
             out_keys, out_frames, out_vals, out_mats = [], [], [], []
