@@ -80,8 +80,10 @@ def _embed_in_place(df: DataFrame, key: list[str], ids: str, table: DataFrame, p
     schema = T.StructType([*df.select(*key).schema.fields, T.StructField(out, T.ArrayType(T.ArrayType(T.DoubleType())))])
 
     def run(batches):
+        from kiln.operators.slices import slices
+
         known, vectors = shared.value
-        for batch in batches:
+        for batch in slices(batches, 256):
             col = batch.column(batch.schema.get_field_index(ids))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
             flat = pc.list_flatten(col)

@@ -88,8 +88,10 @@ def _encode_in_place(docs: DataFrame, key: list[str], tokens: str, vocab: DataFr
     schema = T.StructType([*docs.select(*keep).schema.fields, T.StructField(out, T.ArrayType(T.LongType()))])
 
     def run(batches):
+        from kiln.operators.slices import slices
+
         words, ids = shared.value
-        for batch in batches:
+        for batch in slices(batches, 1024):
             col = batch.column(batch.schema.get_field_index(tokens))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
             offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
@@ -139,8 +141,10 @@ def _decode_in_place(df: DataFrame, key: list[str], ids: str, vocab: DataFrame,
     schema = T.StructType([*df.select(*key).schema.fields, T.StructField(out, T.StringType())])
 
     def run(batches):
+        from kiln.operators.slices import slices
+
         known, words = shared.value
-        for batch in batches:
+        for batch in slices(batches, 1024):
             col = batch.column(batch.schema.get_field_index(ids))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
             flat = pc.list_flatten(col)

@@ -76,3 +76,18 @@ def test_decode_plans_agree(spark, docs, monkeypatch):
     monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
     joined = {r["k"]: r["text"] for r in token_decode(ids, ["k"], "ids", vocab, drop_tokens=["<pad>"]).collect()}
     assert in_place == joined == {1: "b a <unk>", 2: "", 3: "", 4: ""}
+
+
+def test_encode_many_rows_across_slices(spark, monkeypatch):
+    import kiln.operators.text as text_ops
+
+    words = ["w%d" % i for i in range(50)]
+    rows = [(i, [words[(i * 7 + j) % 50] for j in range(i % 9)]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc long, tokens array<string>").coalesce(1)
+    vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
+    in_place = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
+    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    joined = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
+    assert len(in_place) == 3000 and in_place == joined
+    ids = {r["token"]: r["token_id"] for r in vocab.collect()}
+    assert all(in_place[i] == [ids[t] for t in toks] for i, toks in rows)
