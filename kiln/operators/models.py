@@ -12,12 +12,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators.slices import slices
+
 
 def _vectorized(df: DataFrame, features: str) -> DataFrame:
     if "features_vec" in df.columns:
@@ -95,7 +98,7 @@ def batch_predict(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = make_predictor()
-        for batch in batches:
+        for batch in slices(batches, 256):
             if batch.num_rows == 0:
                 continue
             feats = batch.column(batch.schema.get_field_index(features))
@@ -133,13 +136,13 @@ def predict_sequences(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = make_predictor()
-        for batch in batches:
+        for batch in slices(batches, 1024):
             if batch.num_rows == 0:
                 continue
             col = batch.column(batch.schema.get_field_index(ids))
-            offsets = col.offsets.to_numpy()
-            values = col.values.to_numpy(zero_copy_only=False).astype(np.int64)
-            seqs = [values[offsets[i] : offsets[i + 1]] for i in range(batch.num_rows)]
+            lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+            values = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.int64)
+            seqs = np.split(values, np.cumsum(lengths)[:-1])
             y = np.asarray(predict(seqs), dtype=np.float64).reshape(batch.num_rows, n_classes)
             offs = pa.array(np.arange(0, (batch.num_rows + 1) * n_classes, n_classes, dtype=np.int32))
             logits = pa.ListArray.from_arrays(offs, pa.array(y.reshape(-1)))
