@@ -203,13 +203,13 @@ def greedy_generate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = make_model()
-        for batch in batches:
+        for batch in slices(batches, 4 * chunk_rows):
             if batch.num_rows == 0:
                 continue
             col = batch.column(batch.schema.get_field_index(src))
-            offsets = col.offsets.to_numpy()
-            values = col.values.to_numpy(zero_copy_only=False).astype(np.int64)
-            sources = [values[offsets[i] : offsets[i + 1]] for i in range(batch.num_rows)]
+            lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+            values = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.int64)
+            sources = np.split(values, np.cumsum(lengths)[:-1])
             outs = [[sos] for _ in range(batch.num_rows)]
             for start in range(0, batch.num_rows, chunk_rows):
                 live = list(range(start, min(start + chunk_rows, batch.num_rows)))
