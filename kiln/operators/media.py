@@ -377,34 +377,36 @@ def audio_features(df: DataFrame, key: str, kind: str, long_form: bool = True, p
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
-            keys = batch.column(batch.schema.get_field_index(key)).to_pylist()
+            keys = batch.column(batch.schema.get_field_index(key))
             contents = _binary_values(batch.column(batch.schema.get_field_index("content")))
-            out_keys, out_frames, out_vals, out_mats = [], [], [], []
-            for k, c in zip(keys, contents):
+            rows, mats = [], []
+            for i, c in enumerate(contents):
                 parsed = read_wav(c) if c is not None else None
                 if parsed is None:
                     continue
                 feats = frame_features(parsed[1], parsed[0], kind)
-                if long_form:
-                    for i, row in enumerate(feats):
-                        out_keys.append(k)
-                        out_frames.append(i)
-                        out_vals.append(row.tolist())
-                else:
-                    if pad_frames:
-                        if len(feats) >= pad_frames:
-                            feats = feats[:pad_frames]
-                        else:
-                            feats = np.vstack([feats, np.zeros((pad_frames - len(feats), feats.shape[1]))])
-                    out_keys.append(k)
-                    out_mats.append(feats.tolist())
-            if not out_keys:
+                if not long_form and pad_frames:
+                    if len(feats) >= pad_frames:
+                        feats = feats[:pad_frames]
+                    else:
+                        feats = np.vstack([feats, np.zeros((pad_frames - len(feats), feats.shape[1]))])
+                rows.append(i)
+                mats.append(feats)
+            if not rows:
                 continue
+            # Arrow arrays built straight from the NumPy buffers: no per-value Python objects
+            width = mats[0].shape[1]
+            counts = np.array([len(m) for m in mats], dtype=np.int64)
+            values = pa.array(np.concatenate([m.reshape(-1) for m in mats]).astype(np.float64), type=pa.float64())
+            inner = pa.ListArray.from_arrays(pa.array(np.arange(0, (counts.sum() + 1) * width, width, dtype=np.int32)), values)
             if long_form:
-                arrays = [pa.array(out_keys), pa.array(out_frames, type=pa.int32()), pa.array(out_vals, type=pa.list_(pa.float64()))]
+                owner = np.repeat(np.asarray(rows), counts)
+                frame = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+                arrays = [keys.take(pa.array(owner)), pa.array(frame, type=pa.int32()), inner]
                 yield pa.RecordBatch.from_arrays(arrays, names=[key, "frame", "values"])
             else:
-                arrays = [pa.array(out_keys), pa.array(out_mats, type=pa.list_(pa.list_(pa.float64())))]
+                outer = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), inner)
+                arrays = [keys.take(pa.array(np.asarray(rows))), outer]
                 yield pa.RecordBatch.from_arrays(arrays, names=[key, "frames"])
 
     return df.select(key, "content").mapInArrow(run, schema)

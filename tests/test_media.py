@@ -121,3 +121,16 @@ def test_stroke_box_ignores_position_and_speckle():
     assert np.allclose(a, b)
     assert not np.allclose(a[:64], 0.0)
     assert np.allclose(stroke_box(np.zeros((28, 28)), 8, 0.5), 0.0)
+
+
+def test_long_form_frames_match_direct_features(spark):
+    tone = _wav(pure_tone(16000, 0.1, 500.0) * 0.4, 16000)
+    other = _wav(pure_tone(22050, 0.05, 900.0) * 0.2, 22050)
+    df = spark.createDataFrame([("a", tone), ("skip", None), ("b", other)], "k string, content binary")
+    rows = audio_features(df, "k", "mel", long_form=True).collect()
+    for name, content in (("a", tone), ("b", other)):
+        rate, samples = read_wav(content)
+        direct = frame_features(samples, rate, "mel")
+        mine = sorted((r["frame"], r["values"]) for r in rows if r["k"] == name)
+        assert [f for f, _ in mine] == list(range(len(direct)))
+        assert np.allclose(np.array([v for _, v in mine]), direct)
