@@ -535,10 +535,13 @@ def fit_table_generator(train: DataFrame, context: str, cols: list[str], categor
         chol = np.linalg.cholesky(cov + np.eye(d) * 1e-9 * max(1.0, float(np.trace(cov))))
         gaussians[r[context]] = ([r[f"m_{c}"] for c in cols], chol.tolist())
     shares = {}
-    for c in categorical:
-        counts = train.groupBy(context, c).count().collect()
-        for r in counts:
-            shares.setdefault((r[context], c), {})[r[c]] = r["count"]
+    if categorical:
+        # one pass for every categorical column: (context, column, level) counts, a handful of rows
+        stacked = train.select(
+            context, F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("long").alias("v")) for c in categorical])).alias("_kv")
+        )
+        for r in stacked.groupBy(context, "_kv.c", "_kv.v").count().collect():
+            shares.setdefault((r[context], r["c"]), {})[r["v"]] = r["count"]
     return gaussians, shares
 
 
