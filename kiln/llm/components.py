@@ -35,17 +35,3 @@ def connect(links: DataFrame, folder: str) -> DataFrame:
         if stored.filter("moved").isEmpty():
             return names
 
-
-def merge(components: DataFrame, links: DataFrame, folder: str) -> DataFrame:
-    """``components`` after adding ``links`` between ids, some of which may have no component yet."""
-    name_a = components.select(F.col("id").alias("a"), F.col("component").alias("name_a"))
-    name_b = components.select(F.col("id").alias("b"), F.col("component").alias("name_b"))
-    named = links.join(name_a, "a", "left").join(name_b, "b", "left")
-    between = named.select(F.coalesce("name_a", "a").alias("a"), F.coalesce("name_b", "b").alias("b"))
-    joined = connect(between.filter("a <> b").distinct(), f"{folder}/names")
-    joined = joined.select(F.col("id").alias("old"), F.col("component").alias("new"))
-    ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).distinct()
-    every = components.join(ends, "id", "full")
-    every = every.select("id", F.coalesce("component", "id").alias("old"))
-    merged = every.join(joined, "old", "left").select("id", F.coalesce("new", "old").alias("component"))
-    return materialize(merged, f"{folder}/merged")

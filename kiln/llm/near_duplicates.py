@@ -7,13 +7,14 @@ sequence as one shingle; texts without words have an empty set and are linked wi
 1. Every text is sketched in its own task: minima of many hash functions, cut to their low bits and
    packed (the b-bit signature), plus one key per band of whole minima.
 2. Documents with equal sets form one class; only its smallest id goes on.
-3. Documents that share a band key are candidates. First each bucket links its members to its smallest
-   id, which takes one row per member. Buckets that still hold several components then compare packed
-   signatures in place by bit counts, a few best partners per document and more in each pass, until no
-   likely pair across components is left untested.
-4. Every link is confirmed on the full sets, and linked documents share a component.
-
-So the pairs of a large group are never listed, but no pair that could join two components is skipped.
+3. Documents that share a band key are candidates. Chains of candidates form clusters, found by linking
+   the members of each bucket to its smallest id.
+4. Within a cluster, bit counts of the packed signatures estimate the similarity (corrected for low bits
+   that agree by chance). Likely pairs that are not connected yet are confirmed on the full sets. A large
+   cluster is cut into blocks, and every pair of blocks is compared in a task of its own.
+5. Documents connected by confirmed links share a component.
+
+So a large group never lists its pairs, yet no likely pair that could join two components is skipped.
 A pair at the threshold misses all bands with a probability under ``MISS``.
 
 Ids identify documents: rows that repeat an id with the same text get equal results. A row without an id
@@ -23,14 +24,15 @@ is linked with nothing and kept.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.components import connect, merge
+from kiln.llm.components import connect
 from kiln.session import materialize, read_table, run_folder
 
 MINIMA = 128
@@ -38,9 +40,9 @@ LOW_BITS = 4
 MISS = 1e-4
 #: Standard errors by which an estimate may fall below the threshold before a pair is ruled out.
 ESTIMATE_MARGIN = 4.5
-#: Members of a bucket that one task compares with each other; larger buckets are split into blocks.
-BLOCK = 4096
-FIRST_PARTNERS = 4
+#: Documents, and shingles in their sets, that one block of a cluster holds at most, about.
+BLOCK_ROWS = 4096
+BLOCK_SHINGLES = 4_000_000
 
 
 def banding(similarity: float) -> tuple[int, int]:
@@ -142,107 +144,87 @@ def _sets(docs: DataFrame, doc_id: str, text: str, words: int, wanted: DataFrame
     return rows.join(wanted, "id", "left_semi").mapInArrow(task, "id long, shingles array<long>")
 
 
-def estimated_similarity(left: Column, right: Column, used: int) -> Column:
-    """Jaccard estimate from two packed signatures, corrected for low bits that agree by chance."""
-
-    def unequal(a: Column, b: Column) -> Column:
-        x = a.bitwiseXOR(b)
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+def _most_unequal(similarity: float, used: int) -> int:
+    """Unequal low-bit minima up to which a pair can still reach ``similarity``.
 
-    differing = F.aggregate(F.zip_with(left, right, unequal), F.lit(0), lambda n, x: n + x)
+    The share of equal ones estimates the similarity once chance agreement (one in 2^LOW_BITS) is taken out.
+    """
     chance = 2.0**-LOW_BITS
-    return ((1 - differing / used) - chance) / (1 - chance)
-
-
-def _floor(similarity: float, used: int) -> float:
-    error = np.sqrt(similarity * (1 - similarity) / used) / (1 - 2.0**-LOW_BITS)
-    return float(similarity - ESTIMATE_MARGIN * error)
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose full sets are at least ``similarity`` alike."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    both = both.withColumn("common", F.size(F.array_intersect("in_a", "in_b")))
-    total = F.size("in_a") + F.size("in_b") - F.col("common")
-    percent = round(100 * similarity)
-    return both.filter(100 * F.col("common") >= percent * total).select("a", "b")
+    error = np.sqrt(similarity * (1 - similarity) / used) / (1 - chance)
+    lowest = similarity - ESTIMATE_MARGIN * error
+    return int(used * (1 - lowest) * (1 - chance))
 
 
-def _likely_pairs(members: DataFrame, partners: int, floor: float, used: int) -> DataFrame:
-    """Within each bucket cell, each document's ``partners`` likeliest partners of another component.
+def _confirmed_links(members: DataFrame, similarity: float, used: int) -> DataFrame:
+    """Links (a, b) that connect the similar documents of each cell, without listing all similar pairs.
 
-    ``more`` marks documents with further likely partners. A pair that shares several buckets is
-    reported by the first of its bands only.
+    ``members`` is partitioned and sorted by cell. Each document is compared with those it is not yet
+    connected to: first by the bit counts of the packed signatures, then on the full sets.
     """
-    chance = 2.0**-LOW_BITS
-    most = used * (1 - (floor * (1 - chance) + chance))
+    most = _most_unequal(similarity, used)
+    percent = round(100 * similarity)
     ones = np.uint64(0x1111111111111111)
 
-    def cell(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        packed, n = rows["packed"], len(rows["id"])
-        for start in range(0, n, 256):
-            here = slice(start, min(n, start + 256))
-            differing = np.zeros((here.stop - here.start, n), np.uint8)
-            for k in range(packed.shape[1]):
-                x = packed[here, k][:, None] ^ packed[None, :, k]
-                x |= x >> np.uint64(1)
-                x |= x >> np.uint64(2)
-                x &= ones
-                differing += np.bitwise_count(x)
-            likely = (differing <= most) & (rows["component"][here][:, None] != rows["component"][None, :])
-            if rows["cell"][0] != rows["other"][0]:
-                likely &= rows["block"][here][:, None] != rows["block"][None, :]
-            i, j = np.nonzero(likely)
-            if rows["band"][0]:
-                shared = rows["bands"][start + i, : rows["band"][0]] == rows["bands"][j, : rows["band"][0]]
-                first = ~shared.any(axis=1)
-                i, j = i[first], j[first]
-            order = np.lexsort((j, differing[i, j], i))
-            i, j = i[order], j[order]
-            rank = np.arange(len(i)) - np.searchsorted(i, i)
-            keep = rank < partners
-            more = np.bincount(i, minlength=here.stop - here.start)[i] > partners
-            yield rows["id"][start + i[keep]], rows["id"][j[keep]], more[keep]
+    def cell(part: pa.Table) -> Iterator[tuple[int, int]]:
+        ids, block = part["id"].to_numpy(), part["block"].to_numpy()
+        across = part["cell"][0].as_py() != part["other"][0].as_py()
+        packed = part["packed"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        sets = part["shingles"].combine_chunks()
+        flat, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        group = np.arange(len(ids))
+        for i in range(len(ids) - 1):
+            open_to = group[i + 1 :] != group[i]
+            if across:
+                open_to &= block[i + 1 :] != block[i]
+            others = np.flatnonzero(open_to) + i + 1
+            small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+            others = others[100 * small >= percent * large]
+            x = packed[others] ^ packed[i]
+            x |= x >> np.uint64(1)
+            x |= x >> np.uint64(2)
+            others = others[np.bitwise_count(x & ones).sum(axis=1) <= most]
+            if not len(others):
+                continue
+            own = np.sort(flat[starts[i] : starts[i] + sizes[i]])
+            theirs = np.concatenate([flat[starts[j] : starts[j] + sizes[j]] for j in others])
+            at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
+            common = np.add.reduceat((own[at] == theirs).astype(np.int64), np.cumsum(sizes[others]) - sizes[others])
+            similar = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+            joined, first = np.unique(group[similar], return_index=True)
+            for j in similar[first]:
+                yield int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))
+            group[np.isin(group, joined)] = group[i]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.table({})
-        for batch in _with_end(batches):
-            if batch is not None:
-                new = pa.Table.from_batches([batch])
-                held = pa.concat_tables([held, new]) if held.num_rows else new
-            if not held.num_rows:
-                continue
-            keys = np.stack([held[c].to_numpy() for c in ("key", "cell", "other")])
-            cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-            ends = [*cuts, held.num_rows] if batch is None else list(cuts)
-            start = 0
-            for end in ends:
-                part = held.slice(start, end - start).combine_chunks()
-                start = end
-                if part.num_rows < 2:
-                    continue
-                rows = {c: part[c].to_numpy() for c in ("id", "component", "band", "block", "cell", "other")}
-                for c in ("packed", "bands"):
-                    flat = part[c].combine_chunks().flatten().to_numpy().view(np.uint64)
-                    rows[c] = flat.reshape(part.num_rows, -1)
-                for a, b, more in cell(rows):
-                    if len(a):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)],
-                            names=["a", "b", "more"],
-                        )
-            held = held.slice(start)
-
-    return members.mapInArrow(task, "a long, b long, more boolean")
-
-
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+        for part in _cells(batches):
+            links = list(cell(part))
+            if links:
+                a, b = zip(*links, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    return members.mapInArrow(task, "a long, b long")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell at a time, from batches sorted by cell."""
+    held: list[pa.Table] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        keys = np.stack([rows[c].to_numpy() for c in ("cluster", "cell", "other")])
+        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), rows.num_rows]
+        for start, end in pairwise(cuts):
+            key = tuple(keys[:, start])
+            if held and key != last:
+                yield pa.concat_tables(held)
+                held = []
+            held.append(rows.slice(start, end - start))
+            last = key
+    if held:
+        yield pa.concat_tables(held)
 
 
 def near_duplicates(
@@ -252,7 +234,7 @@ def near_duplicates(
     spark = docs.sparkSession
     work = run_folder(spark, "near-duplicates")
     rows, bands = banding(similarity)
-    used, floor = rows * bands, _floor(similarity, rows * bands)
+    used = rows * bands
 
     sketches = materialize(sketch(docs, doc_id, text, words, similarity), f"{work}/sketches")
     classes = (
@@ -268,52 +250,28 @@ def near_duplicates(
     single = classed.filter("id = representative AND bands IS NOT NULL")
 
     banded = single.select("id", F.posexplode("bands").alias("band", "key"))
-    crowded = banded.groupBy("band", "key").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    crowded = crowded.filter("pivot < last").drop("last")
-    collisions = materialize(banded.join(crowded, ["band", "key"]), f"{work}/collisions")
-    wanted = materialize(collisions.select("id").distinct(), f"{work}/wanted")
-    signatures = single.join(wanted, "id", "left_semi").select("id", "packed", "bands").dropDuplicates(["id"])
-    signatures = materialize(signatures, f"{work}/signatures")
-    sets = materialize(
-        _sets(docs, doc_id, text, words, wanted).dropDuplicates(["id"]), f"{work}/sets"
+    crowded = banded.groupBy("band", "key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    crowded = crowded.filter("first < last").drop("last")
+    star = banded.join(crowded, ["band", "key"]).filter("id > first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    clusters = connect(materialize(star.distinct(), f"{work}/collisions"), f"{work}/clusters")
+    clusters = clusters.withColumnRenamed("component", "cluster")
+
+    packed = single.select("id", "packed", "n_shingles").dropDuplicates(["id"]).join(clusters, "id")
+    packed = materialize(packed, f"{work}/packed")
+    load = packed.groupBy("cluster").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-
-    packed_a = signatures.select(F.col("id").alias("a"), F.col("packed").alias("packed_a"))
-    packed_b = signatures.select(F.col("id").alias("b"), F.col("packed").alias("packed_b"))
-    star = collisions.filter("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    star = star.join(packed_a, "a").join(packed_b, "b")
-    star = star.filter(estimated_similarity(F.col("packed_a"), F.col("packed_b"), used) >= floor).select("a", "b")
-    links = materialize(_confirm(star, sets, similarity), f"{work}/links-0")
-    components = connect(links, f"{work}/components-0")
-
-    partners, turn = FIRST_PARTNERS, 0
-    while True:
-        turn += 1
-        placed = collisions.drop("pivot").join(components, "id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "id"))
-        open_buckets = placed.groupBy("band", "key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")
-        )
-        open_buckets = open_buckets.filter("low < high").drop("low", "high")
-        members = placed.join(open_buckets, ["band", "key"]).join(signatures, "id")
-        blocks = F.ceil(F.col("members") / BLOCK).cast("long")
-        members = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        cells = F.transform(
-            F.sequence(F.lit(0).cast("long"), blocks - 1),
-            lambda x: F.struct(F.least(x, "block").alias("cell"), F.greatest(x, "block").alias("other")),
-        )
-        members = members.withColumn("pair", F.explode(cells)).select(
-            "key", "pair.cell", "pair.other", "block", "band", "id", "component", "packed", "bands"
-        )
-        members = members.repartition("key", "cell", "other").sortWithinPartitions("key", "cell", "other")
-        pairs = materialize(_likely_pairs(members, partners, floor, used), f"{work}/pairs-{turn}")
-        tested = pairs.groupBy("a", "b").agg(F.max("more").alias("more"))
-        links = materialize(_confirm(tested.select("a", "b"), sets, similarity), f"{work}/links-{turn}")
-        if not links.isEmpty():
-            components = merge(components, links, f"{work}/components-{turn}")
-        if pairs.filter("more").isEmpty():
-            break
-        partners *= 8
+    sets = _sets(docs, doc_id, text, words, packed.select("id")).dropDuplicates(["id"])
+    members = packed.join(load, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    cells = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+        lambda x: F.struct(F.least(x, "block").alias("cell"), F.greatest(x, "block").alias("other")),
+    )
+    members = members.join(sets, "id").withColumn("pair", F.explode(cells))
+    members = members.select("cluster", "pair.cell", "pair.other", "block", "id", "packed", "shingles")
+    members = members.repartition("cluster", "cell", "other").sortWithinPartitions("cluster", "cell", "other", "id")
+    links = materialize(_confirmed_links(members, similarity, used), f"{work}/links")
+    components = connect(links, f"{work}/components")
 
     placed = classed.select("id", "n_shingles", "representative").join(
         components.withColumnRenamed("id", "representative"), "representative", "left"

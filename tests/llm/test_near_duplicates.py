@@ -53,7 +53,7 @@ def test_given_documents_match_all_pairs(spark):
 @pytest.mark.parametrize("block", [4096, 8])
 def test_chained_copies_and_odd_rows(spark, block, monkeypatch):
     # Word chains made up for this test: each text changes one more word of the one before it.
-    monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "BLOCK_ROWS", block)
     words = [f"w{i}" for i in range(200)]
     rows = [(0, None), (1, ""), (2, " \n "), (3, "one two"), (4, "ONE\ttwo"), (5, "one")]
     for i in range(60):
