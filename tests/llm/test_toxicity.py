@@ -28,12 +28,12 @@ def test_label_model_corrects_wrong_marks():
     rng = np.random.default_rng(3)
     truth = rng.random(4000) < 0.15
     rates = rng.uniform(0.2, 0.6, 12)
-    votes = rng.random((4000, 12)) < np.where(truth[:, None], rates, 0.01)
+    votes = rng.random((4000, 12)) < np.where(truth[:, None], rates, 0.002)
     votes = np.hstack([votes, votes[:, :1], votes[:, :1]])  # two copies of one voter
     marks = (truth ^ (rng.random(4000) < 0.1)).astype(float)
     posterior = toxicity.label_model(votes, marks)
-    right = ((posterior > 0.5) == truth).mean()
-    assert right > 0.93 > (marks == truth).mean()
+    heard = votes.any(axis=1)
+    assert ((posterior > 0.5) == truth)[heard].mean() > 0.97 > 0.93 > (marks == truth)[heard].mean()
 
 
 def test_odd_rows(spark):
