@@ -24,7 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.tokens import ByteBpe
@@ -34,6 +34,8 @@ LENGTH = 1024
 END_TOKEN = 2
 #: Pieces up to this share of a sequence are bundled.
 BUNDLED = 1 / 32
+#: New sequences up to this number are drawn exactly.
+EXACT_STARTS = 1000
 #: Rows of one size that one task ranks, about.
 RANKED_ROWS = 1_000_000
 
@@ -113,17 +115,25 @@ def _sweep(state: DataFrame, rows: int) -> DataFrame:
     )
 
 
-def _longest(items: DataFrame, length: int) -> tuple[int, float]:
-    """The size and the share of pieces of exactly that size from which on pieces start new sequences."""
+def _first_of_sequences(items: DataFrame, length: int, turn: int) -> Column:
+    """A condition for the longest ``items``, as many as their tokens need sequences, or a few less.
+
+    Among pieces of the size at the border a seeded hash decides. The counts are per size, so they are few.
+    """
     sizes = sorted(((r["size"], r["n"]) for r in items.groupBy("size").agg(F.count("*").alias("n")).collect()), reverse=True)
     wanted = ceil(sum(size * n for size, n in sizes) / length)
     wanted = max(wanted, sum(n for size, n in sizes if size > length // 2))
+    draw = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 62))
     for size, n in sizes:
         if wanted <= n:
-            spare = 1 / sqrt(n) if size < sizes[0][0] else 0  # rather a few too few, as more can follow
-            return size, wanted / n - spare
+            break
         wanted -= n
-    return 0, 1.0
+    if wanted <= EXACT_STARTS:
+        last = items.filter(F.col("size") == size).select(draw.alias("draw")).orderBy("draw").limit(wanted)
+        border = last.agg(F.max("draw")).first()[0]
+    else:
+        border = int((wanted - 3 * sqrt(wanted)) / n * (1 << 62))
+    return (F.col("size") > size) | ((F.col("size") == size) & (draw <= border))
 
 
 def place(pieces: DataFrame, length: int, work: str) -> DataFrame:
@@ -139,9 +149,7 @@ def place(pieces: DataFrame, length: int, work: str) -> DataFrame:
     left, opening = rows, True
     while left:
         if opening:
-            size, share = _longest(items, length)
-            chance = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-            starts = (F.col("size") > size) | ((F.col("size") == size) & (chance <= share))
+            starts = _first_of_sequences(items, length, turn)
             first = materialize(
                 items.filter(starts).select("id", F.col("id").alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "size"),
                 f"{work}/placed-{turn}-first",
