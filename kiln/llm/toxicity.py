@@ -97,11 +97,11 @@ def label_model(votes: np.ndarray, marks: np.ndarray, turns: int = 50) -> np.nda
 
     Expectation maximization over the hidden class. A voter that does not fire abstains, so silence of
     the many voters of other languages is no evidence. The annotators are one more voter, who never
-    abstains and can err. Correlations that the classes leave unexplained lower a voter's weight.
+    abstains and can err. Voters that the classes leave correlated share their say where they fire together.
     """
     votes = votes.astype(float)
     posterior = np.where(votes.any(axis=1), 0.9, 0.05)
-    weight = np.ones(votes.shape[1])
+    weight = np.ones_like(votes)
     for turn in range(turns):
         toxic = (posterior @ votes + 0.05) / (posterior.sum() + 1)
         clean = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
@@ -110,10 +110,10 @@ def label_model(votes: np.ndarray, marks: np.ndarray, turns: int = 50) -> np.nda
             spread = np.sqrt((left**2).mean(axis=0)) + 1e-9
             related = np.abs(left.T @ left / len(votes) / np.outer(spread, spread))
             np.fill_diagonal(related, 0)
-            weight = 1 / (1 + np.where(related > 0.2, related, 0).sum(axis=0))
+            weight = 1 / (1 + votes @ np.where(related > 0.2, related, 0))
         right = np.clip((posterior @ marks + (1 - posterior) @ (1 - marks)) / len(marks), 0.5, 0.99)
         prior = np.clip(posterior.mean(), 1e-4, 1 - 1e-4)
-        belief = votes @ (weight * np.log(toxic / clean)) + (2 * marks - 1) * np.log(right / (1 - right))
+        belief = (votes * weight) @ np.log(toxic / clean) + (2 * marks - 1) * np.log(right / (1 - right))
         updated = _sigmoid(belief + np.log(prior / (1 - prior)))
         done = np.abs(updated - posterior).max() < 1e-6
         posterior = updated

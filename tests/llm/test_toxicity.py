@@ -27,8 +27,8 @@ def test_held_out_documents(spark, folder):
 def test_label_model_corrects_wrong_marks():
     rng = np.random.default_rng(3)
     truth = rng.random(4000) < 0.15
-    rates = rng.uniform(0.2, 0.6, 12)
-    votes = rng.random((4000, 12)) < np.where(truth[:, None], rates, 0.002)
+    group = rng.integers(0, 3, 4000)[:, None] == np.repeat(np.arange(3), 4)  # each language has its own voters
+    votes = rng.random((4000, 12)) < np.where(truth[:, None] & group, 0.7, 0.0005)
     votes = np.hstack([votes, votes[:, :1], votes[:, :1]])  # two copies of one voter
     marks = (truth ^ (rng.random(4000) < 0.1)).astype(float)
     posterior = toxicity.label_model(votes, marks)
