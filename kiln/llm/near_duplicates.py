@@ -43,6 +43,8 @@ ESTIMATE_MARGIN = 4.5
 #: Documents, and shingles in their sets, that one block of a cluster holds at most, about.
 BLOCK_ROWS = 4096
 BLOCK_SHINGLES = 4_000_000
+#: Ids of candidates (8 bytes each) that are sent to all executors.
+BROADCAST_IDS = 4_000_000
 
 
 def banding(similarity: float) -> tuple[int, int]:
@@ -141,6 +143,8 @@ def _sets(docs: DataFrame, doc_id: str, text: str, words: int, wanted: DataFrame
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found, pa.int64())], names=["id", "shingles"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("binary").alias("body"))
+    if wanted.count() <= BROADCAST_IDS:  # else the texts move to the ids
+        wanted = F.broadcast(wanted)
     return rows.join(wanted, "id", "left_semi").mapInArrow(task, "id long, shingles array<long>")
 
 
