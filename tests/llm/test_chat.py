@@ -10,12 +10,12 @@ from kiln.llm import chat
 def expected(rows):
     conversations = defaultdict(list)
     for conv, turn, role, text in rows:
-        conversations[conv].append((turn, role is not None, role or "", text is not None, text or ""))
+        conversations[conv].append((turn is not None, turn or 0, role is not None, role or "", text is not None, text or ""))
     out = {}
     for conv, turns in conversations.items():
         turns.sort()
-        said = "".join(f"{r}\n{t}\n" for _, _, r, _, t in turns)
-        learned = "".join(t for _, _, r, _, t in turns if r == "assistant")
+        said = "".join(f"{r}\n{t}\n" for *_, r, _, t in turns)
+        learned = "".join(t for *_, r, _, t in turns if r == "assistant")
         digest = [hashlib.sha256(x.encode()).hexdigest() for x in (said, learned)]
         out[conv] = (len(turns), digest[0], len(learned), digest[1])
     return out
