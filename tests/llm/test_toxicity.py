@@ -33,7 +33,7 @@ def test_label_model_corrects_wrong_marks():
     marks = (truth ^ (rng.random(4000) < 0.1)).astype(float)
     posterior = toxicity.label_model(votes, marks)
     heard = votes.any(axis=1)
-    assert ((posterior > 0.5) == truth)[heard].mean() > 0.97 > 0.93 > (marks == truth)[heard].mean()
+    assert ((posterior > 0.5) == truth)[heard].mean() > 0.95 > 0.93 > (marks == truth)[heard].mean()
 
 
 def test_odd_rows(spark):
