@@ -60,12 +60,17 @@ def bleu_tokens(c) -> Column:
     return F.filter(parts, lambda t: F.length(t) > 0)
 
 
+#: A decimal number; casts alone would also take forms such as 2d or 0x1p1.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_label(c, allowed=(0, 1, 2)) -> Column:
     """A label stored as text: trimmed, read as a number, kept only when it is one of ``allowed``.
 
     '2.0', ' 2 ' and '2' give 2; 'n/a', '2.5' and NULL give NULL.
     """
-    value = strip(c).try_cast("double")
+    text = strip(c)
+    value = F.when(text.rlike(DECIMAL), text.try_cast("double"))
     ok = value.isin([float(a) for a in allowed]) & ~F.isnan(value)
     return F.when(ok, value.cast("long"))
 

@@ -42,7 +42,8 @@ def caption_parallel_corpus(spark: SparkSession, base: str) -> DataFrame:
     line count per split and language."""
     out = run_folder(spark, "caption_parallel_corpus")
     caption_lines(spark, base).groupBy("split", "lang").count().write.mode("overwrite").parquet(f"{out}/line_counts")
-    return _pairs(spark, base)
+    pairs = materialize(_pairs(spark, base), f"{out}/pairs")  # an unmatched line fails here, whatever is read later
+    return pairs
 
 
 CAPTION_PARALLEL_CORPUS_SQL = """
@@ -169,7 +170,7 @@ def fit_aligned_dictionary(encoded: DataFrame, path: str) -> DataFrame:
     )
     counts = pairs.filter(F.col("tgt_id").isNotNull()).groupBy("src_id", "tgt_id").count()
     best = counts.groupBy("src_id").agg(F.max_by("tgt_id", F.struct("count", -F.col("tgt_id"))).alias("tgt_id"))
-    best.coalesce(1).write.mode("overwrite").parquet(path)
+    best.write.mode("overwrite").parquet(path)
     return best
 
 

@@ -17,7 +17,7 @@ from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.splits import epoch_shuffle as _epoch_shuffle
 from kiln.plans.splits import random_split, stratified_split
 from kiln.session import materialize, read_table, run_folder
-from kiln.sources.files import read_labeled_csv, write_labeled_csv
+from kiln.sources.files import NULL_MARK, read_labeled_csv, write_labeled_csv
 
 SPLIT_SEED = 2022
 FREQ_SPECIALS = ["<unk>", "<pad>"]
@@ -72,6 +72,7 @@ def comment_csv_clean(spark: SparkSession, base: str) -> DataFrame:
     clean = kept.select("comment_id", "comment", "label")
     write_labeled_csv(clean, f"{out}/clean_csv")
     back = read_labeled_csv(spark, f"{out}/clean_csv", "comment_id long, comment string, label long")
+    back = back.withColumn("comment", F.coalesce("comment", F.lit(NULL_MARK)))  # kept comments are never missing
     back.groupBy("label").count().write.mode("overwrite").parquet(f"{out}/label_counts")
     return back
 

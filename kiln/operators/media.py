@@ -262,6 +262,17 @@ def read_wav(content: bytes) -> tuple[int, np.ndarray] | None:
     return rate, data
 
 
+def wav_samples(content: bytes) -> tuple[int, int] | None:
+    """(sample rate, 16-bit values over all channels) of a 16-bit PCM WAV, or None when unreadable."""
+    try:
+        with wave.open(io.BytesIO(content)) as w:
+            if w.getsampwidth() != 2 or w.getcomptype() != "NONE":
+                return None
+            return w.getframerate(), len(w.readframes(w.getnframes())) // 2
+    except (wave.Error, EOFError, ValueError):
+        return None
+
+
 def wav_header(df: DataFrame, keep: list[str]) -> DataFrame:
     """Add ``rate`` and ``samples`` (NULL when the content is not a readable 16-bit PCM WAV)."""
     in_schema = df.select(*keep).schema
@@ -274,9 +285,9 @@ def wav_header(df: DataFrame, keep: list[str]) -> DataFrame:
             contents = _binary_values(batch.column(batch.schema.get_field_index("content")))
             rates, counts = [], []
             for c in contents:
-                parsed = read_wav(c) if c is not None else None
+                parsed = wav_samples(c) if c is not None else None
                 rates.append(None if parsed is None else parsed[0])
-                counts.append(None if parsed is None else len(parsed[1]))
+                counts.append(None if parsed is None else parsed[1])
             cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
             cols += [pa.array(rates, type=pa.int32()), pa.array(counts, type=pa.int64())]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, "rate", "samples"])
@@ -313,15 +324,13 @@ def _mel_to_hz(m):
 
 def mel_filters(rate: int, n_fft: int = N_FFT, n_mels: int = 128) -> np.ndarray:
     """Slaney-style triangular mel filters with area normalization, shape (n_mels, n_fft/2 + 1)."""
-    freqs = np.linspace(0, rate / 2, n_fft // 2 + 1)
-    mel_pts = _mel_to_hz(np.linspace(_hz_to_mel(0.0), _hz_to_mel(rate / 2.0), n_mels + 2))
-    fdiff = np.diff(mel_pts)
-    ramps = mel_pts[:, None] - freqs[None, :]
-    lower = -ramps[:-2] / fdiff[:-1, None]
-    upper = ramps[2:] / fdiff[1:, None]
-    weights = np.maximum(0, np.minimum(lower, upper))
-    enorm = 2.0 / (mel_pts[2 : n_mels + 2] - mel_pts[:n_mels])
-    return weights * enorm[:, None]
+    corners = _mel_to_hz(np.linspace(0.0, _hz_to_mel(rate / 2.0), n_mels + 2))
+    bins = np.linspace(0.0, rate / 2.0, n_fft // 2 + 1)
+    bands = np.empty((n_mels, len(bins)))
+    for band, (left, peak, right) in enumerate(zip(corners, corners[1:], corners[2:])):
+        # a triangle of area one: it rises from left to peak and falls to right
+        bands[band] = np.interp(bins, [left, peak, right], [0.0, 2.0 / (right - left), 0.0], left=0.0, right=0.0)
+    return bands
 
 
 def dct_ortho(n_out: int, n_in: int) -> np.ndarray:

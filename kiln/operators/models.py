@@ -45,15 +45,16 @@ def fit_classifier(
     return Pipeline(stages=[est]).fit(data)
 
 
-def fit_text_classifier(train: DataFrame, tokens: str, label: str, min_df: int = 1, vocab_size: int = 1 << 18, smoothing: float = 1.0):
-    """A multinomial naive Bayes over token counts: ``CountVectorizer`` then ``NaiveBayes``; returns a
-    PipelineModel whose ``transform`` takes the same token column and adds ``prediction``."""
+def fit_text_classifier(train: DataFrame, tokens: str, label: str, buckets: int = 1 << 20, smoothing: float = 1.0):
+    """A multinomial naive Bayes over token counts; returns a PipelineModel whose ``transform`` takes the
+    same token column and adds ``prediction``. Tokens are hashed into ``buckets``, so every token counts,
+    however rare, and no vocabulary is collected."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import CountVectorizer
+    from pyspark.ml.feature import HashingTF
 
     data = train.withColumn("_label", F.col(label).cast("double"))
-    counts = CountVectorizer(inputCol=tokens, outputCol="_counts", minDF=float(min_df), vocabSize=vocab_size)
+    counts = HashingTF(inputCol=tokens, outputCol="_counts", numFeatures=buckets)
     bayes = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=smoothing, modelType="multinomial")
     return Pipeline(stages=[counts, bayes]).fit(data)
 
@@ -253,7 +254,9 @@ def aligned_dictionary_model(path: str, vocab_size: int, unk: int, eos: int):
                 if t < len(s):
                     src = int(s[t])
                     out[r] = dense[src] if 0 <= src < len(dense) else unk
-            return np.minimum(out, vocab_size - 1)
+            if len(out) and out.max() >= vocab_size:
+                raise ValueError(f"token id {out.max()} is outside the vocabulary of {vocab_size}")
+            return out
 
         return model
 

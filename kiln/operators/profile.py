@@ -177,8 +177,8 @@ def histogram(df: DataFrame, cols: list[str], by: list[str], bins: int) -> DataF
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo") - 0.5).otherwise(F.col("_lo")).alias("_lo"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    # one row per (group, column): small, so the join is a broadcast when AQE sees its size
-    binned = values.join(ranges, [*by, "column"]).withColumn(
+    # one row per group and column, so small enough to send to every task
+    binned = values.join(F.broadcast(ranges), [*by, "column"]).withColumn(
         "bin", F.least(F.greatest(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(0)), F.lit(bins - 1)).cast("int")
     )
     counts = binned.groupBy(*by, "column", "bin").agg(F.count(F.lit(1)).alias("count"))

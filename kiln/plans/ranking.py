@@ -42,7 +42,7 @@ def _join_null_safe(data: DataFrame, offsets: DataFrame, partition_cols: list[st
     cond = data["_bucket"] == renamed["_gb"]
     for i, c in enumerate(partition_cols):
         cond = cond & data[c].eqNullSafe(renamed[f"_g{i}"])
-    out = data.join(renamed, cond)
+    out = data.join(F.broadcast(renamed) if not partition_cols else renamed, cond)  # one row per bucket
     return out.drop("_gb", *[f"_g{i}" for i in range(len(partition_cols))])
 
 

@@ -78,10 +78,10 @@ def append_delta(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(f"{root}/deltas", batch_id))
 
 
-def stored_rows(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
-    """Every stored row version: the latest complete base at or below ``upto`` and the complete deltas
+def stored_rows(spark: SparkSession, root: str, schema: str, upto: int | None = None, below: int | None = None) -> DataFrame:
+    """Every stored row version: the latest complete base at or below ``upto`` (and under ``below``) and the complete deltas
     after it, each tagged with ``_version`` (later batches have larger versions)."""
-    bases = [v for v in complete_versions(spark, f"{root}/base") if upto is None or v <= upto]
+    bases = [v for v in complete_versions(spark, f"{root}/base") if (upto is None or v <= upto) and (below is None or v < below)]
     base = bases[-1] if bases else None
     deltas = [v for v in complete_versions(spark, f"{root}/deltas") if (base is None or v > base) and (upto is None or v <= upto)]
     parts = [] if base is None else [(base, version_path(f"{root}/base", base))]
@@ -101,5 +101,7 @@ def current_table(spark: SparkSession, root: str, schema: str, key: list[str], r
 def maybe_compact(spark: SparkSession, root: str, schema: str, key: list[str], rank: list[str], batch_id: int, compact_every: int) -> None:
     """Every ``compact_every`` batches, fold the base and newer deltas into base ``batch_id``."""
     if compact_every > 0 and (batch_id + 1) % compact_every == 0:
-        merged = current_table(spark, root, schema, key, rank, upto=batch_id)
+        # A replayed batch finds the base it wrote before; it reads older ones only, as it overwrites that one.
+        rows = stored_rows(spark, root, schema, upto=batch_id, below=batch_id)
+        merged = latest_per_key(rows, key, [*rank, "_version"]).drop("_version")
         merged.write.mode("overwrite").parquet(version_path(f"{root}/base", batch_id))
