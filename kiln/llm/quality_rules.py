@@ -134,7 +134,10 @@ def verdict(rules: tuple[Rule, ...] = RULES) -> Column:
 def judge(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with its measures, ``base_failed`` and ``kept`` (neither the base rule nor the table fails)."""
     measured = measure(docs, text).withColumn("base_failed", base_failed())
-    return measured.withColumn("kept", ~F.col("base_failed") & verdict(rules))
+    # The last term is always true. It keeps Spark from pushing a filter on the verdict below the measures,
+    # where every word would be measured again for each of its neighbours.
+    once = F.monotonically_increasing_id() >= 0
+    return measured.withColumn("kept", ~F.col("base_failed") & verdict(rules) & once)
 
 
 def judge_documents(spark: SparkSession, tables: str) -> DataFrame:

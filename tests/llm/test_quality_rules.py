@@ -70,3 +70,10 @@ def test_empty_table_and_plan(spark, tmp_path):
     assert out.count() == 0
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_filter_on_the_verdict_stays_above_the_measures(spark):
+    df = spark.createDataFrame([(1, "the cat sat on the mat")], "doc_id long, text string")
+    plan = judge(df).filter("kept").select("doc_id")._jdf.queryExecution().optimizedPlan().toString()
+    condition = next(line for line in plan.splitlines() if "Filter" in line)
+    assert "xxhash64" not in condition
