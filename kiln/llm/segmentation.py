@@ -3,7 +3,8 @@
 Pieces never run across a word start (a space, written as a low line), so a text's segmentations combine those of
 its words. For a word, a forward pass finds the best score up to every position; these scores are exact
 heuristics for an A-star search backwards from the end, which yields segmentations from best to worst. The best
-``n`` of a text differ from its best one in at most n - 1 words, those that lose least by a second choice.
+``n`` of a text differ from its best one in at most n - 1 words, those that lose least by a second choice. The
+search goes beyond the best path and that loss in these words only.
 
 Characters outside the vocabulary become byte pieces. Equal scores are ordered by place: later words change
 first. Whole texts are segmented; an empty or NULL text has one segmentation without pieces.
@@ -34,56 +35,87 @@ BYTE_PENALTY = 10.0
 
 
 class Lattice(dict):
-    """Word -> its best segmentations as (score, ids), kept for words seen before."""
+    """Word -> (ids of its best segmentation, their score, what the second best loses), kept for words seen before."""
 
     def __init__(self, model: bytes, n: int):
         super().__init__()
         self.n = n
         read = sentencepiece.SentencePieceProcessor(model_proto=model)
         every = range(read.get_piece_size())
-        self.pieces = {read.id_to_piece(i): (read.get_score(i), i) for i in every if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i))}
-        self.bytes = {int(read.id_to_piece(i)[1:-1], 16): i for i in every if read.is_byte(i)}
-        self.beginnings = {p[:k] for p in self.pieces for k in range(1, len(p) + 1)}
+        self.pieces = {read.id_to_piece(i): (read.get_score(i), pack("<I", i)) for i in every if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i))}
+        self.bytes = {int(read.id_to_piece(i)[1:-1], 16): pack("<I", i) for i in every if read.is_byte(i)}
+        #: The pieces, and all other beginnings of pieces with an empty value.
+        self.beginnings = dict.fromkeys((p[:k] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
         self.strings = {i: p.encode() for p, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+        self.strings = {int.from_bytes(i, "little"): p for i, p in self.strings.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that run across a word start")
 
-    def __missing__(self, word: str) -> list[tuple[float, bytes]]:
+    def __missing__(self, word: str) -> tuple[bytes, float, float]:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        self[word] = found = self.search(word)
-        return found
-
-    def search(self, word: str) -> list[tuple[float, bytes]]:
-        """The ``n`` best segmentations of one word: forward scores, then A-star from the end."""
-        size, pieces, beginnings = len(word), self.pieces, self.beginnings
-        forward = [0.0] + [-np.inf] * size
+        edges = self.edges(SPACE + word)
+        at, ids, loss = len(edges) - 1, [], np.inf
+        score = edges[at][0][0]
+        while at:
+            into = edges[at]
+            if len(into) > 1:
+                loss = min(loss, into[0][0] - into[1][0])
+            _, at, _, piece = into[0]
+            ids.append(piece)
+        self[word] = entry = (b"".join(reversed(ids)), score, loss)
+        return entry
+
+    def edges(self, word: str) -> list[list[tuple[float, int, float, bytes]]]:
+        """For every position the pieces that end there: best score up to it by this piece, start, own score and id.
+
+        The best comes first.
+        """
+        look_up, size = self.beginnings.get, len(word)
         into: list[list] = [[] for _ in range(size + 1)]
-        for i in range(size):
-            for j in range(i + 1, size + 1):
-                part = word[i:j]
-                if part not in beginnings:
-                    break
-                if part in pieces:
-                    score, piece = pieces[part]
-                    into[j].append((i, score, (piece,)))
-                    forward[j] = max(forward[j], forward[i] + score)
-            if word[i] not in pieces:
-                spelled = tuple(self.bytes[b] for b in word[i].encode())
+        before = 0.0
+        for i, char in enumerate(word):
+            if i:
+                edges = into[i]
+                if len(edges) > 1:
+                    edges.sort(reverse=True)
+                before = edges[0][0]
+            piece, j = look_up(char), i + 1
+            if not piece:
+                spelled = [self.bytes[b] for b in char.encode()]
                 score = self.byte_score * len(spelled)
-                into[i + 1].append((i, score, spelled))
-                forward[i + 1] = max(forward[i + 1], forward[i] + score)
-        order, found = count(), []
-        queue = [(-forward[size], next(order), size, 0.0, ())]
-        while queue and len(found) < self.n:
-            _, _, at, behind, ids = heapq.heappop(queue)
-            if not at:
-                found.append((behind, pack(f"<{len(ids)}I", *ids)))
-                continue
-            for start, score, piece in into[at]:
-                total = behind + score
-                heapq.heappush(queue, (-(forward[start] + total), next(order), start, total, piece + ids))
+                into[j].append((before + score, i, score, b"".join(spelled)))
+            while piece is not None:
+                if piece:
+                    score, name = piece
+                    into[j].append((before + score, i, score, name))
+                j += 1
+                if j > size:
+                    break
+                piece = look_up(word[i:j])
+        into[size].sort(reverse=True)
+        return into
+
+    def search(self, word: str) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of one word, by A-star from its end.
+
+        The forward scores are exact, so a partial path costs what its best completion costs. A path taken from the
+        queue is therefore followed along its best edges to the start, and only the edges beside it are queued. Each
+        queued path stands for one segmentation, so no more of them are kept than are still wanted.
+        """
+        edges, order, found = self.edges(word), count(), []
+        queue = [(0.0, next(order), len(word), 0.0, b"")]
+        while queue:
+            _, _, at, behind, ids = queue.pop(0)
+            wanted = self.n - len(found) - 1
+            while at:
+                (_, start, score, piece), *others = edges[at]
+                for total, other, own, spelled in others[:wanted]:
+                    queue.append((-(total + behind), next(order), other, behind + own, spelled + ids))
+                at, behind, ids = start, behind + score, piece + ids
+            found.append((behind, ids))
+            queue = heapq.nsmallest(wanted, queue)
         return found
 
     def segment(self, text: str) -> list[tuple[float, bytes]]:
@@ -91,18 +123,17 @@ class Lattice(dict):
         if not text:
             return [(0.0, b"")]
         words = words_of(text)
-        found = [self[w] for w in words]
-        best = [f[0][1] for f in found]
-        score = sum(f[0][0] for f in found)
-        loss = np.fromiter((f[0][0] - f[1][0] if len(f) > 1 else np.inf for f in found), float, len(found))
-        few = min(self.n - 1, len(found))
+        best, scores, losses = zip(*map(self.__getitem__, words), strict=True)
+        best, score, loss = list(best), sum(scores), np.array(losses)
+        few = min(self.n - 1, len(words))
         border = np.partition(loss, few - 1)[few - 1] if few else -np.inf
         open_words = np.flatnonzero((loss <= border) & np.isfinite(loss))
         open_words = sorted(open_words[np.argsort(loss[open_words], kind="stable")][:few].tolist())
+        found = {at: self.search(SPACE + words[at]) for at in open_words}
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in open_words:
             options = enumerate(found[at])
-            mixed = [(lost + found[at][0][0] - s, (*taken, k)) for k, (s, _) in options for lost, taken in choices]
+            mixed = [(lost + scores[at] - s, (*taken, k)) for k, (s, _) in options for lost, taken in choices]
             choices = heapq.nsmallest(self.n, mixed)
         out = []
         for lost, taken in choices:
@@ -118,16 +149,21 @@ class Lattice(dict):
 
 
 def words_of(text: str) -> list[str]:
-    """A text cut before every run of spaces, which are written as low lines; one is put in front."""
-    first, *rest = (SPACE + text.replace(" ", SPACE)).split(SPACE)[1:]
-    words, spaces = [], SPACE
-    for word in [first, *rest]:
-        if word:
-            words.append(spaces + word)
-            spaces = SPACE
+    """A text cut before every run of spaces. The first space of a run is left out, further ones are low lines.
+
+    The text counts as if it began with a space.
+    """
+    parts = text.replace(SPACE, " ").split(" ")
+    if "" not in parts:
+        return parts
+    words, spaces = [], ""
+    for part in parts:
+        if part:
+            words.append(spaces + part)
+            spaces = ""
         else:
             spaces += SPACE
-    return words + [spaces[1:]] if len(spaces) > 1 else words
+    return words + [spaces[1:]] if spaces else words
 
 
 def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id", text: str = "text", ids: bool = True) -> DataFrame:
