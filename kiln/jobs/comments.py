@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.arrays import sequence_lengths
 from kiln.functions.random import seeded_bits
 from kiln.functions.text import parse_label, tokenize
 from kiln.operators import profile
@@ -302,3 +303,15 @@ VOCAB_BY_FREQUENCY_SQL = (
 UNION ALL SELECT '<pad>', 1, NULL
 UNION ALL SELECT token, CAST(row_number() OVER (ORDER BY freq DESC, token COLLATE C) + 1 AS BIGINT), freq FROM c"""
 )
+
+
+def comment_sequence_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """The token length of every kept comment beside the padded length of its batch, as packing needs it to
+    skip the padding. Comments form batches of 8 in comment_id order."""
+    out = run_folder(spark, "comment_sequence_lengths")
+    kept = materialize(kept_comments(spark, base).select("comment_id", tokenize("comment").alias("tokens")), f"{out}/tokens")
+    vocab = materialize(_frequency_vocab(kept), f"{out}/vocab")
+    encoded = txt.token_encode(kept, ["comment_id"], "tokens", vocab, UNK_ID)
+    ranked = rank_by_order(encoded, ["comment_id"], name="_r").withColumn("batch_id", F.floor(F.col("_r") / 8).cast("long"))
+    padded = seq.pad_in_batch(ranked, "token_ids", ["batch_id"], PAD_ID, "padded")
+    return padded.select("comment_id", "batch_id", sequence_lengths("padded", PAD_ID).alias("length"), F.size("padded").alias("padded_length"))

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from kiln.functions.numbers import round2_half_even
 from kiln.operators import features as feat
-from kiln.operators import profile
+from kiln.operators import profile, rows
 from kiln.plans.ranking import rank_by_order
 from kiln.plans.sampling import balanced_resample as _balanced
 from kiln.plans.sampling import bootstrap_sample as _bootstrap
 from kiln.plans.splits import assign_batches as _assign
 from kiln.plans.splits import stratified_split
 from kiln.session import materialize, read_table, run_folder
-from kiln.sources.files import write_report
+from kiln.sources.files import read_csv, write_report
 
 MODEL_COLUMNS = ["treat", "age", "educ", "black", "hisp", "married", "nodegr", "re74", "re75", "re78"]
 FEATURES = ["treat", "age", "educ", "black", "hisp", "married", "nodegr", "re74", "re75"]
@@ -608,3 +608,69 @@ def earnings_synthetic_audit(spark: SparkSession, base: str) -> DataFrame:
     means = compare_means(real, fake).select(F.lit("mean").alias("statistic"), "column", "treat", F.col("real_mean").alias("real"), F.col("fake_mean").alias("synthetic"))
     stds = compare_stds(real, fake).select(F.lit("std").alias("statistic"), "column", "treat", F.col("real_std").alias("real"), F.col("fake_std").alias("synthetic"))
     return means.unionByName(stds)
+
+
+# ---------------------------------------------------------------- loading and selecting
+
+
+def feature_target_table(spark: SparkSession, base: str) -> DataFrame:
+    """One vector of the nine model inputs and the 1978 earnings per stored row, as a model's loader takes
+    them; u74 and u75 are dropped. A missing value is NaN, so a vector always has nine numbers."""
+    table = rows.feature_target_select(earnings(spark, base), "re78", drop=["u74", "u75"], keep=["person_id"])
+    nan = F.lit(float("nan"))
+    return table.select(
+        "person_id",
+        F.transform("features", lambda x: F.coalesce(x, nan)).alias("features"),
+        F.coalesce(F.col("re78").cast("double"), nan).alias("target"),
+    )
+
+
+FEATURE_TARGET_TABLE_SQL = """
+SELECT person_id,
+       list_transform([treat, age, educ, black, hisp, married, nodegr, re74, re75]::DOUBLE[], lambda x: coalesce(x, 'NaN'::DOUBLE)) AS features,
+       coalesce(re78::DOUBLE, 'NaN'::DOUBLE) AS target
+FROM earnings
+"""
+
+
+def earnings_row_lookup(spark: SparkSession, base: str, positions: list[int] | None = None) -> DataFrame:
+    """The rows at the given 0-based ``positions`` in person_id order, one per request, as a loader's indexed
+    access returns them. Without positions: the middle, first, last, middle and second row. A position
+    outside the table fails the job."""
+    table = earnings(spark, base)
+    n = table.count()
+    positions = [n // 2, 0, n - 1, n // 2, 1] if positions is None else positions
+    outside = [p for p in positions if not 0 <= p < n]
+    if outside:
+        raise IndexError(f"earnings_row_lookup: position {outside[0]} is outside the table of {n} rows")
+    requests = spark.createDataFrame(list(enumerate(positions)), "request int, position long")
+    found = rows.row_lookup(table, ["person_id"], requests)
+    return found.join(F.broadcast(requests), "position").select("request", "position", *table.columns)
+
+
+EARNINGS_ROW_LOOKUP_SQL = """
+WITH ranked AS (SELECT row_number() OVER (ORDER BY person_id) - 1 AS position, * FROM earnings),
+size AS (SELECT count(*) AS n FROM earnings),
+wanted AS (SELECT unnest([0, 1, 2, 3, 4]) AS request, unnest([n // 2, 0, n - 1, n // 2, 1]) AS position FROM size)
+SELECT request, ranked.* FROM wanted JOIN ranked USING (position)
+"""
+
+
+def earnings_csv_load(spark: SparkSession, base: str) -> DataFrame:
+    """The survey loaded from headed CSV files with column types inferred from the cells: whole numbers are
+    long, all other columns double, those without any value included. Drops u74 and u75 and shows the
+    first five rows."""
+    path = f"{run_folder(spark, 'earnings_csv_load')}/csv"
+    earnings(spark, base).write.option("header", True).csv(path)
+    loaded = read_csv(spark, path).drop("u74", "u75")
+    wide = {"int": "long", "bigint": "long"}
+    loaded = loaded.select(*[F.col(c).cast(wide.get(kind, "double")).alias(c) for c, kind in loaded.dtypes])
+    rows.preview(loaded, ["person_id"], 5).show()
+    return loaded
+
+
+EARNINGS_CSV_LOAD_SQL = """
+SELECT person_id, treat::BIGINT AS treat, age, educ, black::BIGINT AS black, hisp::BIGINT AS hisp,
+       married::BIGINT AS married, nodegr::BIGINT AS nodegr, re74, re75, re78
+FROM earnings
+"""

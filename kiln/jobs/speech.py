@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.arrays import label_encode
 from kiln.functions.text import dashed_fields
 from kiln.operators import media
+from kiln.operators.rows import label_subset
 from kiln.plans.splits import stratified_split
 from kiln.session import materialize, read_table, run_folder
 
@@ -18,6 +20,7 @@ NAME_PATTERN = r"^(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})\.wav$"
 SEED = 2023
 MAX_FRAMES = 310
 N_MFCC = 10
+SUBSET = ("calm", "happy", "fearful", "disgust")
 
 
 def speech_files(spark: SparkSession, base: str) -> DataFrame:
@@ -155,3 +158,10 @@ def speech_emotion_classifier(spark: SparkSession, base: str) -> DataFrame:
     counts = test.groupBy(F.col("label").alias("true_label"), "predicted").agg(F.count(F.lit(1)).cast("long").alias("count"))
     cm = grid.join(counts, ["true_label", "predicted"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     return cm.crossJoin(acc)
+
+
+def speech_emotion_subset(spark: SparkSession, base: str, emotions: tuple[str, ...] = SUBSET) -> DataFrame:
+    """The usable clips of the chosen ``emotions``, labelled by their place in that list, for a classifier of
+    fewer classes. Names are compared exactly."""
+    clips = label_subset(clip_index(spark, base), "emotion", list(emotions))
+    return clips.select("path", "emotion", label_encode("emotion", list(emotions)).alias("label"))

@@ -103,3 +103,38 @@ BEST_EPOCH_SQL = (
 i AS (SELECT *, coalesce(val_loss < min(val_loss) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS improved FROM c)
 SELECT run_id, epoch, val_loss, improved, epoch = max(CASE WHEN improved THEN epoch END) OVER (PARTITION BY run_id) AS best FROM i"""
 )
+
+
+def training_run_health(spark: SparkSession, base: str) -> DataFrame:
+    """Per run: how far it got, how many entries restarts logged again, and how many current values are
+    missing or diverged (NaN or infinite), with the first diverged epoch. Entries count once however
+    often they arrive; a value that a restart replaced no longer counts as diverged."""
+    entries = train_log(spark, base).dropDuplicates(["entry_id"])
+    steps = entries.groupBy(*STEP_KEY).agg(
+        F.max(F.struct("logged_at", "entry_id", "value")).alias("current"),
+        F.min("logged_at").alias("first"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    value = F.col("current.value")
+    diverged = F.isnan(value) | (F.abs(value) == float("inf"))
+    return steps.groupBy("run_id").agg(
+        F.max("epoch").cast("int").alias("last_epoch"),
+        F.sum("n").alias("entries"),
+        F.sum(F.col("n") - 1).alias("replaced"),
+        F.count_if(value.isNull()).alias("missing"),
+        F.count_if(diverged).alias("diverged"),
+        F.min(F.when(diverged, F.col("epoch"))).cast("int").alias("diverged_epoch"),
+        F.min("first").alias("first_logged"),
+        F.max("current.logged_at").alias("last_logged"),
+    )
+
+
+TRAINING_RUN_HEALTH_SQL = """
+WITH entries AS (SELECT DISTINCT ON (entry_id) * FROM train_log),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id, epoch, step, metric ORDER BY logged_at DESC, entry_id DESC) = 1 AS current,
+                  isnan(value) OR isinf(value) AS broken FROM entries)
+SELECT run_id, max(epoch) AS last_epoch, count(*) AS entries, count_if(NOT current) AS replaced,
+       count_if(current AND value IS NULL) AS missing, count_if(current AND broken) AS diverged,
+       min(epoch) FILTER (current AND broken) AS diverged_epoch, min(logged_at) AS first_logged, max(logged_at) AS last_logged
+FROM ranked GROUP BY run_id
+"""
