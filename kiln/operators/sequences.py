@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.text import pad_to
-from kiln.operators.slices import slices
+from kiln.operators.slices import finder, slices
+from kiln.operators.text import numbered, pad_to
 
 
 def pad_in_batch(df: DataFrame, ids: str, batch_cols: list[str], pad_id: int, out: str) -> DataFrame:
@@ -64,7 +64,7 @@ def add_positions(vectors: Column, d_model: int) -> Column:
     return F.transform(vectors, per_position)
 
 
-EMBEDDING_BROADCAST_ROWS = 2_000_000
+EMBEDDING_BROADCAST_BYTES = 256 << 20
 
 
 def _embed_in_place(df: DataFrame, key: list[str], ids: str, table: DataFrame, pad_id: int | None, dim: int, out: str) -> DataFrame:
@@ -82,11 +82,13 @@ def _embed_in_place(df: DataFrame, key: list[str], ids: str, table: DataFrame, p
 
     def run(batches):
         known, vectors = shared.value
+        find = finder(known)
         for batch in slices(batches, 256):
             col = batch.column(batch.schema.get_field_index(ids))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
             flat = pc.list_flatten(col)
-            rows = pc.index_in(flat, value_set=known)
+            found = find(flat)
+            rows = pa.array(found, mask=found < 0)
             is_pad = pc.equal(flat, pad_id) if pad_id is not None else pa.array(np.zeros(len(flat), dtype=bool))
             missing = pc.and_(pc.is_null(rows), pc.invert(pc.fill_null(is_pad, False)))
             if pc.any(missing).as_py():
@@ -113,22 +115,21 @@ def embedding_lookup(df: DataFrame, key: list[str], ids: str, table: DataFrame,
     one is joined: the padding id, the hottest key by far, is resolved without the join and the rest
     is shuffled by id, then regrouped per row.
     """
-    if table.count() <= EMBEDDING_BROADCAST_ROWS:
+    if table.count() * 8 * (dim + 1) <= EMBEDDING_BROADCAST_BYTES:
         return _embed_in_place(df, key, ids, table, pad_id, dim, out)
-    exploded = df.select(*key, F.posexplode_outer(F.col(ids)).alias("_pos", "_id"))
-    real = exploded.filter(F.col("_pos").isNotNull() & ~F.col("_id").eqNullSafe(F.lit(pad_id)))
+    stored = numbered(df.select(*key, F.col(ids).alias("_ids")))
+    exploded = stored.select("_row", F.posexplode("_ids").alias("_pos", "_id"))
+    real = exploded.filter(~F.col("_id").eqNullSafe(F.lit(pad_id)))
     lookup = table.select(F.col("token_id").alias("_id"), F.col("vector").alias("_v"))
     found = real.join(lookup, "_id", "left").withColumn(
         "_v", F.when(F.col("_v").isNull(), F.raise_error(F.concat(F.lit("embedding_lookup: unknown id "), F.col("_id").cast("string")))).otherwise(F.col("_v"))
     )
     zeros = F.array(*[F.lit(0.0) for _ in range(dim)])
-    padded = exploded.filter(F.col("_pos").isNotNull() & F.col("_id").eqNullSafe(F.lit(pad_id))).withColumn("_v", zeros)
-    empty = exploded.filter(F.col("_pos").isNull()).withColumn("_v", F.lit(None).cast("array<double>"))
-    allrows = found.unionByName(padded).unionByName(empty)
-    grouped = allrows.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", F.col("_v").cast("array<double>").alias("_v"))))).alias("_s")
-    )
-    return grouped.select(*key, F.transform(F.col("_s"), lambda s: s["_v"]).alias(out))
+    padded = exploded.filter(F.col("_id").eqNullSafe(F.lit(pad_id))).withColumn("_v", zeros)
+    vectors = F.struct("_pos", F.col("_v").cast("array<double>").alias("_v"))
+    grouped = found.unionByName(padded).groupBy("_row").agg(F.sort_array(F.collect_list(vectors)).alias("_s"))
+    sequence = F.coalesce(F.col("_s._v"), F.array().cast("array<array<double>>"))
+    return stored.join(grouped, "_row", "left").select(*key, sequence.alias(out))
 
 
 def pack(df: DataFrame, batch: str, key: str, ids: str, value: str = "token_id") -> DataFrame:

@@ -1,8 +1,8 @@
 """Token statistics, vocabularies and id encoding/decoding over a corpus table.
 
 A vocabulary is a DataFrame (token, token_id, freq), never a driver dictionary. Encoding explodes
-tokens with their positions, looks their ids up with a join and regroups per document. The lookup
-side is broadcast only when the vocabulary's row count is under a fixed limit; beyond it the most
+tokens with their positions, looks their ids up with a join and regroups per row. A vocabulary whose
+bytes are under a fixed limit is looked up inside the tasks instead, with the same result; beyond it the most
 frequent tokens (the hot keys of the join) are broadcast and the rest go through a shuffle join, so
 no single task receives every occurrence of a frequent word.
 """
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.plans.ranking import rank_by_order
-from kiln.operators.slices import slices
+from kiln.operators.slices import finder, slices
+from kiln.session import checkpoint_dir
 
-BROADCAST_VOCAB_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 HOT_TOKENS = 20_000
 
 
@@ -62,12 +63,20 @@ def vocab_first_seen(docs: DataFrame, order_col: str, tokens: str, specials: lis
     return _with_specials(ranked, specials)
 
 
+def _fits_in_tasks(vocab: DataFrame) -> bool:
+    size = vocab.agg(F.sum(F.octet_length("token") + 16)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a unique ``_row``, stored so that a task that runs again finds the same numbers."""
+    checkpoint_dir(df.sparkSession)
+    return df.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def _lookup(exploded: DataFrame, vocab: DataFrame, token_col: str, id_col: str) -> DataFrame:
-    """Left-join ids onto exploded tokens, choosing the plan by the vocabulary's size."""
+    """Left-join ids onto exploded tokens: the most frequent tokens by broadcast, the rest by a shuffle."""
     lookup = vocab.select(F.col("token").alias(token_col), F.col("token_id").alias(id_col), "freq")
-    n = vocab.count()
-    if n <= BROADCAST_VOCAB_ROWS:
-        return exploded.join(F.broadcast(lookup.drop("freq")), token_col, "left")
     hot = lookup.filter(F.col("freq").isNotNull()).orderBy(F.col("freq").desc(), F.col(token_col)).limit(HOT_TOKENS)
     marked = exploded.join(F.broadcast(hot.select(token_col, F.col(id_col).alias("_hot"))), token_col, "left")
     hits = marked.filter(F.col("_hot").isNotNull()).withColumnRenamed("_hot", id_col)
@@ -90,13 +99,14 @@ def _encode_in_place(docs: DataFrame, key: list[str], tokens: str, vocab: DataFr
 
     def run(batches):
         words, ids = shared.value
+        find, ids = finder(words), ids.to_numpy(zero_copy_only=False)
         for batch in slices(batches, 1024):
             col = batch.column(batch.schema.get_field_index(tokens))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False).astype(np.int32)
             offsets = np.zeros(len(lengths) + 1, dtype=np.int32)
             np.cumsum(lengths, out=offsets[1:])
-            found = pc.index_in(pc.list_flatten(col), value_set=words)
-            coded = pc.fill_null(pc.take(ids, found), pa.scalar(unk_id, pa.int64())).cast(pa.int64())
+            found = find(pc.list_flatten(col))
+            coded = pa.array(np.where(found < 0, unk_id, ids[found]) if len(ids) else np.full(len(found), unk_id), pa.int64())
             encoded = pa.ListArray.from_arrays(pa.array(offsets), coded)
             cols = [batch.column(batch.schema.get_field_index(c)) for c in keep] + [encoded]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, out])
@@ -114,17 +124,14 @@ def token_encode(
     frequent tokens broadcast and the rest shuffled.
     """
     carry = list(carry)
-    if vocab.count() <= BROADCAST_VOCAB_ROWS:
+    if _fits_in_tasks(vocab):
         return _encode_in_place(docs, key, tokens, vocab, unk_id, out, carry)
-    exploded = docs.select(*key, *carry, F.posexplode_outer(F.col(tokens)).alias("_pos", "_tok"))
-    ided = _lookup(exploded, vocab, "_tok", "_id").withColumn(
-        "_id", F.when(F.col("_pos").isNotNull(), F.coalesce(F.col("_id"), F.lit(unk_id).cast("long")))
-    )
-    grouped = ided.groupBy(*key).agg(
-        *[F.first(c).alias(c) for c in carry],
-        F.sort_array(F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_id")))).alias("_s"),
-    )
-    return grouped.select(*key, *carry, F.transform(F.col("_s"), lambda s: s["_id"]).alias(out))
+    rows = numbered(docs.select(*key, *carry, F.col(tokens).alias("_tokens")))
+    exploded = rows.select("_row", F.posexplode("_tokens").alias("_pos", "_tok"))
+    ided = _lookup(exploded, vocab, "_tok", "_id").withColumn("_id", F.coalesce("_id", F.lit(unk_id).cast("long")))
+    grouped = ided.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_id"))).alias("_s"))
+    found = F.coalesce(F.col("_s._id"), F.array().cast("array<long>"))
+    return rows.join(grouped, "_row", "left").select(*key, *carry, found.alias(out))
 
 
 def _decode_in_place(df: DataFrame, key: list[str], ids: str, vocab: DataFrame, drop_tokens: list[str], unk: str, out: str) -> DataFrame:
@@ -141,11 +148,13 @@ def _decode_in_place(df: DataFrame, key: list[str], ids: str, vocab: DataFrame,
 
     def run(batches):
         known, words = shared.value
+        find = finder(known)
         for batch in slices(batches, 1024):
             col = batch.column(batch.schema.get_field_index(ids))
             lengths = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
             flat = pc.list_flatten(col)
-            toks = pc.fill_null(pc.take(words, pc.index_in(flat, value_set=known)), unk)
+            found = find(flat)
+            toks = pc.fill_null(pc.take(words, pa.array(found, mask=found < 0)), unk)
             keep = pc.invert(pc.is_in(toks, value_set=dropped)) if len(dropped) else pa.array(np.ones(len(toks), dtype=bool))
             owner = np.repeat(np.arange(len(lengths)), lengths)
             kept_owner = owner[keep.to_numpy(zero_copy_only=False)]
@@ -166,18 +175,16 @@ def token_decode(df: DataFrame, key: list[str], ids: str, vocab: DataFrame, drop
 
     A vocabulary within the broadcast bound is applied inside each task; a larger one is joined.
     """
-    if vocab.count() <= BROADCAST_VOCAB_ROWS:
+    if _fits_in_tasks(vocab):
         return _decode_in_place(df, key, ids, vocab, list(drop_tokens), unk, out)
-    exploded = df.select(*key, F.posexplode_outer(F.col(ids)).alias("_pos", "_id"))
+    rows = numbered(df.select(*key, F.col(ids).alias("_ids")))
+    exploded = rows.select("_row", F.posexplode("_ids").alias("_pos", "_id"))
     lookup = vocab.select(F.col("token_id").alias("_id"), F.col("token").alias("_tok"))
-    joined = exploded.join(lookup, "_id", "left")
-    joined = joined.withColumn("_tok", F.when(F.col("_pos").isNotNull(), F.coalesce(F.col("_tok"), F.lit(unk))))
-    if drop_tokens:
-        joined = joined.withColumn("_tok", F.when(~F.col("_tok").isin(list(drop_tokens)), F.col("_tok")))
-    grouped = joined.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))).alias("_s")
-    )
-    return grouped.select(*key, F.array_join(F.transform(F.col("_s"), lambda s: s["_tok"]), " ").alias(out))
+    joined = exploded.join(lookup, "_id", "left").withColumn("_tok", F.coalesce("_tok", F.lit(unk)))
+    joined = joined.filter(~F.col("_tok").isin(list(drop_tokens)))
+    grouped = joined.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_s"))
+    text = F.coalesce(F.array_join("_s._tok", " "), F.lit(""))
+    return rows.join(grouped, "_row", "left").select(*key, text.alias(out))
 
 
 def pad_to(ids: Column, length: Column, pad_id: int) -> Column:

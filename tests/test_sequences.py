@@ -87,6 +87,6 @@ def test_embedding_join_plan_agrees(spark, monkeypatch):
     table = spark.createDataFrame([(i, [float(i), -float(i)]) for i in range(1, 6)], "token_id long, vector array<double>")
     df = spark.createDataFrame([(1, [2, 0, 5]), (2, []), (3, None)], "k long, ids array<long>")
     in_place = {r["k"]: r["v"] for r in embedding_lookup(df, ["k"], "ids", table, 0, 2, "v").collect()}
-    monkeypatch.setattr(seq_ops, "EMBEDDING_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(seq_ops, "EMBEDDING_BROADCAST_BYTES", 1)
     joined = {r["k"]: r["v"] for r in embedding_lookup(df, ["k"], "ids", table, 0, 2, "v").collect()}
     assert in_place == joined == {1: [[2.0, -2.0], [0.0, 0.0], [5.0, -5.0]], 2: [], 3: []}

@@ -61,7 +61,7 @@ def test_join_plan_for_large_vocabularies_agrees(spark, docs, monkeypatch):
 
     vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
     in_place = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
-    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    monkeypatch.setattr(text_ops, "BROADCAST_BYTES", 2)
     monkeypatch.setattr(text_ops, "HOT_TOKENS", 1)
     joined = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
     assert joined == in_place == {1: [2, 3, 2, 4], 2: [3, 2], 3: [], 4: [5, 0], 5: []}
@@ -73,7 +73,7 @@ def test_decode_plans_agree(spark, docs, monkeypatch):
     vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
     ids = spark.createDataFrame([(1, [2, 1, 3, 99]), (2, []), (3, None), (4, [1, 1])], "k long, ids array<long>")
     in_place = {r["k"]: r["text"] for r in token_decode(ids, ["k"], "ids", vocab, drop_tokens=["<pad>"]).collect()}
-    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    monkeypatch.setattr(text_ops, "BROADCAST_BYTES", 2)
     joined = {r["k"]: r["text"] for r in token_decode(ids, ["k"], "ids", vocab, drop_tokens=["<pad>"]).collect()}
     assert in_place == joined == {1: "b a <unk>", 2: "", 3: "", 4: ""}
 
@@ -86,8 +86,25 @@ def test_encode_many_rows_across_slices(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc long, tokens array<string>").coalesce(1)
     vocab = vocab_by_frequency(token_counts(docs, ["doc"], "tokens"), ["<unk>", "<pad>"])
     in_place = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
-    monkeypatch.setattr(text_ops, "BROADCAST_VOCAB_ROWS", 2)
+    monkeypatch.setattr(text_ops, "BROADCAST_BYTES", 2)
     joined = {r["doc"]: r["token_ids"] for r in token_encode(docs, ["doc"], "tokens", vocab, unk_id=0).collect()}
     assert len(in_place) == 3000 and in_place == joined
     ids = {r["token"]: r["token_id"] for r in vocab.collect()}
     assert all(in_place[i] == [ids[t] for t in toks] for i, toks in rows)
+
+
+def test_repeated_keys_give_the_same_rows_at_every_size(spark, monkeypatch):
+    import kiln.operators.text as text_ops
+
+    docs = spark.createDataFrame([(1, ["a", "b"]), (1, ["b"]), (1, ["b"]), (2, []), (3, None), (4, ["new", None])], "k int, t array<string>")
+    vocab = spark.createDataFrame([("a", 2, 1), ("b", 3, 3)], "token string, token_id long, freq long")
+
+    def both():
+        coded = text_ops.token_encode(docs, ["k"], "t", vocab, 0)
+        texts = text_ops.token_decode(coded, ["k"], "token_ids", vocab, ["a"])
+        return sorted(map(tuple, coded.collect())), sorted(map(tuple, texts.collect()))
+
+    small = both()
+    monkeypatch.setattr(text_ops, "BROADCAST_BYTES", 2)
+    assert both() == small
+    assert small[0] == [(1, [2, 3]), (1, [3]), (1, [3]), (2, []), (3, []), (4, [0, 0])]
