@@ -7,11 +7,14 @@ unpivoting one aggregated row, so there is one pass over the data whatever the c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.plans.ranking import rank_by_order
+from kiln.plans.ranking import running_sum
 
 FLOATING = (T.FloatType, T.DoubleType)
 
@@ -65,60 +68,32 @@ def group_nonnull_counts(df: DataFrame, by: str) -> DataFrame:
 
 
 def exact_quantiles(values: DataFrame, group: list[str], value: str, qs: list[float]) -> DataFrame:
-    """Exact quantiles with linear interpolation at position q*(count-1), per group.
+    """Exact quantiles with linear interpolation at position q*(count-1), for a small number of groups.
 
-    Values are ranked by a distributed range sort; only the two order statistics around each
-    position are kept, so no task ever holds a whole group.
+    Equal values are counted first, so a value that fills half a column is one row. Running counts over a
+    distributed range sort of the distinct values then tell which value stands at a position.
     """
-    ranked = rank_by_order(values.select(*group, value), [value], group, name="_pos")
-    sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    targets = sizes.select(
-        *group,
-        "_n",
-        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("_q"),
-    ).withColumn("_at", F.col("_q") * (F.col("_n") - 1))
-    targets = targets.withColumn("_lo", F.floor("_at").cast("long")).withColumn("_hi", F.ceil("_at").cast("long"))
-    wanted = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    picked = _semi(ranked, wanted, group)
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed(value, "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed(value, "_vhi")
-    res = _join_ns(_join_ns(targets, lo, group, ["_lo"]), hi, group, ["_hi"])
-    res = res.withColumn("_val", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_at") - F.col("_lo")))
-    return res.select(*group, "_q", "_val")
-
-
-def _semi(left: DataFrame, right: DataFrame, group: list[str]) -> DataFrame:
-    r = right
-    for i, g in enumerate(group):
-        r = r.withColumnRenamed(g, f"_k{i}")
-    r = r.withColumnRenamed("_pos", "_kp")
-    cond = left["_pos"] == r["_kp"]
-    for i, g in enumerate(group):
-        cond = cond & left[g].eqNullSafe(r[f"_k{i}"])
-    return left.join(r, cond, "left_semi")
-
-
-def _join_ns(left: DataFrame, right: DataFrame, group: list[str], extra: list[str]) -> DataFrame:
-    r = right
-    for i, g in enumerate(group):
-        r = r.withColumnRenamed(g, f"_j{i}")
-    for i, e in enumerate(extra):
-        r = r.withColumnRenamed(e, f"_je{i}")
-    cond = None
-    for i, g in enumerate(group):
-        c = left[g].eqNullSafe(r[f"_j{i}"])
-        cond = c if cond is None else cond & c
-    for i, e in enumerate(extra):
-        c = left[e] == r[f"_je{i}"]
-        cond = c if cond is None else cond & c
-    out = left.join(r, cond, "left")
-    return out.drop(*[f"_j{i}" for i in range(len(group))], *[f"_je{i}" for i in range(len(extra))])
+    counts = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    placed = running_sum(counts, [value], "_n", group, name="_before")
+    keys = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group)]
+    sizes = placed.groupBy(*keys).agg(F.sum("_n").alias("_size"))
+    targets = sizes.withColumn("_q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn("_at", F.col("_q") * (F.col("_size") - 1))
+
+    def holds(position: Column) -> Column:
+        return (F.col("_before") <= position) & (position < F.col("_before") + F.col("_n"))
+
+    low, high = holds(F.floor("_at")), holds(F.ceil("_at"))
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    near = placed.join(F.broadcast(targets), reduce(and_, same, low | high))  # one row per group and quantile
+    ends = near.groupBy(*group, "_q", "_at").agg(F.max(F.when(low, F.col(value))).alias("_low"), F.max(F.when(high, F.col(value))).alias("_high"))
+    between = F.col("_low") + (F.col("_high") - F.col("_low")) * (F.col("_at") - F.floor("_at"))
+    return ends.select(*group, "_q", between.alias("_val"))
 
 
 def describe(df: DataFrame, cols: list[str], exact: bool = True, rel_error: float = 0.001) -> DataFrame:
     """Per column: count, mean, sample std, min, interpolated quartiles and max over present values.
 
-    Exact quartiles rank every value with a distributed range sort. With ``exact=False`` they come
+    Exact quartiles sort the distinct values across the cluster. With ``exact=False`` they come
     from a mergeable sketch within ``rel_error`` of the rank instead: one aggregate pass, no sort.
     """
     values = long_values(df, cols)

@@ -101,3 +101,17 @@ def rank_by_order(
         name, (F.col("_offset") + F.col("_local") - F.col("_first")).cast("long")
     )
     return out.drop("_bucket", "_local", "_first", "_offset")
+
+
+def running_sum(df: DataFrame, order_cols: list[str], amount: str, partition_cols: list[str] | tuple = (), name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows that stand before this one in ``order_cols`` order
+    within its ``partition_cols`` group. Rows must differ in these columns."""
+    partition_cols = list(partition_cols)
+    checkpoint_dir(df.sparkSession)
+    nb = _bucket_count(df, per_partition=1, low=8)
+    ranged = df.repartitionByRange(nb, *partition_cols, *order_cols).withColumn("_bucket", F.spark_partition_id()).checkpoint(eager=True)
+    stats = ranged.groupBy(*partition_cols, "_bucket").agg(F.sum(amount).alias("_n"))
+    offsets = _offsets(stats, partition_cols, "_bucket").select(*partition_cols, "_bucket", "_offset")
+    earlier = Window.partitionBy(*partition_cols, "_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    out = _join_null_safe(ranged, offsets, partition_cols).withColumn(name, F.col("_offset") + F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
+    return out.drop("_bucket", "_offset")

@@ -11,6 +11,7 @@ from kiln.operators.profile import (
     bincount,
     category_levels,
     describe,
+    exact_quantiles,
     group_nonnull_counts,
     histogram,
     null_counts,
@@ -105,3 +106,10 @@ def test_describe_with_a_sketch_stays_close(spark, table):
             assert approx[col][name] in values
             spread = abs(values.index(approx[col][name]) - {"q25": 0.25, "q50": 0.5, "q75": 0.75}[name] * (len(values) - 1))
             assert spread <= 0.01 * len(values) + 1
+
+
+def test_exact_quantiles_with_many_equal_values(spark):
+    groups = {"flag": [0.0] * 700 + [1.0] * 300, "one": [5.0], "mixed": [float(i % 7) for i in range(50)], None: [2.0, 1.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    found = {(r.g, r._q): r._val for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.7, 1.0]).collect()}
+    assert found == pytest.approx({(g, q): float(np.quantile(vs, q)) for g, vs in groups.items() for q in (0.0, 0.25, 0.7, 1.0)})
