@@ -5,7 +5,7 @@ greedy generation with a supplied model, and corpus BLEU reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.random import seeded_bits
@@ -15,6 +15,7 @@ from kiln.operators import sequences as seq
 from kiln.operators import text as txt
 from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.session import materialize, read_table, run_folder
+from kiln.sources.files import file_paths, relative_path, text_lines
 
 SPECIALS = ["<pad>", "<sos>", "<eos>", "<unk>"]
 PAD, SOS, EOS, UNK = 0, 1, 2, 3
@@ -55,6 +56,59 @@ FROM (SELECT * FROM l WHERE lang = 'en') e FULL JOIN (SELECT * FROM l WHERE lang
 """
 
 
+# ---------------------------------------------------------------- caption text files
+
+FILE_LANGUAGES = ("en", "de", "fr")
+
+
+def caption_file_lines(spark: SparkSession, root: str, numbered: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The caption files ``<root>/<split>/<doc>.<lang>`` (split, doc, lang) and their stripped lines.
+
+    The files of a document hold the same sentences line by line, so unequal line counts raise an error
+    before any row is returned.
+    """
+
+    def named(df: DataFrame, path: str) -> DataFrame:
+        place, pattern = relative_path(path, root), r"^([^/]*)/(.*)\.([^./]*)$"
+        parts = [F.regexp_extract(place, pattern, i + 1).alias(c) for i, c in enumerate(key)]
+        return df.select(*parts, *[c for c in df.columns if c in ("line_no", "text")]).filter(F.col("lang").isin(*FILE_LANGUAGES))
+
+    key = ["split", "doc", "lang"]
+    files = named(file_paths(spark, root), "path")
+    lines = named(text_lines(spark, root, numbered), "file").withColumn("text", strip("text"))
+    counts = files.join(lines.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), key, "left").fillna(0, ["n"])
+    uneven = counts.groupBy("split", "doc").agg(F.min("n").alias("low"), F.max("n").alias("high")).filter("low < high").first()
+    if uneven:
+        raise ValueError(f"the files of {uneven.split}/{uneven.doc} have between {uneven.low} and {uneven.high} lines")
+    return files, lines
+
+
+def caption_line_files(spark: SparkSession, root: str) -> DataFrame:
+    """Caption text files aligned line by line: one row per line of a document with that line in each
+    language, '' when blank and NULL when the document has no file in the language."""
+    _, lines = caption_file_lines(spark, root)
+    texts = [F.max(F.when(F.col("lang") == lang, F.col("text"))).alias(lang) for lang in FILE_LANGUAGES]
+    return lines.groupBy("split", "doc", "line_no").agg(*texts)
+
+
+def caption_unknown_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many English and German caption tokens of each split the training lines of that language do not
+    hold, which tells how much a translator with that vocabulary must guess. Tokens are counted before
+    they are compared, so a frequent token is one row per split."""
+    files, lines = caption_file_lines(spark, root, numbered=False)
+    files, lines = (df.filter(F.col("lang").isin("en", "de")) for df in (files, lines))
+    tokens = lines.select("split", "lang", F.explode(tokenize("text")).alias("token"))
+    counts = tokens.groupBy("lang", "token", "split").agg(F.count(F.lit(1)).alias("n"))
+    trained = F.max(F.col("split") == "train").over(Window.partitionBy("lang", "token"))
+    totals = counts.withColumn("new", ~trained).groupBy("split", "lang").agg(
+        F.sum("n").alias("tokens"), F.sum(F.when(F.col("new"), F.col("n"))).alias("unknown"), F.count_if("new").alias("unknown_words")
+    )
+    numbers = ["tokens", "unknown", "unknown_words"]
+    listed = files.select("split", "lang").distinct().join(totals, ["split", "lang"], "left").fillna(0, numbers)
+    share = F.when(F.col("tokens") > 0, F.col("unknown") / F.col("tokens"))
+    return listed.select("split", "lang", *numbers, share.alias("unknown_share"))
+
+
 def vocabularies(pairs: DataFrame, min_freq: int = 1) -> tuple[DataFrame, DataFrame]:
     """First-seen source and target vocabularies fitted on the training pairs; every token seen at
     least ``min_freq`` times gets an id."""
@@ -170,8 +224,7 @@ def fit_aligned_dictionary(encoded: DataFrame, path: str) -> DataFrame:
     )
     counts = pairs.filter(F.col("tgt_id").isNotNull()).groupBy("src_id", "tgt_id").count()
     best = counts.groupBy("src_id").agg(F.max_by("tgt_id", F.struct("count", -F.col("tgt_id"))).alias("tgt_id"))
-    best.write.mode("overwrite").parquet(path)
-    return best
+    return materialize(best, path)
 
 
 def _generated(spark: SparkSession, base: str, split: str = "test") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -180,9 +233,9 @@ def _generated(spark: SparkSession, base: str, split: str = "test") -> tuple[Dat
     out = run_folder(spark, "caption_generation")
     data, _, tgt_vocab = translation_batches(spark, base, out)
     encoded = spark.read.parquet(f"{out}/encoded")
-    fit_aligned_dictionary(encoded, f"{out}/dictionary")
+    dictionary = fit_aligned_dictionary(encoded, f"{out}/dictionary")
     vocab_size = int(tgt_vocab.agg(F.max("token_id")).first()[0]) + 1
-    factory = aligned_dictionary_model(f"{out}/dictionary", vocab_size, UNK, EOS)
+    factory = aligned_dictionary_model(dictionary, vocab_size, UNK, EOS)
     rows = encoded.filter(F.col("split") == split).join(data.select("split", "line_no"), ["split", "line_no"], "left_semi")
     gen = greedy_generate(rows, ["split", "line_no"], "src_raw", factory, SOS, EOS, 70)
     return gen, data, tgt_vocab

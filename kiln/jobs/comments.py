@@ -18,7 +18,7 @@ from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.splits import epoch_shuffle as _epoch_shuffle
 from kiln.plans.splits import random_split, stratified_split
 from kiln.session import materialize, read_table, run_folder
-from kiln.sources.files import NULL_MARK, read_labeled_csv, write_labeled_csv
+from kiln.sources.files import NULL_MARK, csv_records, read_labeled_csv, relative_path, write_labeled_csv
 
 SPLIT_SEED = 2022
 FREQ_SPECIALS = ["<unk>", "<pad>"]
@@ -315,3 +315,19 @@ def comment_sequence_lengths(spark: SparkSession, base: str) -> DataFrame:
     ranked = rank_by_order(encoded, ["comment_id"], name="_r").withColumn("batch_id", F.floor(F.col("_r") / 8).cast("long"))
     padded = seq.pad_in_batch(ranked, "token_ids", ["batch_id"], PAD_ID, "padded")
     return padded.select("comment_id", "batch_id", sequence_lengths("padded", PAD_ID).alias("length"), F.size("padded").alias("padded_length"))
+
+
+def labelled_comment_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the headed comment exports under ``root``: the first field is the text, the second the
+    label, further ones are ignored. A record too short for both is kept apart in ``rejected`` with the
+    fields it has, so nobody has to search the files for it."""
+    records = csv_records(spark, root).withColumn("field_count", F.size("fields"))
+    enough = F.col("field_count") >= 2
+    return records.select(
+        relative_path("path", root).alias("path"),
+        "row_index",
+        "field_count",
+        F.when(enough, F.get("fields", F.lit(0))).alias("text"),
+        F.when(enough, F.get("fields", F.lit(1))).alias("label"),
+        F.when(~enough, F.col("fields")).alias("rejected"),
+    )

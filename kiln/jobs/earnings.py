@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.numbers import round2_half_even
+from kiln.functions.random import seeded_bits
 from kiln.operators import features as feat
 from kiln.operators import profile, rows
-from kiln.plans.ranking import rank_by_order
+from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.sampling import balanced_resample as _balanced
 from kiln.plans.sampling import bootstrap_sample as _bootstrap
 from kiln.plans.splits import assign_batches as _assign
@@ -334,14 +335,33 @@ def complete_rows(spark: SparkSession, base: str) -> DataFrame:
 def tabular_encode(spark: SparkSession, base: str) -> DataFrame:
     """Generator input per earnings row: x = scaled continuous values then one-hot blocks of the
     categorical columns; context = scaled treatment. Fitted means, deviations and levels are written."""
-    rows = complete_rows(spark, base)
+    return _encode(complete_rows(spark, base), ["person_id"], run_folder(spark, "tabular_encode"))
+
+
+def _encode(rows: DataFrame, keep: list[str], out: str) -> DataFrame:
+    """Generator input of ``rows`` by means, deviations and levels fitted on them and written under ``out``."""
     stats, levels = feat.fit_tabular(rows, ROLES)
-    out = run_folder(spark, "tabular_encode")
-    stats.write.mode("overwrite").parquet(f"{out}/scaler")
-    spark.createDataFrame([(c, int(v), i) for c in CATEGORICAL for i, v in enumerate(levels[c])], "column string, level int, level_index int").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/levels")
-    return feat.tabular_encode(rows, ROLES, stats, levels, ["person_id"])
+    stats = materialize(stats, f"{out}/scaler")
+    listed = [(c, int(v), i) for c in CATEGORICAL for i, v in enumerate(levels[c])]
+    rows.sparkSession.createDataFrame(listed, "column string, level int, level_index int").write.mode("overwrite").parquet(f"{out}/levels")
+    return feat.tabular_encode(rows, ROLES, stats, levels, keep)
+
+
+def generator_training_batches(spark: SparkSession, base: str, test_rows: int = 200, batch_rows: int = 32, seed: int = 3) -> DataFrame:
+    """Training input of a conditional table generator: twice as many draws as complete earnings rows, treated
+    and control rows equally likely, encoded by statistics of the draws. ``test_rows`` random draws are held
+    out; each part is cut into random batches. Writes the rows set aside for a missing value and the fitted
+    means, deviations and levels."""
+    out = run_folder(spark, "generator_training_batches")
+    complete = complete_rows(spark, base).drop("u74", "u75")
+    earnings(spark, base).join(complete.select("person_id").distinct(), "person_id", "left_anti").write.mode("overwrite").parquet(f"{out}/incomplete")
+    draws = materialize(_balanced(complete, ["person_id"], "treat", 2 * complete.count(), seed), f"{out}/draws")
+    encoded = _encode(draws, ["draw_no", "person_id"], out)
+    placed = rank_by_hash(encoded, seeded_bits(seed, "generator_batches", "draw_no"), ["draw_no"], name="place")
+    held_out = F.col("place") < test_rows
+    batch = F.floor(F.when(held_out, F.col("place")).otherwise(F.col("place") - test_rows) / batch_rows).cast("long")
+    part = F.when(held_out, F.lit("test")).otherwise(F.lit("train"))
+    return placed.select("draw_no", "person_id", part.alias("part"), batch.alias("batch_id"), "x", "context")
 
 
 def decode_generated(encoded: DataFrame, stats: DataFrame, levels: dict, seed: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from kiln.operators import media
 from kiln.operators.rows import label_subset
 from kiln.plans.splits import stratified_split
 from kiln.session import materialize, read_table, run_folder
+from kiln.sources.files import binary_files, file_paths, relative_path
 
 FIELDS = ["modality", "channel", "emotion_code", "intensity", "statement", "repetition", "actor"]
 NAME_PATTERN = r"^(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})-(\d{2})\.wav$"
@@ -75,6 +76,21 @@ def speech_clip_index(spark: SparkSession, base: str) -> DataFrame:
     return materialize(clip_index(spark, base, out), f"{out}/index")
 
 
+def speech_folder_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The usable clips of a folder tree with their path below ``root``, time of change, size and bytes. A
+    clip is usable when it is a readable 16-bit PCM '.wav' file, whatever its name says. Every file is read
+    once; the rejected ones are written with their reason."""
+    out = run_folder(spark, "speech_folder_scan")
+    files = binary_files(spark, root).withColumn("path", relative_path("path", root))
+    reason = F.when(~F.col("path").endswith(".wav"), F.lit("not_wav")).when(F.col("rate").isNull(), F.lit("unreadable"))
+    scanned = materialize(media.wav_header(files, files.columns).withColumn("reason", reason), f"{out}/scanned")
+    listed = file_paths(spark, root).select(relative_path("path", root).alias("path"))
+    judged = listed.join(scanned.select("path", "reason"), "path", "left_anti").withColumn("reason", F.lit("empty"))
+    judged = judged.unionByName(scanned.filter("reason IS NOT NULL").select("path", "reason"))
+    judged.write.mode("overwrite").parquet(f"{out}/rejected")
+    return scanned.filter("reason IS NULL").select(*files.columns)
+
+
 def _split(clips: DataFrame) -> DataFrame:
     return stratified_split(clips, ["path"], "label", 0.2, SEED)
 

@@ -66,9 +66,9 @@ def decode_fixed_bytes(df: DataFrame, keep: list[str], col: str, width: int, out
     return df.select(*keep, col).mapInArrow(run, schema)
 
 
-def bgr_to_rgb(df: DataFrame, keep: list[str]) -> DataFrame:
-    """Swap the first and third channel of every pixel of images with 3 or 4 channels (the JVM image
-    reader stores BGR(A)); other images pass unchanged. One NumPy pass per image."""
+def rgb_pixels(df: DataFrame, keep: list[str]) -> DataFrame:
+    """Three bytes a pixel, red, green and blue, from images as the JVM image reader stores them: gray values
+    are repeated, BGR is turned round and an alpha channel is dropped. One NumPy pass per image."""
     in_schema = df.select(*keep).schema
     schema = T.StructType([*in_schema.fields, T.StructField("pixels", T.BinaryType())])
 
@@ -80,12 +80,8 @@ def bgr_to_rgb(df: DataFrame, keep: list[str]) -> DataFrame:
             channels = batch.column(g("channels")).to_pylist()
             out = []
             for raw, c in zip(_binary_values(batch.column(g("pixels"))), channels):
-                if raw is None or c not in (3, 4):
-                    out.append(raw)
-                    continue
-                px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, c).copy()
-                px[:, [0, 2]] = px[:, [2, 0]]
-                out.append(px.tobytes())
+                px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, c)
+                out.append((np.repeat(px, 3, axis=1) if c == 1 else px[:, 2::-1]).tobytes())
             cols = [batch.column(g(c)) for c in keep] + [pa.array(out, type=pa.binary())]
             yield pa.RecordBatch.from_arrays(cols, names=[*keep, "pixels"])
 

@@ -232,19 +232,22 @@ def greedy_generate(
     return df.select(*keep, src).mapInArrow(run, schema)
 
 
-def aligned_dictionary_model(path: str, vocab_size: int, unk: int, eos: int):
-    """Factory of a position-aligned next-token model stored as Parquet (src_id, tgt_id): the token
-    after a prefix of length t is the dictionary translation of source token t, and the end marker
-    once the source is used up. The table is read on the executor, once per task."""
+def aligned_dictionary_model(dictionary: DataFrame, vocab_size: int, unk: int, eos: int, max_bytes: int = 1 << 28):
+    """Factory of a position-aligned next-token model from a table (src_id, tgt_id): the token after a
+    prefix of length t is the dictionary translation of source token t, and the end marker once the
+    source is used up. Every executor gets the table once, as 8 bytes per source id; a table of more than
+    ``max_bytes`` is refused."""
+    top = dictionary.agg(F.max("src_id")).first()[0]
+    size = 1 if top is None else top + 1
+    if 8 * size > max_bytes:
+        raise ValueError(f"a dictionary over {size} source ids takes more than {max_bytes} bytes on every executor")
+    table = dictionary.select("src_id", "tgt_id").toArrow()
+    translations = np.full(size, unk, dtype=np.int64)
+    translations[table.column("src_id").to_numpy()] = table.column("tgt_id").to_numpy()
+    shared = dictionary.sparkSession.sparkContext.broadcast(translations)
 
     def factory():
-        import pyarrow.parquet as pq
-
-        table = pq.read_table(path, columns=["src_id", "tgt_id"])
-        src_ids = table.column("src_id").to_numpy()
-        tgt_ids = table.column("tgt_id").to_numpy()
-        dense = np.full(int(src_ids.max()) + 1 if len(src_ids) else 1, unk, dtype=np.int64)
-        dense[src_ids] = tgt_ids
+        dense = shared.value
 
         def model(sources: list[np.ndarray], prefixes: list[list[int]]) -> np.ndarray:
             """The chosen next token of every row (ids below ``vocab_size``)."""
