@@ -32,6 +32,7 @@ MIN_TEXTS = 5
 PREFIXES = (4, 5, 6, 7, 8)
 EDGES = ".,;:!?\"'()[]{}<>*_-#%&$|"
 CACHE_WORDS = 500_000
+BLOCK_ROWS = 1024
 
 
 def terms(word: bytes) -> tuple[str, ...]:
@@ -99,21 +100,27 @@ def label_model(votes: np.ndarray, marks: np.ndarray, turns: int = 50) -> np.nda
     the many voters of other languages is no evidence. The annotators are one more voter, who never
     abstains and can err. Voters that the classes leave correlated share their say where they fire together.
     """
-    votes = votes.astype(float)
+    votes = votes.astype(np.float32, copy=False)
+    rows, voters = np.nonzero(votes)  # few voters fire on a text, so the sums run over these places only
+    together = (votes.T @ votes).astype(float)
     posterior = np.where(votes.any(axis=1), 0.9, 0.05)
-    weight = np.ones_like(votes)
+    weight = np.ones(len(rows))
     for turn in range(turns):
-        toxic = (posterior @ votes + 0.05) / (posterior.sum() + 1)
-        clean = ((1 - posterior) @ votes + 0.05) / ((1 - posterior).sum() + 1)
+        classes = np.stack([posterior, 1 - posterior])
+        fired = np.stack([np.bincount(voters, c[rows], votes.shape[1]) for c in classes])
+        rates = (fired + 0.05) / (classes.sum(axis=1, keepdims=True) + 1)
+        toxic, clean = rates
         if turn % 10 == 5:
-            left = votes - np.outer(posterior, toxic) - np.outer(1 - posterior, clean)
-            spread = np.sqrt((left**2).mean(axis=0)) + 1e-9
-            related = np.abs(left.T @ left / len(votes) / np.outer(spread, spread))
+            # products of what the classes leave unexplained, votes - classes.T @ rates, without that matrix
+            explained = fired.T @ rates
+            left = (together - explained - explained.T + rates.T @ (classes @ classes.T) @ rates) / len(votes)
+            spread = np.sqrt(np.maximum(left.diagonal(), 0)) + 1e-9
+            related = np.abs(left / np.outer(spread, spread))
             np.fill_diagonal(related, 0)
-            weight = 1 / (1 + votes @ np.where(related > 0.2, related, 0))
+            weight = 1 / (1 + _shared(votes, rows, voters, np.where(related > 0.2, related, 0)))
         right = np.clip((posterior @ marks + (1 - posterior) @ (1 - marks)) / len(marks), 0.5, 0.99)
         prior = np.clip(posterior.mean(), 1e-4, 1 - 1e-4)
-        belief = (votes * weight) @ np.log(toxic / clean) + (2 * marks - 1) * np.log(right / (1 - right))
+        belief = np.bincount(rows, weight * np.log(toxic / clean)[voters], len(votes)) + (2 * marks - 1) * np.log(right / (1 - right))
         updated = _sigmoid(belief + np.log(prior / (1 - prior)))
         done = np.abs(updated - posterior).max() < 1e-6
         posterior = updated
@@ -122,6 +129,15 @@ def label_model(votes: np.ndarray, marks: np.ndarray, turns: int = 50) -> np.nda
     return posterior
 
 
+def _shared(votes: np.ndarray, rows: np.ndarray, voters: np.ndarray, related: np.ndarray) -> np.ndarray:
+    """For every vote, how far the other votes on its row are related to it, a block of rows at a time."""
+    found = np.empty(len(rows))
+    for start in range(0, len(votes), BLOCK_ROWS):
+        here = slice(*np.searchsorted(rows, [start, start + BLOCK_ROWS]))
+        found[here] = (votes[start : start + BLOCK_ROWS] @ related)[rows[here] - start, voters[here]]
+    return found
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -700, 700)))
 
@@ -129,20 +145,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def train_classifier(votes: np.ndarray, target: np.ndarray, turns: int = 30) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton steps, with a wide normal prior on the weights.
 
-    Rows without any vote are alike, so they enter as one weighted row.
+    Rows without any vote are alike, so they enter as one weighted row. Sums run over blocks of rows.
     """
     fired = votes.any(axis=1)
     quiet = ~fired
-    rows = np.vstack([votes[fired], np.zeros((1, votes.shape[1]))]).astype(float)
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
+    rows = np.ones((fired.sum() + 1, votes.shape[1] + 1), np.float32)
+    rows[:-1, :-1], rows[-1, :-1] = votes[fired], 0
     count = np.append(np.ones(fired.sum()), quiet.sum())
     soft = np.append(target[fired], target[quiet].mean() if quiet.any() else 0)
     penalty = np.append(np.full(votes.shape[1], 1 / 16), 1e-3)
     weights = np.zeros(rows.shape[1])
     for _ in range(turns):
-        guess = _sigmoid(rows @ weights)
-        slope = rows.T @ (count * (soft - guess)) - penalty * weights
-        bend = (rows * (count * guess * (1 - guess) + 1e-6)[:, None]).T @ rows + np.diag(penalty)
+        slope, bend = -penalty * weights, np.diag(penalty)
+        for start in range(0, len(rows), BLOCK_ROWS):
+            here = slice(start, start + BLOCK_ROWS)
+            part = rows[here].astype(float)
+            guess = _sigmoid(part @ weights)
+            slope = slope + part.T @ (count[here] * (soft[here] - guess))
+            bend = bend + (part * (count[here] * guess * (1 - guess) + 1e-6)[:, None]).T @ part
         step = np.linalg.solve(bend, slope)
         weights += step * min(1, 4 / np.abs(step).max(initial=1e-9))
         if np.abs(step).max() < 1e-4:
