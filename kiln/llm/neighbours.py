@@ -9,8 +9,8 @@
 
 Equal vectors are one class with equal scores, of which only the few smallest ids can be among the nearest;
 so a vector that fills a third of the table costs no more than another. Large leaves are cut into blocks.
-Vectors that are NULL or zero, or hold NULL or non-finite components, take no part; nor do vectors of another
-length than the longest.
+Vectors that are NULL or zero, or hold NULL or non-finite components, take no part. Vectors of different lengths
+have no cosine, so each length has trees of its own and is searched by itself.
 """
 
 from __future__ import annotations
@@ -111,14 +111,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _units(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length in the column: the length, the places of its vectors and the vectors at norm 1."""
+    lengths = column.value_lengths().to_numpy()
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        yield length, at, _unit(_matrix(column.take(pa.array(at))))
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each id in ``queries`` its ``k`` nearest found rows: query_id, rank, vec_id and the cosine as score."""
     spark = rows.sparkSession
     work = run_folder(spark, "neighbours")
     fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0)
     valid = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).filter("id IS NOT NULL").filter(fine)
-    length = valid.agg(F.max(F.size("vector"))).first()[0]
-    valid = valid.filter(F.size("vector") == (length or 0)).withColumn("same", F.struct(F.xxhash64("vector"), F.hash("vector")))
+    valid = valid.withColumn("same", F.struct(F.size("vector"), F.xxhash64("vector"), F.hash("vector")))
     place = F.row_number().over(Window.partitionBy("same").orderBy("id"))
     few = valid.withColumn("place", place).filter(F.col("place") <= k + 1)
     classes = few.groupBy("same").agg(F.array_sort(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector"))
@@ -126,49 +133,60 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
     asked = valid.join(queries.select(F.col(queries.columns[0]).alias("id")).distinct(), "id", "left_semi").select("id", "same")
     asked = materialize(asked.join(classes.select("same", "name"), "same").select("id", "name"), f"{work}/asked")
 
-    count = classes.count()
-    share = min(1.0, SAMPLE_ROWS / max(1, count))
-    drawn = F.pmod(F.xxhash64("name", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
-    sample = np.array([r.vector for r in classes.filter(drawn).select("vector").collect()], float).reshape(-1, length or 1)
-    forest = spark.sparkContext.broadcast(grow(_unit(sample), count, k + 1))
+    length = F.size("vector").alias("length")
+    counts = {r.length: r.n for r in classes.groupBy(length).agg(F.count("*").alias("n")).collect()}
+    grown = {}
+    for size, count in counts.items():
+        sample = []
+        if count > LEAF_ROWS:  # fewer are one leaf
+            share = min(1.0, SAMPLE_ROWS / count)
+            drawn = F.pmod(F.xxhash64("name", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
+            sample = [r.vector for r in classes.filter(drawn & (length == size)).select("vector").collect()]
+        grown[size] = grow(_unit(np.array(sample, float).reshape(-1, size)), count, k + 1)
+    forests = spark.sparkContext.broadcast(grown)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = forest.value.leaves(_unit(_matrix(batch.column(1))))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(leaves.T.tolist(), pa.list_(pa.int64()))], names=["name", "leaves"])
-
-    homes = classes.select("name", "vector").mapInArrow(put, "name long, leaves array<long>")
-    members = homes.select("name", F.posexplode("leaves").alias("tree", "leaf"))
+                leaves = np.empty((batch.num_rows, TREES), np.int64)
+                for size, at, vectors in _units(batch.column(1)):
+                    leaves[at] = forests.value[size].leaves(vectors).T
+                lengths = batch.column(1).value_lengths()
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), lengths, pa.array(leaves.tolist(), pa.list_(pa.int64()))], names=["name", "length", "leaves"]
+                )
+
+    homes = classes.select("name", "vector").mapInArrow(put, "name long, length int, leaves array<long>")
+    members = homes.select("name", "length", F.posexplode("leaves").alias("tree", "leaf"))
     members = materialize(members, f"{work}/members")
-    sizes = members.groupBy("tree", "leaf").agg(F.count("*").alias("n"))
-    held = {(r.tree, r.leaf): r.n for r in sizes.collect()}  # as many as the forest has leaves, which the sample bounds
+    sizes = members.groupBy("length", "tree", "leaf").agg(F.count("*").alias("n"))
+    held = {(r.length, r.tree, r.leaf): r.n for r in sizes.collect()}  # as many as the forests have leaves, which the samples bound
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, trees, leaves = [], [], []
-            vectors = _unit(_matrix(batch.column(1))) if batch.num_rows else []
-            for name, own in zip(batch.column(0).to_pylist(), vectors, strict=True):
-                found, enough = 0, max(forest.value.budget * count, k + 1)
-                for tree, leaf in forest.value.walk(own):
-                    names.append(name)
-                    trees.append(tree)
-                    leaves.append(leaf)
-                    found += held.get((tree, leaf), 0)
-                    if found >= enough:
-                        break
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), pa.array(trees, pa.int32()), pa.array(leaves, pa.int64())], names=["name", "tree", "leaf"]
-            )
+            visits = []
+            names = batch.column(0).to_pylist()
+            for size, at, vectors in _units(batch.column(1)) if batch.num_rows else []:
+                forest, enough = forests.value[size], max(forests.value[size].budget * counts[size], k + 1)
+                for i, own in zip(at.tolist(), vectors, strict=True):
+                    found = 0
+                    for tree, leaf in forest.walk(own):
+                        visits.append((names[i], size, tree, leaf))
+                        found += held.get((size, tree, leaf), 0)
+                        if found >= enough:
+                            break
+            columns = list(zip(*visits, strict=True)) or [[]] * 4
+            kinds = {"name": pa.int64(), "length": pa.int32(), "tree": pa.int32(), "leaf": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
     seekers = classes.join(asked.select("name").distinct(), "name", "left_semi").select("name", "vector")
-    visits = seekers.repartition(8 * spark.sparkContext.defaultParallelism).mapInArrow(search, "name long, tree int, leaf long")
+    visits = seekers.repartition(8 * spark.sparkContext.defaultParallelism).mapInArrow(search, "name long, length int, tree int, leaf long")
 
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    there = members.join(sizes, ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("name"), blocks)).drop("n")
-    here = visits.join(sizes, ["tree", "leaf"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("n")
+    there = members.join(sizes, ["length", "tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("name"), blocks)).drop("n")
+    here = visits.join(sizes, ["length", "tree", "leaf"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("n")
     vectors = classes.select("name", "vector")
-    key = ["tree", "leaf", "block"]
+    key = ["length", "tree", "leaf", "block"]
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         empty = pa.table({"seeker": pa.array([], pa.int64()), "found": pa.array([], pa.list_(pa.int64())), "scores": pa.array([], pa.list_(pa.float64()))})

@@ -46,3 +46,17 @@ def test_equal_and_unusable_vectors(spark, tmp_path):
     assert [i for i, _ in got[200]] == [201, 202, 203, 204, 205] and [i for i, _ in got[350]] == [200, 201, 202, 203, 204]
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.nearest(empty, empty.select("vec_id")).count() == 0
+
+
+def test_each_length_is_searched_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF_ROWS", 50)
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=4 if i < 300 else 3).tolist()) for i in range(400)] + [(400, [1.0] * 5)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(df, df.select("vec_id")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(got) == set(range(400)) and all(len(v) == 5 for v in got.values())
+    assert all((i < 300) == (q < 300) for q, found in got.items() for i in found)
+    want = brute_force(rows[:300]) | brute_force(rows[300:400])
+    assert sum(len(got[q] & {i for i, _ in want[q]}) for q in want) >= 0.9 * 5 * len(want)
