@@ -9,6 +9,8 @@
 
 Equal vectors are one class with equal scores, of which only the few smallest ids can be among the nearest;
 so a vector that fills a third of the table costs no more than another. Large leaves are cut into blocks.
+Equal scores are ordered by id. Vectors are scaled by powers of two only, and a cosine is the root of one quotient,
+so small whole or quantized components, whose products are exact, give equal scores wherever the cosines are equal.
 Vectors that are NULL or zero, or hold NULL or non-finite components, take no part. Vectors of different lengths
 have no cosine, so each length has trees of its own and is searched by itself.
 """
@@ -119,12 +121,22 @@ def _units(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield length, at, _unit(_matrix(column.take(pa.array(at))))
 
 
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each vector on the left with each on the right."""
+    dots = left @ right.T
+    squares = np.einsum("ij,ij->i", left, left)[:, None] * np.einsum("ij,ij->i", right, right)
+    return np.copysign(np.sqrt(dots * dots / squares), dots)
+
+
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For each id in ``queries`` its ``k`` nearest found rows: query_id, rank, vec_id and the cosine as score."""
     spark = rows.sparkSession
     work = run_folder(spark, "neighbours")
     fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)) & F.exists("vector", lambda x: x != 0)
     valid = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).filter("id IS NOT NULL").filter(fine)
+    largest = F.array_max(F.transform("vector", F.abs))
+    power = F.greatest(F.floor(F.log2(largest) + 1e-9), F.lit(-1022))  # the same for vectors that differ by a power of two
+    valid = valid.withColumn("scale", F.pow(F.lit(2.0), -power)).withColumn("vector", F.transform("vector", lambda x: x * F.col("scale"))).drop("scale")
     valid = valid.withColumn("same", F.struct(F.size("vector"), F.xxhash64("vector"), F.hash("vector")))
     place = F.row_number().over(Window.partitionBy("same").orderBy("id"))
     few = valid.withColumn("place", place).filter(F.col("place") <= k + 1)
@@ -192,11 +204,12 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
         empty = pa.table({"seeker": pa.array([], pa.int64()), "found": pa.array([], pa.list_(pa.int64())), "scores": pa.array([], pa.list_(pa.float64()))})
         if not left.num_rows or not right.num_rows:
             return empty
-        asking, holding = (_unit(_matrix(t["vector"].combine_chunks())) for t in (left, right))
+        right = right.sort_by("name")  # the stable sort below then keeps the smallest ids among equal scores
+        asking, holding = (_matrix(t["vector"].combine_chunks()) for t in (left, right))
         names = right["name"].to_numpy()
         found, scores = [], []
         for at in range(0, len(asking), 512):
-            near = asking[at : at + 512] @ holding.T
+            near = _cosines(asking[at : at + 512], holding)
             top = np.argsort(-near, axis=1, kind="stable")[:, : k + 1]
             found += names[top].tolist()
             scores += np.take_along_axis(near, top, axis=1).tolist()

@@ -60,3 +60,16 @@ def test_each_length_is_searched_by_itself(spark, monkeypatch):
     assert all((i < 300) == (q < 300) for q, found in got.items() for i in found)
     want = brute_force(rows[:300]) | brute_force(rows[300:400])
     assert sum(len(got[q] & {i for i, _ in want[q]}) for q in want) >= 0.9 * 5 * len(want)
+
+
+def test_many_equal_scores_go_to_the_smallest_ids(spark):
+    signs = np.array(list(np.ndindex(*[2] * 9))) * 2.0 - 1
+    signs *= np.random.default_rng(2).choice([0.5, 1.0, 3.0, 4.0], (len(signs), 1))
+    ids = np.random.default_rng(3).permutation(len(signs)).tolist()
+    df = spark.createDataFrame(list(zip(ids, signs.tolist(), strict=True)), "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(df.repartition(8), df.select("vec_id")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    unit = np.sign(signs)
+    for i, own in zip(ids, unit, strict=True):  # nine others differ in one sign
+        assert got[i] == sorted(j for j, other in zip(ids, unit, strict=True) if own @ other == 7)[:5]
