@@ -30,6 +30,8 @@ from kiln.session import read_table
 SPACE = "▁"
 N_BEST = 3
 CACHE_WORDS = 400_000
+#: Bytes of ids that a task collects before it passes them on, about.
+HELD_BYTES = 16 << 20
 #: How much worse than the worst piece a byte piece scores.
 BYTE_PENALTY = 10.0
 
@@ -176,21 +178,28 @@ def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id"
     fields = {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "n_pieces": pa.int64(), "ids_crc32": pa.int64()}
     fields |= {"ids": pa.list_(pa.int32())} if ids else {}
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [[] for _ in fields]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, fields.values(), strict=True)], names=list(fields))
+
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(definition.value, n)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for rank, (score, found) in enumerate(lattice.segment(body.as_py() or ""), 1):
                     rows.append((name, rank, score, len(found) // 4, crc32(found), np.frombuffer(found, "<i4"))[: len(fields)])
-            columns = list(zip(*rows, strict=True)) or [[] for _ in fields]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, fields.values(), strict=True)], names=list(fields))
+                    held += len(found)
+                if held > HELD_BYTES:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     schema = "doc_id long, rank int, score double, n_pieces long, ids_crc32 long" + ", ids array<int>" * ids
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(task, schema)
 
 
 def segment_documents(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
-    """The three best segmentations of every document: their scores, piece counts and id checksums."""
+    """The three best segmentations of every document: their ids, scores, piece counts and id checksums."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segment(read_table(spark, tables, "documents"), model, ids=False)
+    return segment(read_table(spark, tables, "documents"), model)

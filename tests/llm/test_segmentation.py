@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from kiln.llm.segmentation import SPACE, Lattice, segment_documents
@@ -41,3 +42,5 @@ def test_given_documents(spark, lattice, odd_tables):
     assert {r.doc_id for r in rows} == set(docs)
     assert all(lattice.decode(lattice.segment(t)[0][1]) == t for t in docs.values() if t)
     assert all(r.n_pieces == 0 for r in rows if not docs[r.doc_id])
+    assert all(len(r.ids) == r.n_pieces for r in rows)
+    assert all(lattice.decode(np.array(r.ids, "<u4").tobytes()) == (docs[r.doc_id] or "") for r in rows)
