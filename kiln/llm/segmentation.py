@@ -29,6 +29,8 @@ from kiln.session import read_table
 
 SPACE = "▁"
 N_BEST = 3
+#: What the id for unknown characters is decoded to.
+UNKNOWN = " \u2047 ".encode()
 CACHE_WORDS = 400_000
 #: Bytes of ids that a task collects before it passes them on, about.
 HELD_BYTES = 16 << 20
@@ -49,8 +51,6 @@ class Lattice(dict):
         #: The pieces, and all other beginnings of pieces with an empty value.
         self.beginnings = dict.fromkeys((p[:k] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
-        self.strings = {i: p.encode() for p, (_, i) in self.pieces.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
-        self.strings = {int.from_bytes(i, "little"): p for i, p in self.strings.items()}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that run across a word start")
 
@@ -144,10 +144,22 @@ class Lattice(dict):
             out.append((score - lost, b"".join(best)))
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The text that a segmentation spells."""
-        text = b"".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
-        return text.replace(SPACE, " ")[1:]
+
+class Speller(list):
+    """The bytes that each id of a model stands for. Control pieces stand for nothing."""
+
+    def __init__(self, model: bytes):
+        read = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for i in range(read.get_piece_size()):
+            piece = read.id_to_piece(i)
+            if read.is_byte(i):
+                self.append(bytes([int(piece[1:-1], 16)]))
+            else:
+                self.append(b"" if read.is_control(i) else UNKNOWN if read.is_unknown(i) else piece.replace(SPACE, " ").encode())
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that the ids spell, without the space that every text is taken to begin with."""
+        return b"".join(map(self.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 def words_of(text: str) -> list[str]:
@@ -199,7 +211,25 @@ def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id"
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(task, schema)
 
 
+def decode(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """``rows`` with the column ``text`` that the token ids in the column ``ids`` spell; NULL ids give NULL.
+
+    ``model`` is the path of a SentencePiece model. It is read here and travels with the tasks.
+    """
+    with open(model, "rb") as file:
+        definition = rows.sparkSession.sparkContext.broadcast(file.read())
+
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        speller = Speller(definition.value)
+        for batch in batches:
+            lists = (row.values for row in batch)
+            yield pa.array([None if x is None else speller.decode(x.to_numpy(zero_copy_only=False).tolist()) for x in lists], pa.string())
+
+    return rows.withColumn(text, F.arrow_udf(spell, "string")(F.col(ids)))
+
+
 def segment_documents(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
-    """The three best segmentations of every document: their ids, scores, piece counts and id checksums."""
+    """The three best segmentations of every document with their ids, and the text that the best one decodes to."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segment(read_table(spark, tables, "documents"), model)
+    found = segment(read_table(spark, tables, "documents"), model)
+    return decode(found.withColumn("best", F.when(F.col("rank") == 1, F.col("ids"))), model, "best").drop("best")

@@ -5,15 +5,24 @@ import os
 import numpy as np
 import pytest
 
-from kiln.llm.segmentation import SPACE, Lattice, segment_documents
+from kiln.llm.segmentation import SPACE, Lattice, Speller, decode, segment_documents
+
+MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
 @pytest.fixture(scope="module")
 def lattice():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+    with open(MODEL, "rb") as file:
         return Lattice(file.read(), 4)
 
 
+@pytest.fixture(scope="module")
+def spell():
+    with open(MODEL, "rb") as file:
+        speller = Speller(file.read())
+    return lambda ids: speller.decode(np.frombuffer(ids, "<u4").tolist())
+
+
 def all_scores(lattice, text):
     if not text:
         return [0.0]
@@ -28,19 +37,27 @@ def all_scores(lattice, text):
 
 # Texts made up for this test.
 @pytest.mark.parametrize("text", ["the cat", "a", "aa aa aa", " two  gaps ", "x\ny é", "\U0001f9ff ok", "notions"])
-def test_best_scores_and_decoding(lattice, text):
+def test_best_scores_and_decoding(lattice, spell, text):
     found = lattice.segment(text)
     want = sorted(all_scores(lattice, SPACE + text.replace(" ", SPACE)), reverse=True)[:4]
     assert [s for s, _ in found] == pytest.approx(want)
     assert len({ids for _, ids in found}) == len(found)
-    assert all(lattice.decode(ids) == text for _, ids in found)
+    assert all(spell(ids) == text for _, ids in found)
 
 
-def test_given_documents(spark, lattice, odd_tables):
+def test_given_documents(spark, lattice, spell, odd_tables):
     rows = segment_documents(spark, odd_tables).collect()
     docs = {r.doc_id: r.text for r in spark.read.parquet(f"{odd_tables}/documents.parquet").collect()}
     assert {r.doc_id for r in rows} == set(docs)
-    assert all(lattice.decode(lattice.segment(t)[0][1]) == t for t in docs.values() if t)
+    assert all(spell(lattice.segment(t)[0][1]) == t for t in docs.values() if t)
     assert all(r.n_pieces == 0 for r in rows if not docs[r.doc_id])
-    assert all(len(r.ids) == r.n_pieces for r in rows)
-    assert all(lattice.decode(np.array(r.ids, "<u4").tobytes()) == (docs[r.doc_id] or "") for r in rows)
+    for r in rows:
+        assert len(r.ids) == r.n_pieces and spell(np.array(r.ids, "<u4").tobytes()) == (docs[r.doc_id] or "")
+        assert r.text == ((docs[r.doc_id] or "") if r["rank"] == 1 else None)
+
+
+def test_decoding_a_table(spark, lattice):
+    ids = np.frombuffer(lattice.segment(" é \U0001f9ff ok")[0][1], "<i4").tolist()
+    rows = spark.createDataFrame([(1, ids), (2, []), (3, None), (4, [1, *ids, 2])], "n int, ids array<int>")
+    got = {r.n: r.text for r in decode(rows, MODEL).collect()}
+    assert got == {1: " é \U0001f9ff ok", 2: "", 3: None, 4: " é \U0001f9ff ok"}
