@@ -5,9 +5,10 @@ shard of every entry. A bucket that holds more bytes than allowed is split on th
 bucket, so dense regions get longer prefixes than sparse ones. A shard's name is its prefix.
 
 Everything is built-in DataFrame work: sizes are summed per directory entry, then per prefix, and rows look
-their entry up. Rows that share a key are told apart by further bits drawn per row, so a key that holds a
-third of the table spreads over many shards. Only a single row above the limit has a larger shard, alone.
-NULL texts count no bytes; NULL keys are a key like any other. An empty table has no shards.
+their entry up. Whole rows are then written by shard. Rows that share a key are told apart by further bits
+drawn per row, so a key that holds a third of the table spreads over many shards. Only a single row above the
+limit has a larger shard, alone. NULL texts count no bytes; NULL keys are a key like any other. An empty table
+has no shards.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ SHARD_BYTES = 64 << 20
 SPARE_BITS = 4
 MORE_BITS = 8
 ALL_BITS = 128
+#: Files that a shard is written to at most, so that several tasks share the work.
+SHARD_FILES = 8
+#: The columns that rows get, and the one that names their folder.
+ADDED = ("n_bytes", "shard", "shard_bytes", "shard_rows")
+FOLDER = "shard_folder"
 
 
 def _directory(rows: DataFrame, known: int, depth: int, limit: int) -> DataFrame:
@@ -40,31 +46,63 @@ def _directory(rows: DataFrame, known: int, depth: int, limit: int) -> DataFrame
     return found.groupBy("entry").agg(best.alias("best")).select("entry", "best.*")
 
 
+def _renamed(columns: list[str]) -> list[str]:
+    """The names of the rows' own columns, with underscores behind those that the added columns take."""
+    taken = {c.lower() for c in (*columns, *ADDED, FOLDER)}
+    out = []
+    for name in columns:
+        if name.lower() in (*ADDED, FOLDER):
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def shard(rows: DataFrame, key: str = "doc_id", text: str = "text", limit: int = SHARD_BYTES) -> DataFrame:
-    """Per row: ``key``, ``n_bytes`` of its text, ``shard`` (bits), ``shard_bytes`` and ``shard_rows``."""
+    """``rows`` as they were written, one folder per shard, with all their columns and those in ``ADDED``.
+
+    These are the bytes of the row's text, its shard (bits), and the bytes and rows of that shard. A column of ``rows``
+    with such a name gets an underscore.
+    """
     work = run_folder(rows.sparkSession, "sharding")
-    slim = rows.select(
-        F.col(key).alias("key"),
+    names = _renamed(rows.columns)
+    own = rows.toDF(*names)
+    key, text = (names[[c.lower() for c in rows.columns].index(c.lower())] for c in (key, text))
+    stored = own.select(
+        F.struct("*").alias("own"),
+        F.xxhash64(key).alias("key_hash"),
         F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),
         F.monotonically_increasing_id().alias("row"),
     )
-    slim = materialize(slim, f"{work}/rows")
-    bits = [F.lpad(F.bin(h), 64, "0") for h in (F.xxhash64("key"), F.xxhash64("row"))]
-    left = slim.withColumn("bits", F.concat(*bits)).drop("row")
-    total = slim.agg(F.sum("n_bytes")).first()[0] or 0
+    stored.write.option("compression", "zstd").parquet(f"{work}/rows")
+    stored = rows.sparkSession.read.parquet(f"{work}/rows")
+    bits = [F.lpad(F.bin(h), 64, "0") for h in ("key_hash", F.xxhash64("row"))]
+    stored = stored.withColumn("bits", F.concat(*bits))
+    left = stored.select("bits", "n_bytes")
+    total = left.agg(F.sum("n_bytes")).first()[0] or 0
     known, depth = 0, max(1, ceil(log2(max(1, total) / limit)) + SPARE_BITS)
-    placed = None
+    homes = []
     while True:
+        entry = F.substring("bits", 1, min(depth, ALL_BITS))
         directory = materialize(_directory(left, known, min(depth, ALL_BITS), limit), f"{work}/directory-{depth}")
-        looked_up = left.withColumn("entry", F.substring("bits", 1, min(depth, ALL_BITS))).join(directory, "entry")
-        done = looked_up.filter("shard_rows IS NOT NULL").drop("entry", "bits")
-        placed = done if placed is None else placed.unionByName(done)
-        if directory.filter("shard_rows IS NULL").isEmpty():
-            return placed.withColumnRenamed("key", key)
-        left = materialize(looked_up.filter("shard_rows IS NULL").select(left.columns), f"{work}/left-{depth}")
+        homes.append(f"home_{depth}")
+        found = directory.filter("shard_rows IS NOT NULL").select("entry", F.struct("shard", "shard_bytes", "shard_rows").alias(homes[-1]))
+        stored = stored.withColumn("entry", entry).join(found, "entry", "left").drop("entry")
+        too_large = directory.filter("shard_rows IS NULL").select("entry")
+        if too_large.isEmpty():
+            break
+        left = left.withColumn("entry", entry).join(too_large, "entry", "left_semi").drop("entry")
+        left = materialize(left, f"{work}/left-{depth}")
         known, depth = depth + 1, depth + MORE_BITS
 
+    placed = stored.select("own", "n_bytes", F.coalesce(*homes).alias("home"), F.pmod("row", F.lit(SHARD_FILES)).alias("file"))
+    placed = placed.repartition("home.shard", "file")
+    placed = placed.select("own.*", "n_bytes", "home.*", F.concat(F.lit("b"), "home.shard").alias(FOLDER))
+    placed.write.partitionBy(FOLDER).option("compression", "zstd").parquet(f"{work}/shards")
+    return rows.sparkSession.read.schema(placed.drop(FOLDER).schema).parquet(f"{work}/shards").select(*placed.drop(FOLDER).columns)
+
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document, with at most 64 MB of text in each."""
+    """Every document in its shard, with at most 64 MB of text in each."""
     return shard(read_table(spark, tables, "documents"))

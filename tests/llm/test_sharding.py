@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.llm.sharding import shard
 
@@ -43,6 +44,17 @@ def test_one_key_with_most_rows_and_empty_table(spark):
     assert shard(df.limit(0)).count() == 0
 
 
+def test_rows_keep_all_columns_in_their_shard(spark):
+    rows = [("hot", f"text {i}", i, "own") for i in range(300)] + [(None, None, i, None) for i in range(300, 310)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, file int, Shard string")
+    out = shard(df, limit=500)
+    assert out.columns == ["doc_id", "text", "file", "Shard_", "n_bytes", "shard", "shard_bytes", "shard_rows"]
+    found = out.collect()
+    assert sorted((tuple(r)[:4] for r in found), key=lambda r: r[2]) == rows
+    folders = {r.at.rsplit("/", 2)[1] for r in out.select(F.input_file_name().alias("at")).collect()}
+    assert len(folders) == len(check(found, 500)) > 1
+
+
 def test_no_python_in_the_plan(spark, tables):
     plan = shard(spark.read.parquet(f"{tables}/documents.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
