@@ -27,13 +27,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id.
+    """One row of each near-duplicate group, the one with the smallest id; rows without an id come last.
 
-    Rows that repeat one id are one document; rows without an id stay.
+    Rows are told apart by a number of their own, so ids can be missing or repeated, with the same text or another.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    dropped = materialize(groups.filter("NOT kept").select("doc_id"), f"{run_folder(spark, 'copies')}/dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    work = run_folder(spark, "copies")
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    rows = materialize(rows, f"{work}/rows")
+    groups = near_duplicates.near_duplicates(rows, doc_id="row").select("row", "component_id")
+    groups = materialize(groups.join(rows.select("row", "doc_id"), "row"), f"{work}/groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    dropped = materialize(groups.select("row").join(kept, "row", "left_anti"), f"{work}/dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
