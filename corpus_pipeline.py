@@ -43,9 +43,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The places of all document pieces in sequences of at most 1,024 tokens."""
+    """Sequences of at most 1,024 tokens with their ids and the document pieces that they hold."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.cut(docs, tokenizer, ids=False))
+    return packing.sequences(packing.pack(packing.cut(docs, tokenizer)))
 
 
 STAGES = [
