@@ -15,6 +15,7 @@ from kiln.functions.numbers import round2_half_even
 from kiln.functions.random import seeded_bits
 from kiln.operators import features as feat
 from kiln.operators import profile, rows
+from kiln.operators.generator import fit_generator, generate
 from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.sampling import balanced_resample as _balanced
 from kiln.plans.sampling import bootstrap_sample as _bootstrap
@@ -44,8 +45,8 @@ def earnings(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation for models
 
 
-def _prepared(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Cleaned, labelled, split and scaled rows with re78 kept for the regressor."""
+def _labelled(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every person once, without those who lack a value, with label 1 for positive 1978 earnings."""
     e = earnings(spark, base).drop("u74", "u75").dropDuplicates(["person_id"])
     bad = None
     for c in MODEL_COLUMNS:
@@ -55,8 +56,12 @@ def _prepared(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     if out:
         e.filter(bad).withColumn("reason", F.lit("missing_value")).write.mode("overwrite").parquet(f"{out}/rejected")
         profile.describe(kept, MODEL_COLUMNS).write.mode("overwrite").parquet(f"{out}/profile")
-    labelled = kept.withColumn("label", (F.col("re78") > 0).cast("int"))
-    split = stratified_split(labelled, ["person_id"], "treat", 0.3, SPLIT_SEED)
+    return kept.withColumn("label", (F.col("re78") > 0).cast("int"))
+
+
+def _prepared(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Cleaned, labelled, split and scaled rows with re78 kept for the regressor."""
+    split = stratified_split(_labelled(spark, base, out), ["person_id"], "treat", 0.3, SPLIT_SEED)
     split = materialize(split, f"{out or run_folder(spark, 'earnings_split')}/split")
     stats = feat.fit_scaler(split.filter(F.col("split") == "train"), FEATURES, ddof=0)
     if out:
@@ -66,6 +71,17 @@ def _prepared(spark: SparkSession, base: str, out: str | None = None) -> DataFra
     return scaled.select("person_id", "split", "label", "treat", vec.alias("features"), "re78")
 
 
+def earnings_joint_split(spark: SparkSession, base: str) -> DataFrame:
+    """The kept persons split 70/30 so that train and test have the same shares of every combination of outcome
+    and treatment (seed 2022). Writes how many rows of each label and of each treatment went to either part."""
+    out = run_folder(spark, "earnings_joint_split")
+    rows = _labelled(spark, base).select("person_id", "label", "treat")
+    split = materialize(stratified_split(rows, ["person_id"], ["label", "treat"], 0.3, SPLIT_SEED), f"{out}/split")
+    counted = [split.groupBy("split", F.lit(c).alias("column"), F.col(c).alias("value")).count() for c in ("label", "treat")]
+    counted[0].unionByName(counted[1]).write.parquet(f"{out}/counts")
+    return split
+
+
 def earnings_training_set(spark: SparkSession, base: str) -> DataFrame:
     """Earnings rows ready for models: deduplicated, rows with a missing value rejected, label = positive
     1978 earnings, stratified 70/30 split by treatment (seed 2022), and nine features standardized with
@@ -493,13 +509,7 @@ def fitted_state_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _prepared_split(spark: SparkSession, base: str, out: str) -> DataFrame:
-    e = earnings(spark, base).drop("u74", "u75").dropDuplicates(["person_id"])
-    bad = None
-    for c in MODEL_COLUMNS:
-        m = profile.missing(e, c)
-        bad = m if bad is None else bad | m
-    labelled = e.filter(~bad).withColumn("label", (F.col("re78") > 0).cast("int"))
-    return materialize(stratified_split(labelled, ["person_id"], "treat", 0.3, SPLIT_SEED), f"{out}/split")
+    return materialize(stratified_split(_labelled(spark, base), ["person_id"], "treat", 0.3, SPLIT_SEED), f"{out}/split")
 
 
 # ---------------------------------------------------------------- synthetic tables: generator, critic, audit
@@ -533,101 +543,38 @@ def critic_score(spark: SparkSession, base: str) -> DataFrame:
     return scored.select(F.col("_score")[0].alias("critic"), *rows.columns)
 
 
-def fit_table_generator(train: DataFrame, context: str, cols: list[str], categorical: list[str]) -> tuple[dict, dict]:
-    """Per context value: mean vector and Cholesky factor of the covariance of ``cols`` and the level
-    shares of each categorical column. One aggregate; its result has a row per context value and a
-    handful of numbers each, so it is brought to the driver to factor the small matrices."""
-    import numpy as np
+def _fitted_generator(complete: DataFrame, out: str) -> DataFrame:
+    """The generator of covariates and outcomes given treatment, stored under ``out`` and loaded from there."""
+    return materialize(fit_generator(complete, "treat", CONTINUOUS, CATEGORICAL), f"{out}/generator")
+
 
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(c).alias(f"m_{c}") for c in cols]
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            aggs.append(F.covar_samp(a, b).alias(f"c_{a}_{b}"))
-    rows = train.groupBy(context).agg(*aggs).collect()
-    gaussians = {}
-    for r in rows:
-        d = len(cols)
-        cov = np.zeros((d, d))
-        for i, a in enumerate(cols):
-            for j in range(i, d):
-                v = r[f"c_{a}_{cols[j]}"] or 0.0
-                cov[i, j] = cov[j, i] = v
-        chol = np.linalg.cholesky(cov + np.eye(d) * 1e-9 * max(1.0, float(np.trace(cov))))
-        gaussians[r[context]] = ([r[f"m_{c}"] for c in cols], chol.tolist())
-    shares = {}
-    if categorical:
-        # one pass for every categorical column: (context, column, level) counts, a handful of rows
-        stacked = train.select(
-            context, F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("long").alias("v")) for c in categorical])).alias("_kv")
-        )
-        for r in stacked.groupBy(context, "_kv.c", "_kv.v").count().collect():
-            shares.setdefault((r[context], r["c"]), {})[r["v"]] = r["count"]
-    return gaussians, shares
-
-
-def synthesize_rows(df: DataFrame, key: str, context: str, cols: list[str], categorical: list[str], gaussians: dict, shares: dict, seed: int) -> DataFrame:
-    """Replace ``cols`` and ``categorical`` of every row with draws from the generator of its context:
-    continuous = mean + L z with seeded normal z, clipped to the column bounds; categories drawn by
-    their shares. Everything else, the key and the context stay."""
-    z = [F.coalesce(_seeded_normal(seed, f"z{j}", key), F.lit(0.0)) for j in range(len(cols))]
-    out = df
-    for j, c in enumerate(cols):
-        expr = None
-        for ctx, (mean, chol) in gaussians.items():
-            val = F.lit(mean[j]) + sum((F.lit(chol[j][k]) * z[k] for k in range(j + 1)), F.lit(0.0))
-            lo, hi = ROLES.lower.get(c, -1e8), ROLES.upper.get(c, 1e8)
-            val = F.least(F.greatest(val, F.lit(lo)), F.lit(hi))
-            expr = F.when(F.col(context) == ctx, val) if expr is None else expr.when(F.col(context) == ctx, val)
-        out = out.withColumn(c, expr)
-    for c in categorical:
-        u = seeded_uniform_col(seed, f"cat:{c}", key)
-        expr = None
-        for (ctx, col), counts in shares.items():
-            if col != c:
-                continue
-            levels = sorted(k for k in counts if k is not None)
-            total = float(sum(counts[k] for k in levels))
-            cum, acc = [], 0.0
-            for lv in levels:
-                acc += counts[lv] / total
-                cum.append((lv, acc))
-            pick = None
-            for lv, edge in reversed(cum):
-                pick = F.lit(lv) if pick is None else F.when(u < edge, F.lit(lv)).otherwise(pick)
-            expr = F.when(F.col(context) == ctx, pick) if expr is None else expr.when(F.col(context) == ctx, pick)
-        out = out.withColumn(c, expr.cast(df.schema[c].dataType))
-    return out
-
-
-def _seeded_normal(seed: int, purpose: str, key: str):
-    from kiln.functions.random import seeded_normal
-
-    return seeded_normal(seed, purpose, key)
-
-
-def seeded_uniform_col(seed: int, purpose: str, key: str):
-    from kiln.functions.random import seeded_uniform
-
-    return seeded_uniform(seed, purpose, key)
+def earnings_synthetic_table(spark: SparkSession, base: str, seed: int = 17) -> DataFrame:
+    """Every person once with generated age, education, background and earnings in place of their own, for sharing a
+    table that resembles the survey without its answers. Means, shares of zeros, deviations and correlations within
+    each treatment group follow the complete rows. Writes the fitted generator."""
+    out = run_folder(spark, "earnings_synthetic_table")
+    people = earnings(spark, base).drop("u74", "u75").dropDuplicates(["person_id"])
+    generator = _fitted_generator(complete_rows(spark, base).dropDuplicates(["person_id"]), out)
+    generated = generate(people, ["person_id"], "treat", generator, CONTINUOUS, CATEGORICAL, seed)
+    table = rows.replace_columns(people, generated, ["person_id"])
+    return table.select("person_id", "treat", "age", "educ", *CATEGORICAL, "re74", "re75", "re78")
 
 
 def earnings_synthetic_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Rebalance earnings by treatment, fit a conditional generator (per-treatment Gaussian of the
-    continuous columns and category shares), replace every row's covariates and outcomes with
+    """Rebalance earnings by treatment, fit a generator on the draws, replace every draw's covariates and outcomes with
     generated values, and compare real and synthetic means and deviations per treatment group."""
     out = run_folder(spark, "earnings_synthetic_audit")
-    rows = complete_rows(spark, base)
-    drawn = _balanced(rows, ["person_id"], "treat", 2 * rows.count(), 3)
-    drawn = materialize(drawn, f"{out}/rebalanced")
-    gaussians, shares = fit_table_generator(drawn, "treat", CONTINUOUS, CATEGORICAL)
-    synthetic = synthesize_rows(drawn, "draw_no", "treat", CONTINUOUS, CATEGORICAL, gaussians, shares, seed=17)
-    synthetic = materialize(synthetic, f"{out}/synthetic")
+    complete = complete_rows(spark, base)
+    drawn = materialize(_balanced(complete, ["person_id"], "treat", 2 * complete.count(), 3), f"{out}/rebalanced")
     cols = CONTINUOUS + CATEGORICAL
-    real = drawn.select("treat", *cols)
-    fake = synthetic.select("treat", *cols)
-    means = compare_means(real, fake).select(F.lit("mean").alias("statistic"), "column", "treat", F.col("real_mean").alias("real"), F.col("fake_mean").alias("synthetic"))
-    stds = compare_stds(real, fake).select(F.lit("std").alias("statistic"), "column", "treat", F.col("real_std").alias("real"), F.col("fake_std").alias("synthetic"))
-    return means.unionByName(stds)
+    generated = generate(drawn, ["draw_no"], "treat", _fitted_generator(drawn, out), CONTINUOUS, CATEGORICAL, seed=17)
+    synthetic = rows.replace_columns(drawn.select("draw_no", "treat", *cols), generated, ["draw_no"])
+    both = drawn.select(F.lit("real").alias("source"), "treat", *cols).unionByName(synthetic.select(F.lit("synthetic").alias("source"), "treat", *cols))
+    stats = {"mean": F.avg, "std": F.stddev_samp}
+    named = [F.struct(F.lit(s).alias("statistic"), F.lit(c).alias("column"), stat(c).alias("value")) for s, stat in stats.items() for c in cols]
+    long = both.groupBy("source", "treat").agg(F.array(*named).alias("all")).select("source", "treat", F.explode("all").alias("v"))
+    value = lambda source: round2_half_even(F.max(F.when(F.col("source") == source, F.col("v.value")))).alias(source)
+    return long.groupBy("v.statistic", "v.column", "treat").agg(value("real"), value("synthetic"))
 
 
 # ---------------------------------------------------------------- loading and selecting

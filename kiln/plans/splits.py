@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.random import seeded_bits
 from kiln.plans.ranking import rank_by_hash, rank_by_order
+from kiln.session import materialize, run_folder
 
 
 def holdout_size(n: int, fraction: float) -> int:
@@ -21,32 +22,27 @@ def holdout_size(n: int, fraction: float) -> int:
     return int(math.ceil(float(fraction) * n))
 
 
-def stratum_quotas(counts: list[tuple], n_train: int) -> dict:
-    """Train rows per stratum: the floor of each stratum's share of ``n_train``, the rest handed out by
-    largest remainder, ties to the smaller stratum value. Exact integer arithmetic.
+def stratum_quotas(counts: DataFrame, strata: list[str], test_fraction: float) -> DataFrame:
+    """``counts`` (the ``strata`` columns and ``rows``) with ``quota``, the train rows of each stratum.
 
-    ``counts`` is a list of (stratum, rows). Returns {stratum: train rows}.
+    A stratum's exact share is its rows times all train rows, divided by all rows. It gets the floor of that. The train
+    rows still missing go one each to the largest remainders, ties to the smaller stratum, NULL last. Shares are whole
+    numbers throughout, and remainders are ranked across tasks, so there can be any number of strata.
     """
-    n = sum(c for _, c in counts)
-    if n == 0:
-        return {}
-    base = {s: (c * n_train) // n for s, c in counts}
-    rem = {s: (c * n_train) % n for s, c in counts}
-    left = n_train - sum(base.values())
-
-    def order_key(item):
-        s = item[0]
-        return (-rem[s], s is None, s)
-
-    for s, _ in sorted(counts, key=order_key)[:left]:
-        base[s] += 1
-    return base
+    n = counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    n_train = n - holdout_size(n, test_fraction)
+    product = f"CAST(rows AS DECIMAL(19)) * {n_train}BD"
+    shares = counts.selectExpr("*", f"{product} DIV {max(n, 1)} AS floor", f"{product} % {max(n, 1)} AS remainder")
+    missing = n_train - (shares.agg(F.sum("floor")).first()[0] or 0)
+    order = [F.col("remainder").desc(), *[F.col(c).asc_nulls_last() for c in strata]]
+    ranked = rank_by_order(shares, order, name="place")
+    return ranked.select(*strata, "rows", (F.col("floor") + (F.col("place") < missing).cast("int")).alias("quota"))
 
 
 def stratified_split(
     df: DataFrame,
     key: list[str],
-    strata: str,
+    strata: str | list[str],
     test_fraction: float,
     seed: int,
     purpose: str = "split",
@@ -54,24 +50,19 @@ def stratified_split(
     train: str = "train",
     test: str = "test",
 ) -> DataFrame:
-    """Add ``name`` = train/test so that the test part holds ceil(f * n) rows and class shares are kept.
+    """Add ``name`` = train/test so that the test part holds ceil(f * n) rows and the shares of all strata are kept.
 
-    The per-stratum counts are one row per class, so they are the only thing brought to the driver.
-    Within a stratum, rows ordered by a seeded hash of ``key`` fill the train quota first.
+    A stratum is a combination of the values of one or several columns; NULL is a value. Within a stratum, rows
+    ordered by a seeded hash of ``key`` fill the train quota first.
     """
-    spark = df.sparkSession
-    counts = [(r[0], r[1]) for r in df.groupBy(strata).count().collect()]
-    n = sum(c for _, c in counts)
-    n_train = n - holdout_size(n, test_fraction)
-    quotas = stratum_quotas(counts, n_train)
-    qdf = spark.createDataFrame(
-        [(s, int(q)) for s, q in quotas.items()],
-        schema=f"_stratum {df.schema[strata].dataType.simpleString()}, _quota long",
-    )
-    ranked = rank_by_hash(df, seeded_bits(seed, purpose, *key), key, [strata], name="_srank")
-    joined = ranked.join(F.broadcast(qdf), ranked[strata].eqNullSafe(qdf["_stratum"]))
-    out = joined.withColumn(name, F.when(F.col("_srank") < F.col("_quota"), F.lit(train)).otherwise(F.lit(test)))
-    return out.drop("_srank", "_quota", "_stratum")
+    strata = [strata] if isinstance(strata, str) else list(strata)
+    counts = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("rows"))
+    counts = materialize(counts, f"{run_folder(df.sparkSession, 'strata')}/counts")
+    quotas = stratum_quotas(counts, strata, test_fraction).select(*[F.col(c).alias(f"_s{i}") for i, c in enumerate(strata)], "quota")
+    ranked = rank_by_hash(df, seeded_bits(seed, purpose, *key), key, strata, name="_srank")
+    same = [ranked[c].eqNullSafe(quotas[f"_s{i}"]) for i, c in enumerate(strata)]
+    part = F.when(F.col("_srank") < F.col("quota"), F.lit(train)).otherwise(F.lit(test)).alias(name)
+    return ranked.join(quotas, same).select(*[F.col(c) for c in df.columns if c != name], part)
 
 
 def random_split(df: DataFrame, key: list[str], parts: list[tuple[str, float]], seed: int, name: str = "part") -> DataFrame:

@@ -56,12 +56,38 @@ def test_rank_by_order_keeps_every_row_under_equal_keys(spark):
     assert ranks == list(range(300))
 
 
-def test_quotas_use_largest_remainder():
-    q = stratum_quotas([("a", 5), ("b", 3), ("c", 2)], 7)
-    assert sum(q.values()) == 7
-    assert q == {"a": 4, "b": 2, "c": 1}
-    assert stratum_quotas([(None, 3), ("x", 3)], 3) in ({None: 1, "x": 2}, {None: 2, "x": 1})
-    assert stratum_quotas([], 0) == {}
+def plain_quotas(counts, n_train):
+    """Train rows of each stratum by largest remainder, ties to the smaller stratum, None last."""
+    n = sum(counts.values())
+    quotas = {s: c * n_train // n for s, c in counts.items()}
+    fields = lambda s: [(v is None, v) for v in (s if isinstance(s, tuple) else (s,))]
+    for s in sorted(counts, key=lambda s: (-(counts[s] * n_train % n), fields(s)))[: n_train - sum(quotas.values())]:
+        quotas[s] += 1
+    return quotas
+
+
+def test_quotas_use_largest_remainder(spark):
+    def quotas(counts, test_fraction):
+        df = spark.createDataFrame(list(counts.items()), "grp string, rows long")
+        return {r.grp: r.quota for r in stratum_quotas(df, ["grp"], test_fraction).collect()}
+
+    assert quotas({"a": 5, "b": 3, "c": 2}, 0.3) == {"a": 4, "b": 2, "c": 1}
+    assert quotas({None: 3, "x": 3}, 0.5) == {None: 1, "x": 2}
+    assert quotas({"a": 2**61, "b": 2**61 + 1}, 0.0) == {"a": 2**61, "b": 2**61 + 1}
+    assert quotas({}, 0.3) == {}
+
+
+def test_many_strata_of_two_columns(spark):
+    counts = {(a if a % 101 else None, b): 1 + (a * b) % 5 for a in range(20000) for b in range(5)}
+    counts = {s: c + (s[0] is None) for s, c in counts.items()}
+    rows = spark.createDataFrame([(*s, c) for s, c in counts.items()], "a int, b int, rows long")
+    df = rows.select("a", "b", F.explode(F.sequence(F.lit(1), "rows")).alias("i")).withColumn("id", F.xxhash64("a", "b", "i"))
+    split = stratified_split(df, ["id"], ["b", "a"], 0.3, seed=5)
+    n = sum(counts.values())
+    expected = plain_quotas({(b, a): c for (a, b), c in counts.items()}, n - math.ceil(0.3 * n))
+    found = split.groupBy("a", "b").agg(F.count_if(F.col("split") == "train").alias("train"), F.count("*").alias("rows")).collect()
+    assert {(r.b, r.a): r.train for r in found} == expected
+    assert sum(r.rows for r in found) == n
 
 
 def test_test_size_is_the_ceiling():
@@ -76,7 +102,7 @@ def test_stratified_split_sizes_are_exact(spark, rows):
     assert n == 1001
     assert sum(r["split"] == "test" for r in out) == holdout_size(n, 0.3)
     counts = Counter(r["grp"] for r in out)
-    quotas = stratum_quotas(list(counts.items()), n - holdout_size(n, 0.3))
+    quotas = plain_quotas(counts, n - holdout_size(n, 0.3))
     train = Counter(r["grp"] for r in out if r["split"] == "train")
     assert all(train[g] == quotas[g] for g in counts)
 
