@@ -18,7 +18,8 @@ from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.splits import epoch_shuffle as _epoch_shuffle
 from kiln.plans.splits import random_split, stratified_split
 from kiln.session import materialize, read_table, run_folder
-from kiln.sources.files import NULL_MARK, csv_records, read_labeled_csv, relative_path, write_labeled_csv
+from kiln.sources.files import NULL_MARK, read_labeled_csv, relative_path, write_labeled_csv
+from kiln.sources.quoted_csv import csv_records
 
 SPLIT_SEED = 2022
 FREQ_SPECIALS = ["<unk>", "<pad>"]

@@ -629,7 +629,7 @@ def earnings_csv_load(spark: SparkSession, base: str) -> DataFrame:
     first five rows."""
     path = f"{run_folder(spark, 'earnings_csv_load')}/csv"
     earnings(spark, base).write.option("header", True).csv(path)
-    loaded = read_csv(spark, path).drop("u74", "u75")
+    loaded = read_csv(spark, path, line_breaks=False).drop("u74", "u75")
     wide = {"int": "long", "bigint": "long"}
     loaded = loaded.select(*[F.col(c).cast(wide.get(kind, "double")).alias(c) for c, kind in loaded.dtypes])
     rows.preview(loaded, ["person_id"], 5).show()

@@ -2,13 +2,15 @@
 
 import glob
 import os
+import random
 import wave
 
 import pytest
 
 from kiln.jobs import captions, comments, images, speech
 from kiln.session import checkpoint_dir
-from kiln.sources.files import split_records
+from kiln.sources.files import file_paths, read_csv
+from kiln.sources.quoted_csv import all_records, split_records
 
 
 def write(folder, files):
@@ -68,6 +70,32 @@ def test_split_records(text, records):
     assert list(split_records(text)) == records
 
 
+def test_files_cut_anywhere_give_the_same_records(spark, tmp_path):
+    draw = random.Random(7)
+    marks = ['"', '""', ",", "\n", "a", "é", "\r", ' "', '",', '\n"', '"\n', '"x""y\nz"']
+    texts = {f"{i}.csv": "".join(draw.choices(marks, k=draw.randint(0, 50))) for i in range(60)}
+    root = write(tmp_path, texts)
+    kept = {k: spark.conf.get(k, None) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for size in (3, 11):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            found = {}
+            for row in all_records(spark, root).collect():
+                found.setdefault(os.path.basename(row.file), {})[row.number] = row.fields
+            assert found == {name: dict(enumerate(records)) for name, text in texts.items() if (records := list(split_records(text)))}
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+
+
+def test_typed_csv_columns(spark, tmp_path):
+    root = write(tmp_path, {"a.csv": 'n,x,t,none\n1,2.5,"a\nb",\n3,,c\n'})
+    loaded = read_csv(spark, root)
+    assert loaded.dtypes == [("n", "bigint"), ("x", "double"), ("t", "string"), ("none", "string")]
+    assert sorted(map(tuple, loaded.collect())) == [(1, 2.5, "a\nb", None), (3, None, "c", None)]
+
+
 def test_comment_csv_keeps_short_records_apart(spark, tmp_path):
     root = write(tmp_path, {"x/a.csv": 'Comment,Sentiment\n"good, really",2.0,extra\n\nalone\n,\n', "x/empty.csv": ""})
     found = comments.labelled_comment_csv(spark, root).orderBy("row_index").collect()
@@ -100,3 +128,12 @@ def test_rejected_clips_are_reported(spark, tmp_path):
         clip.writeframes(bytes(40))
     assert [(r.path, r.length) for r in speech.speech_folder_scan(spark, root).collect()] == [("a/stereo.wav", 84)]
     assert report(spark, "speech_folder_scan", "rejected") == [("a/empty.wav", "empty"), ("a/notes.txt", "not_wav"), ("a/short.wav", "unreadable")]
+
+
+def test_listing_finds_every_file(spark, tmp_path):
+    names = ["top.txt", "a/empty.png", "a/b c/+%41.txt", "a/b c/d/e/f.txt", *(f"many/{i}/x" for i in range(40))]
+    root = write(tmp_path, {name: "" if "empty" in name else "x" for name in names})
+    write(tmp_path, {"_SUCCESS": "", "a/.hidden": "x"})
+    found = file_paths(spark, root)
+    assert sorted(r.path.split(f"{root}/")[1] for r in found.collect()) == sorted(names)
+    assert found.rdd.getNumPartitions() > 30
