@@ -201,6 +201,18 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def pack_sequences(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``pieces`` (with ids) packed as by ``pack``, with the columns of ``sequences``.
+
+    A piece as long as a sequence is one by itself, so only the ids of shorter ones are moved between tasks."""
+    work = run_folder(pieces.sparkSession, "packing")
+    stored = materialize(pieces.withColumn("piece_id", F.monotonically_increasing_id()), f"{work}/pieces")
+    homes = place(stored, length, work)
+    alone = F.struct(F.lit(0).cast("long").alias("offset"), "doc_id", "piece", "length")
+    full = stored.filter(F.col("length") >= length).select(F.col("piece_id").alias("sequence_id"), "ids", F.array(alone).alias("pieces"))
+    return full.unionByName(sequences(stored.filter(F.col("length") < length).join(homes, "piece_id")))
+
+
 def pack_documents(spark: SparkSession, tables: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's pieces with their places in sequences of at most 1,024 tokens."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
