@@ -45,7 +45,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Sequences of at most 1,024 tokens with their ids and the document pieces that they hold."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.sequences(packing.pack(packing.cut(docs, tokenizer)))
+    return packing.pack_sequences(packing.cut(docs, tokenizer))
 
 
 STAGES = [
