@@ -28,10 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.tokens import ByteBpe
+from kiln.operators.slices import slices
 from kiln.session import materialize, read_table, run_folder
 
 LENGTH = 1024
 END_TOKEN = 2
+#: Texts whose ids a task holds at a time.
+TEXTS_AT_ONCE = 256
 #: Pieces up to this share of a sequence are bundled.
 BUNDLED = 1 / 32
 #: New sequences up to this number are drawn exactly.
@@ -52,7 +55,7 @@ def cut(docs: DataFrame, tokenizer: str, length: int = LENGTH, doc_id: str = "do
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteBpe(definition.value)
-        for batch in batches:
+        for batch in slices(batches, TEXTS_AT_ONCE):
             rows = []
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = encoder.encode(body.as_py() or "") + end
