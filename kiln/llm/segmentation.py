@@ -7,7 +7,8 @@ heuristics for an A-star search backwards from the end, which yields segmentatio
 search goes beyond the best path and that loss in these words only.
 
 Characters outside the vocabulary become byte pieces. Equal scores are ordered by place: later words change
-first. Whole texts are segmented; an empty or NULL text has one segmentation without pieces.
+first. Whole texts are segmented; an empty or NULL text has one segmentation without pieces. Each row is segmented by
+itself, so repeated rows give repeated results.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ SPACE = "▁"
 N_BEST = 3
 #: What the id for unknown characters is decoded to.
 UNKNOWN = " \u2047 ".encode()
+#: Each task keeps this many words of at most so many letters: about 150 MB, 400 MB if all are as long as allowed.
 CACHE_WORDS = 400_000
+CACHED_LETTERS = 32
+#: A search drops the paths it can't need whenever it holds more than this.
+QUEUED_PATHS = 256
 #: Bytes of ids that a task collects before it passes them on, about.
 HELD_BYTES = 16 << 20
 #: How much worse than the worst piece a byte piece scores.
@@ -39,7 +44,11 @@ BYTE_PENALTY = 10.0
 
 
 class Lattice(dict):
-    """Word -> (ids of its best segmentation, their score, what the second best loses), kept for words seen before."""
+    """Word -> (ids of its best segmentation, their score, what the second best loses), kept for short words seen before.
+
+    The forward pass keeps three numbers per position. The pieces that end at a position are looked
+    up again where a path comes by, so time and memory grow with the length of a text that has no spaces.
+    """
 
     def __init__(self, model: bytes, n: int):
         super().__init__()
@@ -48,75 +57,106 @@ class Lattice(dict):
         every = range(read.get_piece_size())
         self.pieces = {read.id_to_piece(i): (read.get_score(i), pack("<I", i)) for i in every if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i))}
         self.bytes = {int(read.id_to_piece(i)[1:-1], 16): pack("<I", i) for i in every if read.is_byte(i)}
-        #: The pieces, and all other beginnings of pieces with an empty value.
+        #: The pieces, and all other beginnings or endings of pieces with an empty value.
         self.beginnings = dict.fromkeys((p[:k] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
+        self.endings = dict.fromkeys((p[k:] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that run across a word start")
 
     def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        edges = self.edges(SPACE + word)
-        at, ids, loss = len(edges) - 1, [], np.inf
-        score = edges[at][0][0]
+        spelled = SPACE + word
+        best, second, starts = self.forward(spelled)
+        at, ids, loss = len(spelled), [], np.inf
         while at:
-            into = edges[at]
-            if len(into) > 1:
-                loss = min(loss, into[0][0] - into[1][0])
-            _, at, _, piece = into[0]
-            ids.append(piece)
-        self[word] = entry = (b"".join(reversed(ids)), score, loss)
+            loss = min(loss, best[at] - second[at])
+            start = starts[at]
+            part = spelled[start:at]
+            ids.append(self.pieces[part][1] if part in self.pieces else self.spell(part))
+            at = start
+        entry = (b"".join(reversed(ids)), best[-1], loss)
+        if len(word) <= CACHED_LETTERS:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = entry
         return entry
 
-    def edges(self, word: str) -> list[list[tuple[float, int, float, bytes]]]:
-        """For every position the pieces that end there: best score up to it by this piece, start, own score and id.
+    def spell(self, char: str) -> bytes:
+        """The byte pieces of a character outside the vocabulary."""
+        return b"".join([self.bytes[b] for b in char.encode()])
 
-        The best comes first.
-        """
+    def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
+        """For every position the best score up to it, the best by another last piece, and where the best one's begins."""
         look_up, size = self.beginnings.get, len(word)
-        into: list[list] = [[] for _ in range(size + 1)]
-        before = 0.0
-        for i, char in enumerate(word):
-            if i:
-                edges = into[i]
-                if len(edges) > 1:
-                    edges.sort(reverse=True)
-                before = edges[0][0]
-            piece, j = look_up(char), i + 1
+        best, second, starts = [-np.inf] * (size + 1), [-np.inf] * (size + 1), [0] * (size + 1)
+        best[0] = 0.0
+        for i, part in enumerate(word):
+            before, j = best[i], i + 1
+            piece = look_up(part)
             if not piece:
-                spelled = [self.bytes[b] for b in char.encode()]
-                score = self.byte_score * len(spelled)
-                into[j].append((before + score, i, score, b"".join(spelled)))
+                total = before + self.byte_score * len(part.encode())
+                if total >= best[j]:
+                    best[j], second[j], starts[j] = total, best[j], i
+                elif total > second[j]:
+                    second[j] = total
             while piece is not None:
                 if piece:
-                    score, name = piece
-                    into[j].append((before + score, i, score, name))
+                    total = before + piece[0]
+                    if total >= best[j]:
+                        best[j], second[j], starts[j] = total, best[j], i
+                    elif total > second[j]:
+                        second[j] = total
                 j += 1
                 if j > size:
                     break
                 piece = look_up(word[i:j])
-        into[size].sort(reverse=True)
-        return into
+        return best, second, starts
+
+    def into(self, word: str, end: int, best: list[float]) -> list[tuple[float, int, float, bytes]]:
+        """The pieces that end at a position: best score up to it by this piece, start, own score and id; the best first."""
+        look_up, start, found = self.endings.get, end - 1, []
+        char = word[start]
+        piece = look_up(char)
+        if not piece:
+            score = self.byte_score * len(char.encode())
+            found.append((best[start] + score, start, score, self.spell(char)))
+        while piece is not None:
+            if piece:
+                score, name = piece
+                found.append((best[start] + score, start, score, name))
+            if not start:
+                break
+            start -= 1
+            piece = look_up(word[start:end])
+        if len(found) > 1:
+            found.sort(reverse=True)
+        return found
 
     def search(self, word: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of one word, by A-star from its end.
 
         The forward scores are exact, so a partial path costs what its best completion costs. A path taken from the
         queue is therefore followed along its best edges to the start, and only the edges beside it are queued. Each
-        queued path stands for one segmentation, so no more of them are kept than are still wanted.
+        queued path stands for one segmentation, so no more of them are kept than are still wanted. Paths share their
+        ends: each is a piece and the path behind it.
         """
-        edges, order, found = self.edges(word), count(), []
-        queue = [(0.0, next(order), len(word), 0.0, b"")]
+        best, order, found = self.forward(word)[0], count(), []
+        queue: list[tuple] = [(0.0, next(order), len(word), 0.0, None)]
         while queue:
-            _, _, at, behind, ids = queue.pop(0)
+            _, _, at, behind, path = queue.pop(0)
             wanted = self.n - len(found) - 1
             while at:
-                (_, start, score, piece), *others = edges[at]
+                (_, start, score, piece), *others = self.into(word, at, best)
                 for total, other, own, spelled in others[:wanted]:
-                    queue.append((-(total + behind), next(order), other, behind + own, spelled + ids))
-                at, behind, ids = start, behind + score, piece + ids
-            found.append((behind, ids))
+                    queue.append((-(total + behind), next(order), other, behind + own, (spelled, path)))
+                if len(queue) > QUEUED_PATHS:
+                    queue = heapq.nsmallest(wanted, queue)
+                at, behind, path = start, behind + score, (piece, path)
+            ids = []
+            while path:
+                piece, path = path
+                ids.append(piece)
+            found.append((behind, b"".join(ids)))
             queue = heapq.nsmallest(wanted, queue)
         return found
 
@@ -145,21 +185,28 @@ class Lattice(dict):
         return out
 
 
-class Speller(list):
-    """The bytes that each id of a model stands for. Control pieces stand for nothing."""
+class Speller:
+    """The bytes that each id of a model stands for, end to end. Control pieces stand for nothing."""
 
     def __init__(self, model: bytes):
         read = sentencepiece.SentencePieceProcessor(model_proto=model)
+        spelled = []
         for i in range(read.get_piece_size()):
             piece = read.id_to_piece(i)
             if read.is_byte(i):
-                self.append(bytes([int(piece[1:-1], 16)]))
+                spelled.append(bytes([int(piece[1:-1], 16)]))
             else:
-                self.append(b"" if read.is_control(i) else UNKNOWN if read.is_unknown(i) else piece.replace(SPACE, " ").encode())
+                spelled.append(b"" if read.is_control(i) else UNKNOWN if read.is_unknown(i) else piece.replace(SPACE, " ").encode())
+        self.sizes = np.array([len(x) for x in spelled], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(spelled), np.uint8)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell, without the space that every text is taken to begin with."""
-        return b"".join(map(self.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)
+        return self.letters[places].tobytes().decode("utf-8", "replace").removeprefix(" ")
 
 
 def words_of(text: str) -> list[str]:
@@ -190,22 +237,28 @@ def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id"
     fields = {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "n_pieces": pa.int64(), "ids_crc32": pa.int64()}
     fields |= {"ids": pa.list_(pa.int32())} if ids else {}
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [[] for _ in fields]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, fields.values(), strict=True)], names=list(fields))
+    def table(rows: list[tuple], found: list[bytes]) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) or [[] for _ in range(5)]
+        arrays = [pa.array(c, k) for c, k in zip(columns, fields.values(), strict=False)]
+        if ids:
+            ends = np.cumsum([0, *columns[3]]).astype(np.int32)
+            arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4"))))
+        return pa.RecordBatch.from_arrays(arrays, names=list(fields))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(definition.value, n)
         for batch in batches:
-            rows, held = [], 0
+            rows, every, held = [], [], 0
             for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for rank, (score, found) in enumerate(lattice.segment(body.as_py() or ""), 1):
-                    rows.append((name, rank, score, len(found) // 4, crc32(found), np.frombuffer(found, "<i4"))[: len(fields)])
-                    held += len(found)
+                    rows.append((name, rank, score, len(found) // 4, crc32(found)))
+                    if ids:
+                        every.append(found)
+                        held += len(found)
                 if held > HELD_BYTES:
-                    yield table(rows)
-                    rows, held = [], 0
-            yield table(rows)
+                    yield table(rows, every)
+                    rows, every, held = [], [], 0
+            yield table(rows, every)
 
     schema = "doc_id long, rank int, score double, n_pieces long, ids_crc32 long" + ", ids array<int>" * ids
     return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(task, schema)
@@ -223,7 +276,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", text: str = "text") ->
         speller = Speller(definition.value)
         for batch in batches:
             lists = (row.values for row in batch)
-            yield pa.array([None if x is None else speller.decode(x.to_numpy(zero_copy_only=False).tolist()) for x in lists], pa.string())
+            yield pa.array([None if x is None else speller.decode(x.to_numpy(zero_copy_only=False)) for x in lists], pa.string())
 
     return rows.withColumn(text, F.arrow_udf(spell, "string")(F.col(ids)))
 

@@ -1,11 +1,12 @@
 """Segmentations: the best few by score against all segmentations, and exact decoding."""
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from kiln.llm.segmentation import SPACE, Lattice, Speller, decode, segment_documents
+from kiln.llm.segmentation import SPACE, Lattice, Speller, decode, segment, segment_documents
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -20,7 +21,7 @@ def lattice():
 def spell():
     with open(MODEL, "rb") as file:
         speller = Speller(file.read())
-    return lambda ids: speller.decode(np.frombuffer(ids, "<u4").tolist())
+    return lambda ids: speller.decode(np.frombuffer(ids, "<u4"))
 
 
 def all_scores(lattice, text):
@@ -61,3 +62,23 @@ def test_decoding_a_table(spark, lattice):
     rows = spark.createDataFrame([(1, ids), (2, []), (3, None), (4, [1, *ids, 2])], "n int, ids array<int>")
     got = {r.n: r.text for r in decode(rows, MODEL).collect()}
     assert got == {1: " é \U0001f9ff ok", 2: "", 3: None, 4: " é \U0001f9ff ok"}
+
+
+def test_long_text_without_spaces(lattice, spell):
+    """A long text without spaces takes memory in proportion to its length, not to its square."""
+    rng = np.random.default_rng(4)
+    text = "".join(rng.choice(list("etaoinshrdlu"), 100_000))  # made up for this test
+    tracemalloc.start()
+    found = lattice.segment(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 600 * len(text)
+    assert len({ids for _, ids in found}) == 4 and all(spell(ids) == text for _, ids in found)
+    scores = [s for s, _ in found]
+    assert scores == sorted(scores, reverse=True)
+    assert text not in lattice
+
+
+def test_empty_table(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert decode(segment(empty, MODEL), MODEL).collect() == []
