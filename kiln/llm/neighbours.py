@@ -11,6 +11,8 @@ Equal vectors are one class with equal scores, of which only the few smallest id
 so a vector that fills a third of the table costs no more than another. Large leaves are cut into blocks.
 Equal scores are ordered by id. Vectors are scaled by powers of two only, and a cosine is the root of one quotient,
 so small whole or quantized components, whose products are exact, give equal scores wherever the cosines are equal.
+A row that repeats the id and vector of another counts once. An id with several vectors is as near as its nearest one,
+and may take more than one of the places that a query has to give.
 Vectors that are NULL or zero, or hold NULL or non-finite components, take no part. Vectors of different lengths
 have no cosine, so each length has trees of its own and is searched by itself.
 """
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import log2
 
 import numpy as np
@@ -138,6 +140,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
     power = F.greatest(F.floor(F.log2(largest) + 1e-9), F.lit(-1022))  # the same for vectors that differ by a power of two
     valid = valid.withColumn("scale", F.pow(F.lit(2.0), -power)).withColumn("vector", F.transform("vector", lambda x: x * F.col("scale"))).drop("scale")
     valid = valid.withColumn("same", F.struct(F.size("vector"), F.xxhash64("vector"), F.hash("vector")))
+    valid = valid.dropDuplicates(["same", "id"])
     place = F.row_number().over(Window.partitionBy("same").orderBy("id"))
     few = valid.withColumn("place", place).filter(F.col("place") <= k + 1)
     classes = few.groupBy("same").agg(F.array_sort(F.collect_list("id")).alias("ids"), F.first("vector").alias("vector"))
@@ -154,15 +157,15 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
             share = min(1.0, SAMPLE_ROWS / count)
             drawn = F.pmod(F.xxhash64("name", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20))
             sample = [r.vector for r in classes.filter(drawn & (length == size)).select("vector").collect()]
-        grown[size] = grow(_unit(np.array(sample, float).reshape(-1, size)), count, k + 1)
-    forests = spark.sparkContext.broadcast(grown)
+        grown[size] = astuple(grow(_unit(np.array(sample, float).reshape(-1, size)), count, k + 1))
+    forests = spark.sparkContext.broadcast(grown)  # plain arrays, which workers can read without this package
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 leaves = np.empty((batch.num_rows, TREES), np.int64)
                 for size, at, vectors in _units(batch.column(1)):
-                    leaves[at] = forests.value[size].leaves(vectors).T
+                    leaves[at] = Forest(*forests.value[size]).leaves(vectors).T
                 lengths = batch.column(1).value_lengths()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), lengths, pa.array(leaves.tolist(), pa.list_(pa.int64()))], names=["name", "length", "leaves"]
@@ -179,7 +182,8 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
             visits = []
             names = batch.column(0).to_pylist()
             for size, at, vectors in _units(batch.column(1)) if batch.num_rows else []:
-                forest, enough = forests.value[size], max(forests.value[size].budget * counts[size], k + 1)
+                forest = Forest(*forests.value[size])
+                enough = max(forest.budget * counts[size], k + 1)
                 for i, own in zip(at.tolist(), vectors, strict=True):
                     found = 0
                     for tree, leaf in forest.walk(own):
@@ -223,6 +227,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec_
     best = pairs.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
     best = best.join(classes.select("name", "ids"), "name").select("seeker", "score", F.explode("ids").alias("vec_id"))
     answers = asked.select(F.col("id").alias("query_id"), F.col("name").alias("seeker")).join(best, "seeker").filter("vec_id <> query_id")
+    answers = answers.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return answers.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

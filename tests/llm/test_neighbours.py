@@ -1,6 +1,8 @@
 """Nearest vectors: recall against brute force, exact scores, equal and unusable vectors."""
 
 import os
+import subprocess
+import sys
 
 import numpy as np
 
@@ -73,3 +75,36 @@ def test_many_equal_scores_go_to_the_smallest_ids(spark):
     unit = np.sign(signs)
     for i, own in zip(ids, unit, strict=True):  # nine others differ in one sign
         assert got[i] == sorted(j for j, other in zip(ids, unit, strict=True) if own @ other == 7)[:5]
+
+
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(120)]
+    df = spark.createDataFrame(rows + rows[:60] * 3 + [rows[50]] * 40, "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest(df, df.filter("vec_id % 50 = 0").select("vec_id")).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i, _ in near] for q, near in brute_force(rows).items()}
+
+
+WITHOUT_PACKAGE = """
+import os, sys
+sys.path.insert(0, sys.argv[1])  # this process only; its workers don't get the path
+from pyspark.sql import functions as F
+from kiln.llm.neighbours import nearest
+from kiln.session import build_session
+spark = build_session("local[2]", 2)
+def find(_):
+    import importlib.util
+    return [importlib.util.find_spec("kiln") is None]
+assert all(spark.sparkContext.parallelize([0], 1).mapPartitions(find).collect()), "workers see the package"
+df = spark.range(3000).selectExpr("id vec_id", "array(sin(id), cos(id * 3), sin(id * 7)) embedding")
+assert nearest(df, df.filter("vec_id % 1000 = 0").select("vec_id")).count() == 15
+"""
+
+
+def test_workers_need_no_package(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", WITHOUT_PACKAGE, root], cwd=tmp_path, env=clean, capture_output=True, text=True, timeout=300)
+    assert ran.returncode == 0, ran.stderr[-2000:]
