@@ -31,7 +31,9 @@ WIDTH = 8
 GRAMS = (2, 3)
 EPOCHS = 8
 BATCH = 32
+#: Each task keeps the says of this many words of at most so many bytes: 150 MB at most, about.
 CACHE_WORDS = 500_000
+CACHED_BYTES = 64
 REPEAT = 0  # the feature that marks a repeated word
 
 
@@ -99,17 +101,19 @@ def train(texts: list[bytes | None], labels: np.ndarray, seed: int = 1) -> Quali
 
 
 class WordSays(dict):
-    """Word -> (sum of its features' says, number of features), emptied when it grows too large."""
+    """Short word -> (sum of its features' says, number of features), emptied when it grows too large."""
 
     def __init__(self, model: QualityModel):
         super().__init__()
         self.model, self.says = model, model.says.tolist()
 
     def __missing__(self, word: bytes) -> tuple[float, int]:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         found = features(word)
-        self[word] = value = (sum(map(self.says.__getitem__, found)), len(found))
+        value = (sum(map(self.says.__getitem__, found)), len(found))
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
     def score(self, text: bytes | None) -> float:

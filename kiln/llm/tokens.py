@@ -10,7 +10,9 @@ from tokenizers import Tokenizer
 
 #: How byte-level BPE cuts a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Each encoder keeps this many chunks of at most so many letters: 130 MB at most, about.
 CACHE_CHUNKS = 300_000
+CACHED_LETTERS = 32
 
 
 def _byte_letters() -> dict[str, int]:
@@ -21,7 +23,7 @@ def _byte_letters() -> dict[str, int]:
 
 
 class ByteBpe(dict):
-    """Encodes texts to little-endian 32-bit ids. As a mapping it holds the ids of chunks seen before.
+    """Encodes texts to little-endian 32-bit ids. As a mapping it holds the ids of short chunks seen before.
 
     A space between two other characters always starts a new chunk for the merge rules, so chunks
     can be looked up one by one. Texts with runs of spaces are encoded whole, and texts that hold a
@@ -40,9 +42,11 @@ class ByteBpe(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids = self.fast.encode_ordinary(chunk)
-        if len(self) >= CACHE_CHUNKS:
-            self.clear()
-        self[chunk] = found = pack(f"<{len(ids)}I", *ids)
+        found = pack(f"<{len(ids)}I", *ids)
+        if len(chunk) <= CACHED_LETTERS:
+            if len(self) >= CACHE_CHUNKS:
+                self.clear()
+            self[chunk] = found
         return found
 
     def encode(self, text: str) -> bytes:

@@ -31,7 +31,9 @@ MAX_VOTERS = 1024
 MIN_TEXTS = 5
 PREFIXES = (4, 5, 6, 7, 8)
 EDGES = ".,;:!?\"'()[]{}<>*_-#%&$|"
+#: Each task keeps the terms of this many words of at most so many bytes: 120 MB at most, about.
 CACHE_WORDS = 500_000
+CACHED_BYTES = 64
 BLOCK_ROWS = 1024
 
 
@@ -44,17 +46,18 @@ def terms(word: bytes) -> tuple[str, ...]:
 
 
 class TermIndex(dict):
-    """Word -> numbers of its known terms, filled as words turn up and emptied when it grows too large."""
+    """Word -> numbers of its known terms, filled as short words turn up and emptied when it grows too large."""
 
     def __init__(self, known: dict[str, int]):
         super().__init__()
         self.known = known
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
         found = tuple(self.known[t] for t in terms(word) if t in self.known)
-        self[word] = found
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def fired(self, text: bytes | None) -> set[int]:
