@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.functions.arrays import add_boundaries, assemble, binarize, label_encode, pad_or_truncate, sequence_lengths
+from kiln.operators import rows as rows_module
 from kiln.operators.rows import (
     feature_target_select,
     label_subset,
@@ -16,6 +17,7 @@ from kiln.operators.rows import (
     require_complete,
     row_lookup,
 )
+from kiln.plans.ranking import rank_by_order
 from kiln.sources.files import binary_files, labeled_text_scan, read_csv
 
 NAN = float("nan")
@@ -119,3 +121,20 @@ def test_image_folder_reads_rgb(spark):
     r = rows[0]
     assert (r["split"], r["class_name"], r["height"], r["width"], r["channels"]) == ("Train", "WithMask", 1, 2, 3)
     assert bytes(r["pixels"]) == bytes([255, 0, 0, 0, 0, 255])
+
+
+def test_lookup_sorts_only_ranges_with_a_wanted_position(spark, monkeypatch):
+    sorted_rows = []
+
+    def counted(df, *args, **kwargs):
+        sorted_rows.append(df.count())
+        return rank_by_order(df, *args, **kwargs)
+
+    monkeypatch.setattr(rows_module, "rank_by_order", counted)
+    keys = [None] * 3 + [5] * 9000 + list(range(6, 11_003))  # a hot key and NULLs
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k int, i int").repartition(6)
+    wanted = [0, 2, 3, 5000, 9002, 9003, 12_000, 19_999]
+    got = {r.position: (r.k, r.i) for r in row_lookup(df, ["k", "i"], spark.createDataFrame([(p,) for p in [*wanted, 50_000]], "position long")).collect()}
+    assert got == {p: (keys[p], p) for p in wanted}
+    assert sorted_rows[0] < 4000
+    assert row_lookup(df.limit(0), ["k"], spark.range(3).toDF("position")).count() == 0
