@@ -15,6 +15,7 @@ from kiln.functions.numbers import round2_half_even
 from kiln.functions.random import seeded_bits
 from kiln.operators import features as feat
 from kiln.operators import profile, rows
+from kiln.operators.correlation import correlations as pair_correlations
 from kiln.operators.generator import fit_generator, generate
 from kiln.plans.ranking import rank_by_hash, rank_by_order
 from kiln.plans.sampling import balanced_resample as _balanced
@@ -272,28 +273,9 @@ def stds_report(real: DataFrame, fake: DataFrame, out: str, by: str = "treat") -
 
 def correlations(real: DataFrame, fake: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols``, per source (real or fake), over rows
-    where both values are present; NULL when a column is constant. One aggregate pass per source."""
+    where both values are present; NULL when a column is constant."""
     both = real.select(F.lit("real").alias("source"), *cols).unionByName(fake.select(F.lit("fake").alias("source"), *cols))
-    aggs, pairs = [], []
-    k = 0
-    for a in cols:
-        for b in cols:
-            ok = profile.present(both, a) & profile.present(both, b)
-            x, y = F.when(ok, F.col(a)), F.when(ok, F.col(b))
-            aggs += [
-                F.count(x).alias(f"n{k}"),
-                F.covar_samp(x, y).alias(f"c{k}"),
-                F.stddev_samp(x).alias(f"sa{k}"),
-                F.stddev_samp(y).alias(f"sb{k}"),
-            ]
-            corr = F.when(
-                (F.col(f"n{k}") >= 2) & (F.col(f"sa{k}") > 0) & (F.col(f"sb{k}") > 0),
-                F.col(f"c{k}") / (F.col(f"sa{k}") * F.col(f"sb{k}")),
-            )
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-            k += 1
-    agg = both.groupBy("source").agg(*aggs)
-    return agg.select("source", F.explode(F.array(*pairs)).alias("_p")).select("source", "_p.col_a", "_p.col_b", "_p.corr")
+    return pair_correlations(both, cols, "source")
 
 
 def union_tagged_frames(real: DataFrame, fake: DataFrame, tag: str = "source") -> DataFrame:
