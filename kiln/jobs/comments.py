@@ -244,17 +244,16 @@ def predict_text(spark: SparkSession, base: str) -> DataFrame:
 
 def comment_text_classifier(spark: SparkSession, base: str) -> DataFrame:
     """A naive Bayes sentiment classifier over token counts, fitted on the train split of the sentiment
-    dataset; rows and accuracy (percent) per split. The fitted pipeline is saved with the run."""
-    from kiln.operators.models import accuracy_by, fit_text_classifier
+    dataset; rows and accuracy (percent) per split. The fitted weights are saved with the run."""
+    from kiln.operators.models import accuracy_by
+    from kiln.operators.token_bayes import fit_token_bayes
 
     out = run_folder(spark, "comment_text_classifier")
     data, _ = sentiment_dataset(spark, base, out)
     tokens = kept_comments(spark, base).select("comment_id", tokenize("comment").alias("tokens"))
     rows = data.select("comment_id", "split", "label").join(tokens, "comment_id")
-    model = fit_text_classifier(rows.filter(F.col("split") == "train"), "tokens", "label")
-    model.write().overwrite().save(f"{out}/model")
-    scored = model.transform(rows).withColumn("predicted", F.col("prediction").cast("long"))
-    return accuracy_by(scored, ["split"], "label", "predicted")
+    model = fit_token_bayes(rows.filter(F.col("split") == "train"), "tokens", "label", f"{out}/model")
+    return accuracy_by(model.predict(rows, "comment_id", "tokens"), ["split"], "label", "predicted")
 
 
 # ---------------------------------------------------------------- splits and shuffles

@@ -45,20 +45,6 @@ def fit_classifier(
     return Pipeline(stages=[est]).fit(data)
 
 
-def fit_text_classifier(train: DataFrame, tokens: str, label: str, buckets: int = 1 << 20, smoothing: float = 1.0):
-    """A multinomial naive Bayes over token counts; returns a PipelineModel whose ``transform`` takes the
-    same token column and adds ``prediction``. Tokens are hashed into ``buckets``, so every token counts,
-    however rare, and no vocabulary is collected."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF
-
-    data = train.withColumn("_label", F.col(label).cast("double"))
-    counts = HashingTF(inputCol=tokens, outputCol="_counts", numFeatures=buckets)
-    bayes = NaiveBayes(featuresCol="_counts", labelCol="_label", smoothing=smoothing, modelType="multinomial")
-    return Pipeline(stages=[counts, bayes]).fit(data)
-
-
 def fit_regressor(train: DataFrame, features: str, target: str, max_iter: int = 100):
     """Least-squares linear regression on an array<double> feature column; returns a PipelineModel."""
     from pyspark.ml import Pipeline

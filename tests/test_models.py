@@ -89,22 +89,3 @@ def test_prediction_runs_on_a_stream(spark, tmp_path):
         z = np.array(f) @ w
         p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
         assert np.allclose(got[k], p)
-
-
-def test_text_classifier_learns_a_word_rule(spark):
-    from pyspark.sql import functions as F
-
-    from kiln.operators.models import fit_text_classifier
-
-    rng = np.random.default_rng(5)
-    words = ["red", "blue", "green", "tall", "short", "wide"]
-    rows = []
-    for i in range(600):
-        toks = list(rng.choice(words, size=int(rng.integers(2, 7))))
-        rows.append((i, toks, int("red" in toks)))
-    df = spark.createDataFrame(rows, "id long, tokens array<string>, y int")
-    train, test = df.filter("id < 400"), df.filter("id >= 400")
-    model = fit_text_classifier(train, "tokens", "y")
-    acc = model.transform(test).select(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
-    majority = max(test.filter("y = 1").count(), test.filter("y = 0").count()) / test.count()
-    assert acc > majority
