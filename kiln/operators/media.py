@@ -239,10 +239,12 @@ def stroke_box_features(df: DataFrame, keep: list[str], col: str, height: int, w
 
 N_FFT = 2048
 HOP = 512
+#: Frames that a task computes at a time, so a long clip takes no more memory than its samples and this.
+BLOCK_FRAMES = 1024
 
 
-def read_wav(content: bytes) -> tuple[int, np.ndarray] | None:
-    """(sample rate, samples as float in [-1, 1)) of a 16-bit PCM WAV, or None when unreadable."""
+def wav_values(content: bytes) -> tuple[int, np.ndarray] | None:
+    """(sample rate, 16-bit values by sample and channel) of a 16-bit PCM WAV, or None when unreadable."""
     try:
         with wave.open(io.BytesIO(content)) as w:
             if w.getsampwidth() != 2 or w.getcomptype() != "NONE":
@@ -252,10 +254,21 @@ def read_wav(content: bytes) -> tuple[int, np.ndarray] | None:
             frames = w.readframes(w.getnframes())
     except (wave.Error, EOFError, ValueError):
         return None
-    data = np.frombuffer(frames[: len(frames) // 2 * 2], dtype="<i2").astype(np.float64) / 32768.0
-    if channels > 1:
-        data = data[: len(data) // channels * channels].reshape(-1, channels).mean(axis=1)
-    return rate, data
+    whole = len(frames) // (2 * channels) * channels
+    return rate, np.frombuffer(frames, dtype="<i2", count=whole).reshape(-1, channels)
+
+
+def as_samples(values: np.ndarray) -> np.ndarray:
+    """Samples as floats in [-1, 1), channels averaged; samples that are floats already stay as they are."""
+    if values.dtype != np.int16:
+        return values
+    return (values / 32768.0).mean(axis=1)
+
+
+def read_wav(content: bytes) -> tuple[int, np.ndarray] | None:
+    """(sample rate, samples as float in [-1, 1)) of a 16-bit PCM WAV, or None when unreadable."""
+    found = wav_values(content)
+    return None if found is None else (found[0], as_samples(found[1]))
 
 
 def wav_samples(content: bytes) -> tuple[int, int] | None:
@@ -291,18 +304,22 @@ def wav_header(df: DataFrame, keep: list[str]) -> DataFrame:
     return df.select(*keep, *([] if "content" in keep else ["content"])).mapInArrow(run, schema)
 
 
-def magnitude_frames(samples: np.ndarray, n_fft: int = N_FFT, hop: int = HOP) -> np.ndarray:
+def magnitude_frames(samples: np.ndarray, n_fft: int = N_FFT, hop: int = HOP, first: int = 0, last: int | None = None) -> np.ndarray:
     """Centred STFT magnitudes, shape (frames, n_fft/2 + 1): reflect padding of n_fft/2 on each side,
-    periodic Hann window, frames = 1 + len // hop."""
-    pad = n_fft // 2
-    x = np.pad(samples, pad, mode="reflect") if len(samples) > 1 else np.zeros(len(samples) + 2 * pad)
-    frames = 1 + len(samples) // hop
-    need = (frames - 1) * hop + n_fft
-    if len(x) < need:
-        x = np.concatenate([x, np.zeros(need - len(x))])
-    idx = np.arange(n_fft)[None, :] + hop * np.arange(frames)[:, None]
+    periodic Hann window, frames = 1 + len // hop. With ``first`` and ``last`` only the frames from one to
+    before the other, which read the samples below them and no more."""
+    size = len(samples)
+    last = frames_for(size, hop) if last is None else last
+    span = np.arange(first * hop, max(last - 1, first) * hop + n_fft) - n_fft // 2
+    if size > 1:
+        turn = 2 * (size - 1)  # reflection repeats after this many samples
+        span = np.abs((span + size - 1) % turn - (size - 1))
+        low = span.min()
+        x = as_samples(samples[low : span.max() + 1])[span - low]
+    else:
+        x = np.zeros(len(span))
     window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(n_fft) / n_fft)
-    return np.abs(np.fft.rfft(x[idx] * window, axis=1))
+    return np.abs(np.fft.rfft(np.lib.stride_tricks.sliding_window_view(x, n_fft)[::hop][: last - first] * window, axis=1))
 
 
 def _hz_to_mel(f):
@@ -348,22 +365,47 @@ def chroma_filters(rate: int, n_fft: int = N_FFT, n_chroma: int = 12) -> np.ndar
     return out
 
 
-def frame_features(samples: np.ndarray, rate: int, kind: str, n_mels: int = 128, n_mfcc: int = 10) -> np.ndarray:
-    """Per-frame features of one clip: 'spectrogram', 'mel', 'mfcc' or 'chroma'."""
-    mag = magnitude_frames(samples)
+def feature_blocks(samples: np.ndarray, rate: int, kind: str, n_mels: int = 128, n_mfcc: int = 10, frames: int | None = None) -> Iterator[np.ndarray]:
+    """Per-frame features of one clip, ``BLOCK_FRAMES`` frames at a time: 'spectrogram', 'mel', 'mfcc' or 'chroma'.
+
+    Neighbouring blocks read overlapping samples, so the frames are those of the whole clip. ``frames`` stops after so
+    many. The floor of 'mfcc' hangs on the loudest band of the clip, which is found in a pass of its own.
+    """
+    total = frames_for(len(samples))
+
+    def magnitudes(end: int) -> Iterator[np.ndarray]:
+        for first in range(0, end, BLOCK_FRAMES):
+            yield magnitude_frames(samples, first=first, last=min(first + BLOCK_FRAMES, end))
+
+    wanted = magnitudes(total if frames is None else min(frames, total))
     if kind == "spectrogram":
-        return mag
-    power = mag**2
+        yield from wanted
+        return
     if kind == "chroma":
-        c = power @ chroma_filters(rate).T
-        peak = c.max(axis=1, keepdims=True)
-        return np.divide(c, peak, out=np.zeros_like(c), where=peak > 0)
-    mel = power @ mel_filters(rate, n_mels=n_mels).T
+        pitches = chroma_filters(rate).T
+        for mag in wanted:
+            c = mag**2 @ pitches
+            peak = c.max(axis=1, keepdims=True)
+            yield np.divide(c, peak, out=np.zeros_like(c), where=peak > 0)
+        return
+    bands = mel_filters(rate, n_mels=n_mels).T
     if kind == "mel":
-        return mel
-    db = 10.0 * np.log10(np.maximum(mel, 1e-10))
-    db = np.maximum(db, db.max() - 80.0) if db.size else db
-    return db @ dct_ortho(n_mfcc, n_mels).T
+        yield from (mag**2 @ bands for mag in wanted)
+        return
+    if total <= BLOCK_FRAMES:
+        mels = [mag**2 @ bands for mag in magnitudes(total)]
+        loudest, mels = mels[0].max(), [mels[0][:frames]]
+    else:
+        loudest = max((mag**2 @ bands).max() for mag in magnitudes(total))
+        mels = (mag**2 @ bands for mag in wanted)
+    floor = 10.0 * np.log10(max(loudest, 1e-10)) - 80.0
+    for mel in mels:
+        yield np.maximum(10.0 * np.log10(np.maximum(mel, 1e-10)), floor) @ dct_ortho(n_mfcc, n_mels).T
+
+
+def frame_features(samples: np.ndarray, rate: int, kind: str, n_mels: int = 128, n_mfcc: int = 10) -> np.ndarray:
+    """Per-frame features of one whole clip: 'spectrogram', 'mel', 'mfcc' or 'chroma'."""
+    return np.concatenate(list(feature_blocks(samples, rate, kind, n_mels, n_mfcc)))
 
 
 def audio_features(df: DataFrame, key: str, kind: str, long_form: bool = True, pad_frames: int | None = None) -> DataFrame:
@@ -380,39 +422,31 @@ def audio_features(df: DataFrame, key: str, kind: str, long_form: bool = True, p
     else:
         schema = T.StructType([T.StructField(key, key_type), T.StructField("frames", T.ArrayType(T.ArrayType(T.DoubleType())))])
 
+    def nested(rows: np.ndarray) -> pa.ListArray:
+        """Arrow lists straight from a NumPy matrix, without an object per value."""
+        ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1).astype(np.float64)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _chunks(batches):
             keys = batch.column(batch.schema.get_field_index(key))
-            contents = _binary_values(batch.column(batch.schema.get_field_index("content")))
-            rows, mats = [], []
-            for i, c in enumerate(contents):
-                parsed = read_wav(c) if c is not None else None
+            for i, content in enumerate(batch.column(batch.schema.get_field_index("content"))):
+                parsed = wav_values(content.as_py()) if content.is_valid else None
                 if parsed is None:
                     continue
-                feats = frame_features(parsed[1], parsed[0], kind)
-                if not long_form and pad_frames:
-                    if len(feats) >= pad_frames:
-                        feats = feats[:pad_frames]
-                    else:
+                blocks = feature_blocks(parsed[1], parsed[0], kind, frames=None if long_form else pad_frames)
+                if long_form:
+                    first = 0
+                    for feats in blocks:
+                        frame = pa.array(np.arange(first, first + len(feats), dtype=np.int32))
+                        first += len(feats)
+                        yield pa.RecordBatch.from_arrays([keys.take(pa.array([i] * len(feats))), frame, nested(feats)], names=[key, "frame", "values"])
+                else:
+                    feats = np.concatenate(list(blocks))
+                    if pad_frames:
                         feats = np.vstack([feats, np.zeros((pad_frames - len(feats), feats.shape[1]))])
-                rows.append(i)
-                mats.append(feats)
-            if not rows:
-                continue
-            # Arrow arrays built straight from the NumPy buffers: no per-value Python objects
-            width = mats[0].shape[1]
-            counts = np.array([len(m) for m in mats], dtype=np.int64)
-            values = pa.array(np.concatenate([m.reshape(-1) for m in mats]).astype(np.float64), type=pa.float64())
-            inner = pa.ListArray.from_arrays(pa.array(np.arange(0, (counts.sum() + 1) * width, width, dtype=np.int32)), values)
-            if long_form:
-                owner = np.repeat(np.asarray(rows), counts)
-                frame = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
-                arrays = [keys.take(pa.array(owner)), pa.array(frame, type=pa.int32()), inner]
-                yield pa.RecordBatch.from_arrays(arrays, names=[key, "frame", "values"])
-            else:
-                outer = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), inner)
-                arrays = [keys.take(pa.array(np.asarray(rows))), outer]
-                yield pa.RecordBatch.from_arrays(arrays, names=[key, "frames"])
+                    whole = pa.ListArray.from_arrays(pa.array([0, len(feats)], pa.int32()), nested(feats))
+                    yield pa.RecordBatch.from_arrays([keys.slice(i, 1), whole], names=[key, "frames"])
 
     return df.select(key, "content").mapInArrow(run, schema)
 

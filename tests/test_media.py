@@ -1,11 +1,13 @@
 """Image resizing and short-time audio features on generated images and tones."""
 
 import io
+import tracemalloc
 import wave
 
 import numpy as np
 import pytest
 
+from kiln.operators import media
 from kiln.operators.media import (
     audio_features,
     bilinear_resize,
@@ -134,3 +136,30 @@ def test_long_form_frames_match_direct_features(spark):
         mine = sorted((r["frame"], r["values"]) for r in rows if r["k"] == name)
         assert [f for f, _ in mine] == list(range(len(direct)))
         assert np.allclose(np.array([v for _, v in mine]), direct)
+
+
+@pytest.mark.parametrize("kind", ["spectrogram", "mel", "mfcc", "chroma"])
+@pytest.mark.parametrize("size", [0, 1, 2, 700, 2048, 20_001])
+def test_blocks_give_the_frames_of_the_whole_clip(monkeypatch, kind, size):
+    samples = np.random.default_rng(size).normal(size=size) * np.linspace(0, 1, size)
+    whole = frame_features(samples, 16000, kind)
+    assert len(whole) == 1 + size // 512
+    monkeypatch.setattr(media, "BLOCK_FRAMES", 7)
+    blocks = list(media.feature_blocks(samples, 16000, kind))
+    assert max(map(len, blocks)) <= 7 and np.allclose(np.concatenate(blocks), whole)
+    assert np.allclose(np.concatenate(list(media.feature_blocks(samples, 16000, kind, frames=9))), whole[:9])
+    if size > 1:
+        padded = np.pad(samples, 1024, mode="reflect")
+        window = 0.5 - 0.5 * np.cos(2 * np.pi * np.arange(2048) / 2048)
+        plain = [np.abs(np.fft.rfft(padded[at : at + 2048] * window)) for at in range(0, size + 1, 512)]
+        assert np.allclose(magnitude_frames(samples), plain)
+
+
+def test_long_clip_in_bounded_memory():
+    """Ten minutes of two channels: the frames alone would take 460 MB at once."""
+    values = np.random.default_rng(0).integers(-9000, 9000, (600 * 48_000, 2)).astype(np.int16)
+    tracemalloc.start()
+    frames = sum(map(len, media.feature_blocks(values, 48_000, "mel")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert frames == 1 + len(values) // 512 and peak < 100e6
