@@ -17,9 +17,11 @@ import heapq
 import os
 from collections.abc import Iterator
 from itertools import count
+from operator import itemgetter
 from struct import pack
 from zlib import crc32
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import sentencepiece
@@ -32,13 +34,15 @@ SPACE = "▁"
 N_BEST = 3
 #: What the id for unknown characters is decoded to.
 UNKNOWN = " \u2047 ".encode()
-#: Each task keeps this many words of at most so many letters: about 150 MB, 400 MB if all are as long as allowed.
-CACHE_WORDS = 400_000
+#: Each task keeps this many words of at most so many letters: about 80 MB, 250 MB if all are as long as allowed.
+CACHE_WORDS = 250_000
 CACHED_LETTERS = 32
 #: A search drops the paths it can't need whenever it holds more than this.
 QUEUED_PATHS = 256
 #: Bytes of ids that a task collects before it passes them on, about.
-HELD_BYTES = 16 << 20
+HELD_BYTES = 4 << 20
+#: Ids that are decoded at a time.
+BLOCK_IDS = 1 << 14
 #: How much worse than the worst piece a byte piece scores.
 BYTE_PENALTY = 10.0
 
@@ -57,8 +61,12 @@ class Lattice(dict):
         every = range(read.get_piece_size())
         self.pieces = {read.id_to_piece(i): (read.get_score(i), pack("<I", i)) for i in every if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i))}
         self.bytes = {int(read.id_to_piece(i)[1:-1], 16): pack("<I", i) for i in every if read.is_byte(i)}
-        #: The pieces, and all other beginnings or endings of pieces with an empty value.
-        self.beginnings = dict.fromkeys((p[:k] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
+        self.letters = {p for p in self.pieces if len(p) == 1}
+        self.finder = ahocorasick.Automaton()
+        for piece, (score, _) in self.pieces.items():
+            self.finder.add_word(piece, (len(piece) - 1, score))
+        self.finder.make_automaton()
+        #: The pieces, and all other endings of pieces with an empty value.
         self.endings = dict.fromkeys((p[k:] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
@@ -87,29 +95,21 @@ class Lattice(dict):
 
     def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
         """For every position the best score up to it, the best by another last piece, and where the best one's begins."""
-        look_up, size = self.beginnings.get, len(word)
-        best, second, starts = [-np.inf] * (size + 1), [-np.inf] * (size + 1), [0] * (size + 1)
+        size = len(word) + 1
+        best, second, starts = [-np.inf] * size, [-np.inf] * size, [0] * size
         best[0] = 0.0
-        for i, part in enumerate(word):
-            before, j = best[i], i + 1
-            piece = look_up(part)
-            if not piece:
-                total = before + self.byte_score * len(part.encode())
-                if total >= best[j]:
-                    best[j], second[j], starts[j] = total, best[j], i
-                elif total > second[j]:
-                    second[j] = total
-            while piece is not None:
-                if piece:
-                    total = before + piece[0]
-                    if total >= best[j]:
-                        best[j], second[j], starts[j] = total, best[j], i
-                    elif total > second[j]:
-                        second[j] = total
-                j += 1
-                if j > size:
-                    break
-                piece = look_up(word[i:j])
+        places = self.finder.iter(word)  # by their ends, for equal ends the longest first
+        if not self.letters.issuperset(word):
+            spelled = ((i, (0, self.byte_score * len(c.encode()))) for i, c in enumerate(word) if c not in self.letters)
+            places = heapq.merge(places, spelled, key=itemgetter(0))
+        for end, (before, score) in places:
+            start = end - before
+            end += 1
+            total = best[start] + score
+            if total >= best[end]:
+                second[end], best[end], starts[end] = best[end], total, start
+            elif total > second[end]:
+                second[end] = total
         return best, second, starts
 
     def into(self, word: str, end: int, best: list[float]) -> list[tuple[float, int, float, bytes]]:
@@ -203,10 +203,13 @@ class Speller:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids spell, without the space that every text is taken to begin with."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)
-        return self.letters[places].tobytes().decode("utf-8", "replace").removeprefix(" ")
+        parts = []
+        for at in range(0, len(ids), BLOCK_IDS):
+            some = ids[at : at + BLOCK_IDS]
+            sizes = self.sizes[some]
+            ends = np.cumsum(sizes)
+            parts.append(self.letters[np.arange(ends[-1]) + np.repeat(self.starts[some] - ends + sizes, sizes)].tobytes())
+        return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
 
 
 def words_of(text: str) -> list[str]:
