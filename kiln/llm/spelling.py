@@ -37,6 +37,12 @@ MOVES += [MOVES[i] - MOVES[j] for i, j in permutations(range(LETTER_GROUPS), 2)
 HOME, SAME_BLOCK, VISITOR = 0, 1, 2
 
 
+def _joined(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A join of two tables that grow with the words. Stored words take far more room in memory than in their files,
+    by which Spark would judge a table small enough to send it whole through the driver."""
+    return left.join(right.hint("merge"), key, how)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -141,7 +147,7 @@ def near_words(words: DataFrame) -> DataFrame:
     own = lambda count: F.array(F.pmod(F.xxhash64("word"), F.col(count)).cast("int"))
     every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
     placed = (
-        dealt.join(tiles, "block")
+        _joined(dealt, tiles, "block")
         .withColumn("row", F.explode(F.when(home, own("rows")).otherwise(every("rows"))))
         .withColumn("column", F.explode(F.when(home, every("columns")).otherwise(own("columns"))))
     )
@@ -161,7 +167,7 @@ def _roots(forms: DataFrame, folder: str) -> DataFrame:
     while True:
         turn += 1
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("far"))
-        moved = roots.join(onward, "root", "left").select("word", F.coalesce("far", "root").alias("root"), F.col("far").isNotNull().alias("moved"))
+        moved = _joined(roots, onward, "root", "left").select("word", F.coalesce("far", "root").alias("root"), F.col("far").isNotNull().alias("moved"))
         stored = materialize(moved, f"{folder}/roots-{turn}")
         roots = stored.select("word", "root")
         if stored.filter("moved").isEmpty():
@@ -179,9 +185,9 @@ def group_variants(texts: DataFrame, shortest: int = 5, rarest: int = 3, times:
     folder = run_folder(texts.sparkSession, "spelling")
     words = materialize(count_words(texts, shortest, rarest), f"{folder}/words")
     common = F.col("form_n") >= times * F.col("n")
-    found = words.join(near_words(words), "word", "left").select(
+    found = _joined(words, near_words(words), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), *[F.when(common, F.col(c)).alias(c) for c in ("form", "form_n")]
     )
     found = materialize(found, f"{folder}/found")
     roots = _roots(found.filter(F.col("form").isNotNull()), folder)
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return _joined(found, roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

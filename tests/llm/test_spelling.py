@@ -66,3 +66,18 @@ def test_very_long_words(spark):
     assert {w: r[:1] + r[2:] for w, r in result.items()} == {
         long: (None, 6, 2, None), long[:777] + long[778:]: (long, 3, 1, 6), long[:-1] + "c": (long, 3, 1, 6)
     }
+
+
+def test_no_table_of_words_is_broadcast(spark, monkeypatch):
+    plans = []
+    store = spelling.materialize
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, path)
+
+    monkeypatch.setattr(spelling, "materialize", noted)
+    result = spelling.group_variants(texts_of(spark, {"aaaaa": 3, "aaaab": 6, "aaabb": 12}))
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 3
+    assert not any("Broadcast" in plan for plan in plans)
