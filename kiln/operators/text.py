@@ -9,7 +9,7 @@ no single task receives every occurrence of a frequent word.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.plans.ranking import rank_by_order
@@ -20,14 +20,34 @@ BROADCAST_BYTES = 64 << 20
 HOT_TOKENS = 20_000
 
 
+def row_token_counts(rows: DataFrame, keep: list[str], tokens: str) -> DataFrame:
+    """``keep``, token, n: every different token of each row with its occurrences there.
+
+    Equal tokens stand side by side once a row's tokens are sorted, so a task counts them row by row and holds no
+    more than one row, however many rows it reads.
+    """
+    ordered = rows.select(*keep, F.sort_array(F.col(tokens)).alias("_sorted"))
+    places = F.sequence(F.lit(0), F.greatest(F.size("_sorted") - 1, F.lit(0)))
+    first = lambda i: (i == 0) | ~F.get("_sorted", i).eqNullSafe(F.get("_sorted", i - 1))
+    starts = ordered.select(*keep, "_sorted", F.filter(places, first).alias("_starts"))
+    end = lambda k: F.coalesce(F.get("_starts", k + 1), F.size("_sorted"))
+    runs = F.transform("_starts", lambda i, k: F.struct(F.get("_sorted", i).alias("token"), (end(k) - i).cast("long").alias("n")))
+    return starts.select(*keep, F.explode(runs).alias("_run")).select(*keep, "_run.token", "_run.n").filter(F.col("n") > 0)
+
+
 def token_counts(docs: DataFrame, key: list[str], tokens: str) -> DataFrame:
     """(token, freq, docs): occurrences over all documents and documents containing the token.
 
-    Counting per (document, token) first is combined map-side, since a document's tokens never leave
-    its partition; the second aggregate then combines per token.
+    Rows with the same ``key`` are one document. Only the tokens of such rows are told apart by document; those of
+    all others are added up per token at once, so a task holds one entry per token, not one per document and token.
     """
-    per_doc = docs.select(*key, F.explode(F.col(tokens)).alias("token")).groupBy(*key, "token").agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy("token").agg(F.sum("_n").cast("long").alias("freq"), F.count(F.lit(1)).cast("long").alias("docs"))
+    alone = F.count(F.lit(1)).over(Window.partitionBy(*key)) == 1
+    marked = docs.select(*key, F.col(tokens).alias("_tokens")).withColumn("_alone", alone)
+    document = [F.when(~F.col("_alone"), F.col(k)).alias(f"_key{i}") for i, k in enumerate(key)]
+    counts = row_token_counts(marked, [*key, "_alone"], "_tokens").groupBy("token", "_alone", *document)
+    counts = counts.agg(F.sum("n").alias("_n"), F.count(F.lit(1)).alias("_rows"))
+    documents = F.sum(F.when(F.col("_alone"), F.col("_rows")).otherwise(1))
+    return counts.groupBy("token").agg(F.sum("_n").cast("long").alias("freq"), documents.cast("long").alias("docs"))
 
 
 def _with_specials(ranked: DataFrame, specials: list[str]) -> DataFrame:

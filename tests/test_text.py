@@ -108,3 +108,33 @@ def test_repeated_keys_give_the_same_rows_at_every_size(spark, monkeypatch):
     monkeypatch.setattr(text_ops, "BROADCAST_BYTES", 2)
     assert both() == small
     assert small[0] == [(1, [2, 3]), (1, [3]), (1, [3]), (2, []), (3, []), (4, [0, 0])]
+
+
+def test_token_counts_merge_rows_of_one_document(spark):
+    rows = [(1, ["a", "b", "a", None]), (1, ["a", "c"]), (2, ["a"]), (3, []), (4, None), (None, ["b"]), (None, ["b", "b"])]
+    df = spark.createDataFrame(rows, "doc long, tokens array<string>")
+    got = {r["token"]: (r["freq"], r["docs"]) for r in token_counts(df, ["doc"], "tokens").collect()}
+    assert got == {"a": (4, 2), "b": (4, 2), "c": (1, 1), None: (1, 1)}
+
+
+def test_token_counts_hold_one_entry_per_token(spark):
+    df = spark.range(0, 60_000, 1, 2).selectExpr("id AS doc", "transform(sequence(1, 20), i -> concat('t', i)) AS tokens")
+    counts = token_counts(df, ["doc"], "tokens")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = counts._jdf.queryExecution().executedPlan()
+        assert len(plan.executeCollect()) == 20
+        widest = _widest_aggregate(plan)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert 20 <= widest < 1000
+
+
+def _widest_aggregate(plan) -> int:
+    """The most rows that any aggregate of an executed plan gave."""
+    own = 0
+    if "Aggregate" in plan.nodeName():
+        own = plan.metrics().apply("numOutputRows").value()
+    children = plan.children()
+    inner = [_widest_aggregate(children.apply(i)) for i in range(children.size())]
+    return max([own, *inner])
