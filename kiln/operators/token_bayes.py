@@ -12,6 +12,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.text import row_token_counts
 from kiln.session import materialize
 
 
@@ -29,7 +30,7 @@ class TokenBayes:
         ``key`` tells the rows apart. Tokens that no training text had say nothing, so a text without any known token
         gets the most frequent class.
         """
-        counts = texts.select(F.col(key).alias("_key"), F.explode(tokens).alias("token")).groupBy("_key", "token").agg(F.count("*").alias("n"))
+        counts = row_token_counts(texts.select(F.col(key).alias("_key"), F.col(tokens).alias("_tokens")), ["_key"], "_tokens")
         places = range(len(self.classes))
         found = counts.join(self.weights, "token").groupBy("_key").agg(*[F.sum(F.col("n") * F.col("shares")[i]).alias(f"_s{i}") for i in places])
         scores = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) + F.lit(self.priors[i]) for i in places])

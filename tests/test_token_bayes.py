@@ -1,5 +1,6 @@
 """The token classifier against a plain count."""
 
+import re
 from collections import Counter
 from math import log
 
@@ -45,3 +46,12 @@ def test_more_tokens_than_a_million(spark, tmp_path):
 def test_no_labels(spark, tmp_path):
     with pytest.raises(ValueError):
         fit_token_bayes(spark.createDataFrame([], "tokens array<string>, y int"), "tokens", "y", str(tmp_path))
+
+
+def test_tokens_are_counted_within_rows(spark, tmp_path):
+    """Scoring keeps no table of all texts and tokens in a task's memory."""
+    texts = spark.createDataFrame([(1, ["a", "b", "a"], 0), (2, ["b"], 1)], "id long, tokens array<string>, y int")
+    scored = fit_token_bayes(texts, "tokens", "y", str(tmp_path / "model")).predict(texts, "id", "tokens")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Aggregate\(keys=\[_key#\d+L?\]", plan)
+    assert not re.search(r"Aggregate\(keys=\[_key#\d+L?, token#\d+\]", plan)
