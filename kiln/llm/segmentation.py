@@ -4,7 +4,8 @@ Pieces never run across a word start (a space, written as a low line), so a text
 its words. For a word, a forward pass finds the best score up to every position; these scores are exact
 heuristics for an A-star search backwards from the end, which yields segmentations from best to worst. The best
 ``n`` of a text differ from its best one in at most n - 1 words, those that lose least by a second choice. The
-search goes beyond the best path and that loss in these words only.
+search goes beyond the best path and that loss in these words only. The forward passes over all different words of
+a group of texts run together in NumPy, one letter further at a time.
 
 Characters outside the vocabulary become byte pieces. Equal scores are ordered by place: later words change
 first. Whole texts are segmented; an empty or NULL text has one segmentation without pieces. Each row is segmented by
@@ -23,6 +24,7 @@ from zlib import crc32
 
 import ahocorasick
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +36,15 @@ SPACE = "▁"
 N_BEST = 3
 #: What the id for unknown characters is decoded to.
 UNKNOWN = " \u2047 ".encode()
-#: Each task keeps this many words of at most so many letters: about 80 MB, 250 MB if all are as long as allowed.
-CACHE_WORDS = 250_000
+#: Each task keeps the searches of this many words of at most so many letters, about 30 MB.
+CACHE_WORDS = 50_000
 CACHED_LETTERS = 32
+#: Letters of the texts that are segmented together, about. So many words of similar length take their steps together.
+GROUP_LETTERS = 1 << 21
+BLOCK_WORDS = 1 << 12
+#: A character takes so many bits; this one is none.
+LETTER_BITS = 21
+NO_LETTER = 0x110000
 #: A search drops the paths it can't need whenever it holds more than this.
 QUEUED_PATHS = 256
 #: Bytes of ids that a task collects before it passes them on, about.
@@ -47,8 +55,36 @@ BLOCK_IDS = 1 << 14
 BYTE_PENALTY = 10.0
 
 
+class Tree:
+    """The beginnings of all pieces as numbered nodes, to follow many texts at once. Node 0 is no piece.
+
+    ``scores`` has minus infinity for beginnings that are not pieces themselves.
+    """
+
+    def __init__(self, pieces: dict[str, tuple[float, int]]):
+        starts = sorted({p[:k] for p in pieces for k in range(1, len(p) + 1)})
+        number = {"": 0} | {p: i for i, p in enumerate(starts, 1)}
+        self.steps = pd.Index([number[p[:-1]] << LETTER_BITS | ord(p[-1]) for p in starts])
+        self.scores, self.ids = map(np.array, zip((-np.inf, 0), *(pieces.get(p, (-np.inf, 0)) for p in starts), strict=True))
+        self.depths = np.array([1, *map(len, starts)])
+
+    def walk(self, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every size from 1 the places in ``letters`` where a piece of that many letters starts, and its node.
+
+        ``letters`` goes by place, then text, and ends in a row of ``NO_LETTER``.
+        """
+        flat, places, node, ahead = letters.ravel(), np.flatnonzero(letters != NO_LETTER), 0, 0
+        while len(places):
+            node = self.steps.get_indexer(node << LETTER_BITS | flat[places + ahead]) + 1
+            known = node > 0
+            places, node = places[known], node[known]
+            whole = self.scores[node] > -np.inf
+            yield places[whole], node[whole]
+            ahead += letters.shape[1]
+
+
 class Lattice(dict):
-    """Word -> (ids of its best segmentation, their score, what the second best loses), kept for short words seen before.
+    """Word -> its ``n`` best segmentations as (score, ids), kept for short words searched before.
 
     The forward pass keeps three numbers per position. The pieces that end at a position are looked
     up again where a path comes by, so time and memory grow with the length of a text that has no spaces.
@@ -69,29 +105,100 @@ class Lattice(dict):
         #: The pieces, and all other endings of pieces with an empty value.
         self.endings = dict.fromkeys((p[k:] for p in self.pieces for k in range(1, len(p))), ()) | self.pieces
         self.byte_score = min(s for s, _ in self.pieces.values()) - BYTE_PENALTY
+        self.tree = Tree({p: (score, read.piece_to_id(p)) for p, (score, _) in self.pieces.items()})
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("the model has pieces that run across a word start")
 
-    def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        spelled = SPACE + word
-        best, second, starts = self.forward(spelled)
-        at, ids, loss = len(spelled), [], np.inf
+    def __missing__(self, word: str) -> list[tuple[float, bytes]]:
+        found = self.search(SPACE + word)
+        if len(word) <= CACHED_LETTERS:
+            if len(self) >= CACHE_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+    def best(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each word the score of its best segmentation, what the second best loses, where its ids start and how many
+        they are; then the ids of all words."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        order, short = np.argsort(sizes, kind="stable"), np.count_nonzero(sizes <= CACHED_LETTERS)
+        scores, losses = np.empty((2, len(words)))
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        found = [np.zeros(0, np.int64)]
+        for at in range(0, short, BLOCK_WORDS):
+            block = order[at : min(at + BLOCK_WORDS, short)]
+            scores[block], losses[block], lengths[block], ids = self.best_of_block([words[i] for i in block])
+            found.append(ids)
+        for i in order[short:]:
+            scores[i], losses[i], ids = self.best_of_long(SPACE + words[i])
+            lengths[i] = len(ids)
+            found.append(ids)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        return scores, losses, starts, lengths, np.concatenate(found)
+
+    def best_of_block(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Scores, losses, numbers of ids and all ids for words sorted by length. Arrays go by place, then word."""
+        sizes, column = np.array([len(w) + 1 for w in words]), np.arange(len(words))
+        rows = sizes[-1] + 1
+        letters = np.array([SPACE + w for w in words], f"<U{rows}").view("<u4").reshape(-1, rows).T.astype(np.int64)
+        letters[np.arange(rows)[:, None] >= sizes] = NO_LETTER
+        widths = 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF)  # in bytes
+        pieces = []
+        for places, node in self.tree.walk(letters):
+            score = self.tree.scores[node]
+            if not pieces:  # of one letter: those outside the vocabulary are spelled in bytes
+                every, known = np.zeros(letters.size, np.int64), self.byte_score * widths.ravel()
+                every[places], known[places] = node, score
+                places, node, score = np.arange(letters.size), every, known
+            pieces.append((places % len(words), node, score, np.searchsorted(places, np.arange(rows + 1) * len(words))))
+        best, second = np.full((2, rows, len(words)), -np.inf)
+        last = np.zeros((rows, len(words)), np.int64)
+        best[0] = 0.0
+        for end in range(1, rows):
+            for start in range(max(0, end - len(pieces)), end):
+                where, node, score, bounds = pieces[end - start - 1]
+                here = slice(bounds[start], bounds[start + 1])
+                if here.start == here.stop:
+                    continue
+                word = where[here]
+                total, before = best[start, word] + score[here], best[end, word]
+                won = total >= before
+                second[end, word] = np.where(won, before, np.maximum(second[end, word], total))
+                best[end, word] = np.maximum(before, total)
+                last[end, word[won]] = node[here][won]
+
+        at, losses, lengths, found, there = sizes, np.full(len(words), np.inf), np.zeros(len(words), np.int64), [], []
+        while at.any():
+            node, letter = last[at, column], at - 1
+            losses = np.minimum(losses, best[at, column] - second[at, column])
+            found.append(np.where(node > 0, self.tree.ids[node], ~letters[letter, column]))
+            there.append(at > 0)
+            lengths += there[-1] * np.where(node > 0, 1, widths[letter, column])
+            at = np.maximum(at - self.tree.depths[node], 0)
+        ids = np.array(found[::-1]).T[np.array(there[::-1]).T]
+        outside = (~ids[ids < 0]).astype("<u4").tobytes().decode("utf-32-le")
+        if outside:
+            places = np.ones(len(ids), np.int64)
+            places[ids < 0] = [len(c.encode()) for c in outside]
+            ids = np.repeat(ids, places)
+            ids[ids < 0] = np.frombuffer(self.spell(outside), "<u4")
+        return best[sizes, column], losses, lengths, ids
+
+    def best_of_long(self, word: str) -> tuple[float, float, np.ndarray]:
+        """Score, loss and ids of one word of any length."""
+        best, second, starts = self.forward(word)
+        at, ids, loss = len(word), [], np.inf
         while at:
             loss = min(loss, best[at] - second[at])
             start = starts[at]
-            part = spelled[start:at]
+            part = word[start:at]
             ids.append(self.pieces[part][1] if part in self.pieces else self.spell(part))
             at = start
-        entry = (b"".join(reversed(ids)), best[-1], loss)
-        if len(word) <= CACHED_LETTERS:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = entry
-        return entry
+        return best[-1], loss, np.frombuffer(b"".join(reversed(ids)), "<u4")
 
-    def spell(self, char: str) -> bytes:
-        """The byte pieces of a character outside the vocabulary."""
-        return b"".join([self.bytes[b] for b in char.encode()])
+    def spell(self, chars: str) -> bytes:
+        """The byte pieces of characters outside the vocabulary."""
+        return b"".join([self.bytes[b] for b in chars.encode()])
 
     def forward(self, word: str) -> tuple[list[float], list[float], list[int]]:
         """For every position the best score up to it, the best by another last piece, and where the best one's begins."""
@@ -162,26 +269,47 @@ class Lattice(dict):
 
     def segment(self, text: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a text as (score, little-endian 32-bit ids), best first."""
-        if not text:
-            return [(0.0, b"")]
-        words = words_of(text)
-        best, scores, losses = zip(*map(self.__getitem__, words), strict=True)
-        best, score, loss = list(best), sum(scores), np.array(losses)
+        return next(self.segment_all([text]))
+
+    def segment_all(self, texts: list[str]) -> Iterator[list[tuple[float, bytes]]]:
+        """The ``n`` best segmentations of each text. Words that are equal are looked at once."""
+        split = [words_of(text) if text else [] for text in texts]
+        words = pa.array([word for part in split for word in part], pa.string()).dictionary_encode()
+        scores, losses, starts, lengths, ids = self.best(words.dictionary.to_pylist())
+        which = words.indices.to_numpy()
+        lengths = lengths[which]
+        ends = np.cumsum(lengths)
+        begins = ends - lengths
+        ids = ids[np.arange(lengths.sum()) + np.repeat(starts[which] - begins, lengths)].astype("<u4")
+        at = 0
+        for part in split:
+            if not part:
+                yield [(0.0, b"")]
+                continue
+            here = slice(at, at + len(part))
+            at = here.stop
+            first, own = begins[here.start], which[here]
+            best = ids[first : ends[at - 1]].tobytes()
+            yield self.choose(part, scores[own].tolist(), losses[own], best, 4 * (begins[here] - first), 4 * (ends[here] - first))
+
+    def choose(self, words: list[str], scores: list[float], loss: np.ndarray, ids: bytes, begins: np.ndarray, ends: np.ndarray) -> list[tuple[float, bytes]]:
+        """The ``n`` best segmentations of a text from the best of each word, whose ids are the bytes from begin to end."""
+        score = sum(scores)
         few = min(self.n - 1, len(words))
         border = np.partition(loss, few - 1)[few - 1] if few else -np.inf
         open_words = np.flatnonzero((loss <= border) & np.isfinite(loss))
         open_words = sorted(open_words[np.argsort(loss[open_words], kind="stable")][:few].tolist())
-        found = {at: self.search(SPACE + words[at]) for at in open_words}
+        found = {at: self[words[at]] for at in open_words}
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in open_words:
             options = enumerate(found[at])
             mixed = [(lost + scores[at] - s, (*taken, k)) for k, (s, _) in options for lost, taken in choices]
             choices = heapq.nsmallest(self.n, mixed)
+        between = [ids[a:b] for a, b in zip([0, *ends[open_words]], [*begins[open_words], len(ids)], strict=True)]
         out = []
         for lost, taken in choices:
-            for at, k in zip(open_words, taken, strict=True):
-                best[at] = found[at][k][1]
-            out.append((score - lost, b"".join(best)))
+            spelled = [found[at][k][1] for at, k in zip(open_words, taken, strict=True)]
+            out.append((score - lost, b"".join([x for pair in zip(between, [*spelled, b""], strict=True) for x in pair])))
         return out
 
 
@@ -230,6 +358,20 @@ def words_of(text: str) -> list[str]:
     return words + [spaces[1:]] if spaces else words
 
 
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+    """The ids and texts of each batch, cut where the texts have enough letters."""
+    for batch in batches:
+        names, texts, letters = [], [], 0
+        for name, body in zip(*batch.columns, strict=True):
+            names.append(name.as_py())
+            texts.append(body.as_py() or "")
+            letters += len(texts[-1])
+            if letters > GROUP_LETTERS:
+                yield names, texts
+                names, texts, letters = [], [], 0
+        yield names, texts
+
+
 def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id", text: str = "text", ids: bool = True) -> DataFrame:
     """Up to ``n`` rows per row of ``docs``: doc_id, rank (from 1), score, n_pieces, ids_crc32 and, if asked for, the ids.
 
@@ -250,10 +392,10 @@ def segment(docs: DataFrame, model: str, n: int = N_BEST, doc_id: str = "doc_id"
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(definition.value, n)
-        for batch in batches:
+        for names, texts in groups(batches):
             rows, every, held = [], [], 0
-            for name, body in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for rank, (score, found) in enumerate(lattice.segment(body.as_py() or ""), 1):
+            for name, segmentations in zip(names, lattice.segment_all(texts), strict=True):
+                for rank, (score, found) in enumerate(segmentations, 1):
                     rows.append((name, rank, score, len(found) // 4, crc32(found)))
                     if ids:
                         every.append(found)

@@ -79,6 +79,25 @@ def test_long_text_without_spaces(lattice, spell):
     assert text not in lattice
 
 
+def test_words_together_as_one_by_one(lattice):
+    """Short words take their steps together, with the results that each has alone."""
+    rng = np.random.default_rng(7)
+    letters = list("etaoinshrdlu,.\n\0é\U0001f9ff\u0e01") + [SPACE]  # made up for this test
+    words = ["", *("".join(rng.choice(letters, size)) for size in rng.integers(1, 40, 3000))]
+    scores, losses, starts, lengths, ids = lattice.best(words)
+    for word, score, loss, start, length in zip(words, scores, losses, starts, lengths, strict=True):
+        want = lattice.best_of_long(SPACE + word)
+        assert (score, loss) == want[:2] and ids[start : start + length].tolist() == want[2].tolist()
+
+
+def test_few_words_are_looked_at_alone(lattice, monkeypatch):
+    """However many different words a text has, only those that may take a second choice are gone through one by one."""
+    alone, forward = [], lattice.forward
+    monkeypatch.setattr(lattice, "forward", lambda word: alone.append(word) or forward(word))
+    assert len(lattice.segment(" ".join(f"word{i}" for i in range(5000)))) == 4
+    assert len(alone) <= 3
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert decode(segment(empty, MODEL), MODEL).collect() == []
