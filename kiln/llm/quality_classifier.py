Quality classifier: find the features of many words at once

Symptom: op10_quality_classifier took 613 CPU seconds a GB on 0.51 GB of input, 566 of them in Python.
Evidence: a profile of scoring showed most of the time in words new to the task, each cut into n-grams and hashed in a Python loop; most n-grams had been hashed before.
Fix: texts are scored in groups of about 4 MB. Arrow splits them and finds their distinct words, and NumPy gives these words their n-grams, each hashed once per table of words. The cache of up to 500,000 words per task is gone. Scores differ by rounding only (1e-15 at most on 7,500 texts).
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 641 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4667 -> 2144 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 104 -> 50 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 270 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,19 +5,23 @@ it also contributes a mark, as repetition is a sign of poor text. The average go
 two classes. Vectors and output are trained by stochastic gradient descent in NumPy on a bounded sample of
 labelled rows (``SAMPLE_ROWS``).
 
-As the output is linear in the average, scoring needs one number per word, which each task keeps for the
-words it has seen. Whole texts are scored, each alone. A text without words gets the share of good texts
-in the sample.
+As the output is linear in the average, scoring needs one number per word. Texts are scored in groups, so that
+a word or n-gram that returns within a group is looked up once. Whole texts are scored, each by its own words.
+A text without words gets the share of good texts in the sample.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,17 +35,48 @@ WIDTH = 8
 GRAMS = (2, 3)
 EPOCHS = 8
 BATCH = 32
-#: Each task keeps the says of this many words of at most so many bytes: 150 MB at most, about.
-CACHE_WORDS = 500_000
-CACHED_BYTES = 64
+#: Texts are scored together up to about this many bytes, a longer text alone.
+GROUP_BYTES = 4 << 20
+#: So many words of at most so many bytes get their features at once: 100 MB at most, about.
+TABLE_WORDS = 10_000
+TABLE_BYTES = 64
 REPEAT = 0  # the feature that marks a repeated word
 
 
-def features(word: bytes) -> list[int]:
+def _marked(word: bytes) -> str:
+    return f"<{word.decode('utf-8', 'replace')}>"
+
+
+def _buckets(parts: Iterable[str]) -> np.ndarray:
+    return 1 + np.fromiter(map(xxhash.xxh32_intdigest, parts), np.int64) % (BUCKETS - 1)
+
+
+def features(word: bytes) -> np.ndarray:
     """Buckets of a word and of its character n-grams, with marks at both ends."""
-    letters = f"<{word.decode('utf-8', 'replace')}>"
-    parts = {letters[i : i + n] for n in GRAMS for i in range(len(letters) - n + 1)} | {letters}
-    return [1 + xxhash.xxh32_intdigest(p) % (BUCKETS - 1) for p in parts]
+    letters = _marked(word)
+    return _buckets({letters[i : i + n] for n in GRAMS for i in range(len(letters) - n + 1)} | {letters})
+
+
+def features_of_many(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` of many short words: for each feature the place of its word in ``words``, and its bucket.
+
+    An n-gram that several words share is hashed once. The letters form a table as wide as the longest word.
+    """
+    marked = [*map(_marked, words)]
+    sizes = np.array([*map(len, marked)])
+    letters = np.array(marked).view(np.uint32).reshape(len(marked), -1)  # code points
+    whole = np.flatnonzero(~np.isin(sizes, GRAMS))  # a word of one letter is an n-gram itself
+    places, buckets = [whole], [_buckets(marked[i] for i in whole)]
+    for n in GRAMS:
+        place, start = np.nonzero(np.arange(letters.shape[1]) <= sizes[:, None] - n)
+        shape = (sys.maxunicode + 1,) * n
+        gram, distinct = pd.factorize(np.ravel_multi_index([letters[place, start + i] for i in range(n)], shape))
+        codes = [column.tolist() for column in np.unravel_index(distinct, shape)]
+        hashed = _buckets(map("".join, zip(*(map(chr, column) for column in codes), strict=True)))
+        place, gram = np.divmod(pd.unique(place * len(distinct) + gram), len(distinct))  # once per word
+        places.append(place)
+        buckets.append(hashed[gram])
+    return np.concatenate(places), np.concatenate(buckets)
 
 
 @dataclass(frozen=True)
@@ -58,7 +93,7 @@ def _bag(text: bytes | None, seen: dict[bytes, np.ndarray]) -> tuple[np.ndarray,
     found = []
     for word in words:
         if word not in seen:
-            seen[word] = np.array(features(word), np.int32)
+            seen[word] = features(word).astype(np.int32)
         found.append(seen[word])
     repeats = sum(map(eq, words, words[1:]))
     every = np.concatenate([*found, np.full(repeats, REPEAT, np.int32)]) if words else np.empty(0, np.int32)
@@ -100,40 +135,56 @@ def train(texts: list[bytes | None], labels: np.ndarray, seed: int = 1) -> Quali
     return QualityModel(says, float(bias[1] - bias[0]), good)
 
 
-class WordSays(dict):
-    """Short word -> (sum of its features' says, number of features), emptied when it grows too large."""
+class WordSays:
+    """Scores texts by what their words say."""
 
     def __init__(self, model: QualityModel):
-        super().__init__()
-        self.model, self.says = model, model.says.tolist()
-
-    def __missing__(self, word: bytes) -> tuple[float, int]:
-        found = features(word)
-        value = (sum(map(self.says.__getitem__, found)), len(found))
-        if len(word) <= CACHED_BYTES:
-            if len(self) >= CACHE_WORDS:
-                self.clear()
-            self[word] = value
-        return value
+        self.model = model
+
+    def _words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Per word the sum of its features' says, and the number of features."""
+        says, sizes = np.zeros(len(words)), np.zeros(len(words), np.int64)
+        short = np.array([len(word) <= TABLE_BYTES for word in words], bool)
+        for i in np.flatnonzero(~short):
+            found = features(words[i])
+            says[i], sizes[i] = self.model.says[found].sum(), len(found)
+        for some in batched(np.flatnonzero(short), TABLE_WORDS):
+            place, bucket = features_of_many([words[i] for i in some])
+            says[[*some]] = np.bincount(place, self.model.says[bucket])
+            sizes[[*some]] = np.bincount(place)
+        return says, sizes
+
+    def _group(self, texts: pa.Array) -> np.ndarray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))  # looks at bytes only, so they need not be valid text
+        filled = pc.not_equal(split.flatten(), "")  # white space at either end of a text leaves an empty word
+        text = pc.list_parent_indices(split).filter(filled).to_numpy()
+        words = split.flatten().filter(filled).view(pa.binary()).dictionary_encode()
+        word = words.indices.to_numpy()
+        says, sizes = self._words(words.dictionary.to_pylist())
+        repeats = np.bincount(text[1:][(word[1:] == word[:-1]) & (text[1:] == text[:-1])], minlength=len(texts))
+        total = np.bincount(text, says[word], len(texts)) + repeats * self.model.says[REPEAT]
+        size = np.bincount(text, sizes[word], len(texts)) + repeats
+        chance = 1 / (1 + np.exp(-np.clip(total / np.maximum(size, 1) + self.model.intercept, -700, 700)))
+        return np.where(size > 0, chance, self.model.unknown)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        """The score of each of the binary ``texts``."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // GROUP_BYTES, prepend=-1))
+        return np.concatenate([np.empty(0), *(self._group(texts[a:b]) for a, b in pairwise([*starts, len(texts)]))])
 
     def score(self, text: bytes | None) -> float:
-        words = (text or b"").split()
-        if not words:
-            return self.model.unknown
-        says, sizes = zip(*map(self.__getitem__, words), strict=True)
-        repeats = sum(map(eq, words, words[1:]))
-        average = (sum(says) + repeats * self.says[REPEAT]) / (sum(sizes) + repeats)
-        return float(1 / (1 + np.exp(-np.clip(average + self.model.intercept, -700, 700))))
+        return float(self.scores(pa.array([text], pa.binary()))[0])
 
 
 def score(model: QualityModel, text: Column) -> Column:
     """Probability that a text is of good quality, as a column."""
 
-    @F.pandas_udf("double")
-    def scored(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def scored(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = WordSays(model)
         for bodies in parts:
-            yield pd.Series([words.score(body) for body in bodies], dtype=float)
+            yield pa.array(words.scores(bodies))
 
     return scored(F.coalesce(text, F.lit("")).cast("binary"))
 
