Quality classifier: find the features of training words in bulk too

Symptom: training op10_quality_classifier on the driver took 217 CPU seconds a GB of Python on 0.10 GB of input, 179 before scoring was changed to work on groups of texts.
Evidence: getting the features of the 6,061 sampled texts took 19.0 CPU seconds in one process, 14.1 before that change, as each of 443,708 words was cut and hashed alone.
Fix: training takes the features of all short words from the function that scoring uses. The fitted model is the same to the last bit on this sample.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 641 -> 340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4667 -> 2144 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 104 -> 50 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 270 -> 188 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -88,6 +88,17 @@ class QualityModel:
     unknown: float
 
 
+def _features_by_word(texts: list[bytes | None]) -> dict[bytes, np.ndarray]:
+    """The features of every short word of ``texts``."""
+    words = {word for text in texts for word in (text or b"").split() if len(word) <= TABLE_BYTES}
+    found = {}
+    for some in batched(words, TABLE_WORDS):
+        place, bucket = features_of_many(some)
+        ends = np.cumsum(np.bincount(place))
+        found.update(zip(some, np.split(bucket[np.argsort(place)].astype(np.int32), ends[:-1]), strict=True))
+    return found
+
+
 def _bag(text: bytes | None, seen: dict[bytes, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     words = (text or b"").split()
     found = []
@@ -102,7 +113,7 @@ def _bag(text: bytes | None, seen: dict[bytes, np.ndarray]) -> tuple[np.ndarray,
 
 def train(texts: list[bytes | None], labels: np.ndarray, seed: int = 1) -> QualityModel:
     """Fit vectors and softmax output by stochastic gradient descent over small batches of texts."""
-    seen: dict[bytes, np.ndarray] = {}
+    seen = _features_by_word(texts)
     bags = [_bag(text, seen) for text in texts]
     used = np.array([i for i, (b, _) in enumerate(bags) if len(b)], np.int64)
     good = float(labels.mean()) if len(labels) else 0.5

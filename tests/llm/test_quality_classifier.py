@@ -60,3 +60,10 @@ def test_an_ngram_of_several_words_is_hashed_once(monkeypatch):
     model = qc.QualityModel(np.zeros(qc.BUCKETS), 0.0, 0.5)
     qc.WordSays(model).scores(pa.array([b"walking talking", b"talking stalking"], pa.binary()))
     assert len(hashed) == len(set(hashed))
+
+
+def test_training_finds_the_features_of_each_word():
+    # Texts made up for this test.
+    found = qc._features_by_word([b"the cat a", None, b"", b"cat banana " + b"w" * 200])
+    assert found.keys() == {b"the", b"cat", b"a", b"banana"}
+    assert all(sorted(found[word]) == sorted(qc.features(word)) for word in found)
